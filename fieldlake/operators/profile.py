@@ -117,7 +117,7 @@ def uniformity(df: DataFrame) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"))
                         for c in cols])
     long = df.select(F.inline(entries)).where(F.col("value").isNotNull())
-    distinct = long.groupBy("column_name", "value").agg().groupBy("column_name").agg(
+    distinct = long.select("column_name", "value").distinct().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"))
     nulls = null_counts(df, "_").select("column_name", "null_count")
     out = nulls.join(distinct, "column_name", "left")

@@ -17,13 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.operators import checks
-from fieldlake.plans import gold, silver
-from fieldlake.plans.lake import Lake
+from fieldlake.plans import bronze, gold, refresh, reports, silver
+from fieldlake.plans.lake import SILVER_JOBS, Lake
+from fieldlake.plans.staging import EBIRD, GBIF
+from fieldlake.sources import csvlines, pages, tables
 
 log = logging.getLogger(__name__)
 
 # Run time stamped on staged rows by these jobs (reproducible reruns).
 RUN_TS = dt.datetime(2026, 5, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
+# Load id given to rows landed from raw API pages by these jobs.
+LOAD_ID = 1
+# Default species of the yearly occurrence slice.
+DEFAULT_SPECIES = "Merulopsis magnicauda"
+# Default reference date of the trailing-days checklist window.
+DEFAULT_AS_OF = dt.date(2026, 4, 30)
+# Default birds of the approach-trial selection.
+DEFAULT_SUBJECTS = ("KAKAKAKA",)
+# The documented header lines of the colour-trial and approach-trial files.
+COLOR_TEST_HEADER = ("Bird,Experiment,Batch,Date,Trial,ColorOnLeft,CorrectChoice,Correct,"
+                     "NonoverlappingWindow4-trialbins,Criterion,Preference? Notes")
+INTERACTION_HEADER = "Bird,Interaction,Trial,Date,OptionOnLeft,ApproachedFirst,PutMoreFoodOn"
 
 
 def lake(spark: SparkSession, root: str) -> Lake:
@@ -132,3 +146,263 @@ def spatial_preference(spark: SparkSession, root: str) -> DataFrame:
     """Approach-direction counts and bias against chance per bird."""
     lk = lake(spark, root)
     return lk.write_gold("mart_spatial_preference", lk.spatial_preference())
+
+
+# Checks.
+
+def gold_check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The seven declared checks on the fact table and learning-curve mart."""
+    return reports.gold_check_suite(lake(spark, root))
+
+
+def check_unique_observation_id(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unique_observation_ids(lake(spark, root))
+
+
+def check_not_null_fact(spark: SparkSession, root: str) -> DataFrame:
+    return reports.not_null_fact(lake(spark, root))
+
+
+def check_accepted_sources(spark: SparkSession, root: str) -> DataFrame:
+    return reports.accepted_sources(lake(spark, root))
+
+
+def check_cumulative_rate_range(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cumulative_rate_range(lake(spark, root))
+
+
+def coordinate_range_check(spark: SparkSession, root: str) -> DataFrame:
+    return reports.coordinate_problems(lake(spark, root))
+
+
+# Profiles.
+
+def profile_shape(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_shape(lake(spark, root))
+
+
+def profile_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_null_counts(lake(spark, root))
+
+
+def profile_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_null_rates(lake(spark, root))
+
+
+def profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_duplicates(lake(spark, root))
+
+
+def profile_describe(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_describe(lake(spark, root))
+
+
+def profile_time_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_time_coverage(lake(spark, root))
+
+
+def profile_uniformity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.profile_uniformity(lake(spark, root))
+
+
+# Sighting reports.
+
+def state_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.state_record_counts(lake(spark, root))
+
+
+def record_type_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.record_type_share(lake(spark, root))
+
+
+def top_states(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_states(lake(spark, root))
+
+
+def occurrences_species_year(spark: SparkSession, root: str, species: str = DEFAULT_SPECIES,
+                             year: int | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """One species and year of Silver occurrences; by default the year before
+    the run date, as the scheduled yearly load takes."""
+    if year is None and as_of is None:
+        as_of = RUN_TS.date()
+    return reports.occurrences_species_year(lake(spark, root), species, year=year, as_of=as_of)
+
+
+def checklists_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.checklists_per_month(lake(spark, root))
+
+
+def top_flock_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_flock_sizes(lake(spark, root))
+
+
+def lowest_flock_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lowest_flock_sizes(lake(spark, root))
+
+
+def preview_checklists(spark: SparkSession, root: str) -> DataFrame:
+    return reports.preview_checklists(lake(spark, root))
+
+
+def checklists_trailing_days(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                             back: int = 30) -> DataFrame:
+    return reports.checklists_trailing_days(lake(spark, root), as_of, back)
+
+
+def checklist_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.checklist_distinct_counts(lake(spark, root))
+
+
+def hotspot_locations(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hotspot_locations(lake(spark, root))
+
+
+def location_privacy_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.location_privacy_share(lake(spark, root))
+
+
+def region_daily_checklists(spark: SparkSession, root: str) -> DataFrame:
+    return reports.region_daily_checklists(lake(spark, root))
+
+
+def state_monthly_sightings(spark: SparkSession, root: str) -> DataFrame:
+    return reports.state_monthly_sightings(lake(spark, root))
+
+
+def approx_flock_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_flock_quantiles(lake(spark, root))
+
+
+def approx_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_monthly_trends(lake(spark, root))
+
+
+def approx_distinct_per_region(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_per_region(lake(spark, root))
+
+
+# Trial reports.
+
+def water_tube_success_by_trial(spark: SparkSession, root: str) -> DataFrame:
+    return reports.water_tube_success_by_trial(lake(spark, root))
+
+
+def color_rolling_success(spark: SparkSession, root: str) -> DataFrame:
+    return reports.color_rolling_success(lake(spark, root))
+
+
+def interaction_share_by_bird(spark: SparkSession, root: str) -> DataFrame:
+    return reports.interaction_share_by_bird(lake(spark, root))
+
+
+def choice_food_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    return reports.choice_food_crosstab(lake(spark, root))
+
+
+def bird_roster(spark: SparkSession, root: str) -> DataFrame:
+    return reports.bird_roster(lake(spark, root))
+
+
+def birds_in_all_experiments(spark: SparkSession, root: str) -> DataFrame:
+    return reports.birds_in_all_experiments(lake(spark, root))
+
+
+def birds_exclusive_to_experiment(spark: SparkSession, root: str) -> DataFrame:
+    return reports.birds_exclusive_to_experiment(lake(spark, root))
+
+
+def subject_trials_filter(spark: SparkSession, root: str, names=DEFAULT_SUBJECTS) -> DataFrame:
+    return reports.subject_trials(lake(spark, root), names)
+
+
+def bird_final_success(spark: SparkSession, root: str) -> DataFrame:
+    return reports.bird_final_success(lake(spark, root))
+
+
+# Bronze monitoring.
+
+def bronze_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    lk = lake(spark, root)
+    return bronze.load_summary(lk.raw("occurrence_bronze"), "gbif_id", GBIF).unionByName(
+        bronze.load_summary(lk.raw("checklist_bronze"), "sub_id", EBIRD))
+
+
+def conflicting_copies(spark: SparkSession, root: str) -> DataFrame:
+    lk = lake(spark, root)
+    return bronze.conflicting_copies(lk.raw("occurrence_bronze"), "gbif_id", GBIF).unionByName(
+        bronze.conflicting_copies(lk.raw("checklist_bronze"), "sub_id", EBIRD))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.late_arrivals(lake(spark, root).raw("checklist_bronze"))
+
+
+# CSV files.
+
+def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
+    lk = lake(spark, root)
+    return csvlines.header_report(lk.raw("color_test_csv"), "color_test_csv", COLOR_TEST_HEADER).unionByName(
+        csvlines.header_report(lk.raw("interaction_csv"), "interaction_csv", INTERACTION_HEADER))
+
+
+def malformed_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    lk = lake(spark, root)
+    return (csvlines.malformed_lines(lk.raw("water_tube_csv"), "water_tube_csv", len(silver.WATER_TUBE_FIELDS))
+            .unionByName(csvlines.malformed_lines(lk.raw("color_test_csv"), "color_test_csv"))
+            .unionByName(csvlines.malformed_lines(lk.raw("interaction_csv"), "interaction_csv")))
+
+
+# API pages.
+
+def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.quarantine(lake(spark, root).raw("api_pages"))
+
+
+def page_fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return pages.fetch_coverage(lake(spark, root).raw("api_pages"))
+
+
+def ingest_occurrence_pages(spark: SparkSession, root: str, load_id: int = LOAD_ID,
+                            loaded_at: dt.datetime = RUN_TS) -> DataFrame:
+    """Land raw occurrence pages as a Bronze load and set bad pages aside."""
+    return _ingest(spark, root, pages.occurrence_records, "occurrence_bronze", load_id, loaded_at)
+
+
+def ingest_checklist_pages(spark: SparkSession, root: str, load_id: int = LOAD_ID,
+                           loaded_at: dt.datetime = RUN_TS) -> DataFrame:
+    """Land raw per-region checklist pages as a Bronze load, tagged by region."""
+    return _ingest(spark, root, pages.checklist_records, "checklist_bronze", load_id, loaded_at)
+
+
+def _ingest(spark, root, records, feed_table, load_id, loaded_at) -> DataFrame:
+    lk = lake(spark, root)
+    raw_pages = lk.raw("api_pages")
+    rows = pages.stamp_load(records(raw_pages), load_id, loaded_at)
+    bronze_path = lk.path("bronze", feed_table)
+    tables.append_bronze(rows, bronze_path)
+    tables.append_bronze(pages.stamp_load(pages.quarantine(raw_pages), load_id, loaded_at),
+                         lk.path("quarantine", "api_pages"))
+    return spark.read.parquet(bronze_path).select(*rows.columns)
+
+
+# Catalog and the full run.
+
+def register_external_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five Silver folders and name them as catalog tables."""
+    lk = lake(spark, root)
+    parts = []
+    for name, (_, _, _, partitions) in SILVER_JOBS.items():
+        lk.write_silver(name)
+        tables.register_external(spark, name, lk.path("silver", name), silver.SILVER_SCHEMAS[name], partitions)
+        parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(",".join(partitions)).alias("partition_columns"),
+            "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild Silver, staging, the fact table and the marts, then run the checks."""
+    return refresh.refresh(lake(spark, root))

@@ -60,3 +60,34 @@ def headed_records(lines: DataFrame, wanted: list[str], keep_position: bool = Fa
     if keep_position:
         cols = [F.col("file_name"), F.col("line_no")] + cols
     return joined.select(*cols)
+
+
+def header_report(lines: DataFrame, table_name: str, expected: str) -> DataFrame:
+    """One row per file: its header line, field count, whether it is the
+    documented header, and whether names collide after normalising.
+
+    A single aggregation per file (no join): the header is the file's line 1.
+    """
+    per_file = lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"))
+    names = F.transform(csv_fields("header"), normalized_header)
+    return per_file.select(
+        F.lit(table_name).alias("table_name"), "file_name", "header",
+        csv_field_count("header").cast("int").alias("field_count"),
+        F.coalesce(F.col("header") == F.lit(expected), F.lit(False)).alias("matches_expected"),
+        F.coalesce(F.size(F.array_distinct(names)) < F.size(names), F.lit(False)).alias("has_collision"))
+
+
+def malformed_lines(lines: DataFrame, table_name: str, expected_count: int | None = None) -> DataFrame:
+    """Record lines whose field count differs from what their file requires:
+    ``expected_count`` for headerless files, else the file's header count."""
+    if expected_count is not None:
+        rec = lines.select("file_name", "line_no", csv_field_count("line").alias("field_count"),
+                           F.lit(expected_count).alias("expected_count"))
+    else:
+        headers = file_headers(lines).select("file_name", F.col("header_field_count").alias("expected_count"))
+        rec = (lines.where(F.col("line_no") > 1)
+               .select("file_name", "line_no", csv_field_count("line").alias("field_count"))
+               .join(headers, "file_name", "left"))
+    return rec.where(F.col("field_count") != F.col("expected_count")).select(
+        F.lit(table_name).alias("table_name"), "file_name", "line_no",
+        F.col("field_count").cast("int"), F.col("expected_count").cast("int"))
