@@ -17,10 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.operators import checks
-from fieldlake.plans import bronze, gold, refresh, reports, silver
+from fieldlake.plans import bronze, gold, refresh, reports, silver, upsert
 from fieldlake.plans.lake import SILVER_JOBS, Lake
 from fieldlake.plans.staging import EBIRD, GBIF
+from fieldlake.session import new_run_folder
 from fieldlake.sources import csvlines, pages, tables
+from fieldlake.sources.raw import raw_path
+from fieldlake.streaming import incremental
+from fieldlake.streaming import monthly as monthly_stream
+from fieldlake.streaming import pages as stream_pages
 
 log = logging.getLogger(__name__)
 
@@ -406,3 +411,48 @@ def register_external_tables(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild Silver, staging, the fact table and the marts, then run the checks."""
     return refresh.refresh(lake(spark, root))
+
+
+# Incremental and streaming loads.
+
+def upsert_checklists(spark: SparkSession, root: str, merges: int = 4) -> DataFrame:
+    """Merge the checklist Bronze loads, in increasing load order and in
+    ``merges`` groups, into a stored Silver table; then merge the last group
+    again, which the merge log turns into a no-op."""
+    lk = lake(spark, root)
+    bronze_rows = lk.raw("checklist_bronze")
+    loads = [r[0] for r in bronze_rows.select("_load_id").distinct().orderBy("_load_id").collect()]
+    size = max(1, -(-len(loads) // merges))
+    groups = [loads[i:i + size] for i in range(0, len(loads), size)]
+    table = upsert.CheckpointedTable(spark, new_run_folder(spark, "upsert_checklists"))
+    upsert.merge_loads(table, bronze_rows, groups)
+    return upsert.merge_loads(table, bronze_rows, groups[-1:])
+
+
+def incremental_checklists(spark: SparkSession, root: str) -> DataFrame:
+    """Stream checklist Bronze into its own Silver folder, each checklist once
+    per 31-day period; a second run from the checkpoint adds nothing."""
+    folder = new_run_folder(spark, "incremental_checklists")
+    bronze_path = raw_path(root, "checklist_bronze")
+    for _ in range(2):
+        incremental.run_incremental(spark, bronze_path, f"{folder}/silver", f"{folder}/checkpoint")
+    return spark.read.schema(silver.SILVER_CHECKLISTS).parquet(f"{folder}/silver")
+
+
+def streaming_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land checklist API pages into Bronze as a stream; a restart from the
+    checkpoint loads no page twice."""
+    folder = new_run_folder(spark, "streaming_page_ingest")
+    for _ in range(2):
+        stream_pages.run_page_ingest(spark, raw_path(root, "api_pages"), f"{folder}/bronze",
+                                     f"{folder}/quarantine", f"{folder}/checkpoint")
+    return stream_pages.read_landed(spark, f"{folder}/bronze")
+
+
+def streaming_monthly_checklist_trends(spark: SparkSession, root: str) -> DataFrame:
+    """The eBird monthly rows, kept current by a stream of checklist loads."""
+    folder = new_run_folder(spark, "streaming_monthly_checklist_trends")
+    for _ in range(2):
+        monthly_stream.run_monthly_stream(spark, raw_path(root, "checklist_bronze"), folder,
+                                          f"{folder}/checkpoint", RUN_TS)
+    return monthly_stream.read_monthly(spark, folder)

@@ -132,12 +132,15 @@ def silver_occurrences(bronze: DataFrame) -> DataFrame:
     return occurrence_keys(bronze).where("_valid").select(*_names(SILVER_OCCURRENCES))
 
 
-def checklist_keys(bronze: DataFrame) -> DataFrame:
-    """One row per sub_id: the latest copy, typed, with ``_valid`` and ``_copies``."""
-    latest = latest_per_key(bronze, "sub_id", "_load_id", _CHK_INPUT, copies_col="_copies")
+def checklist_typed(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze checklist rows converted to Silver columns plus ``_valid``.
+
+    ``carry`` names extra input columns kept as they are (for example
+    ``_load_id`` or ``_copies``).
+    """
     event_date = day_prefix("obs_dt")
     valid = present("lat") & present("lng") & event_date.isNotNull()
-    return latest.select(
+    return rows.select(
         F.col("sub_id").alias("checklist_id"), F.col("loc_id").alias("location_id"),
         F.col("loc_name").alias("location_name"), F.col("lat").alias("latitude"),
         F.col("lng").alias("longitude"), event_date.alias("event_date"),
@@ -146,7 +149,19 @@ def checklist_keys(bronze: DataFrame) -> DataFrame:
         "location_private", "species_code", F.col("com_name").alias("common_name"),
         F.col("sci_name").alias("scientific_name"), F.col("region_code").alias("state"),
         F.year(event_date).alias("year"), F.month(event_date).alias("month"),
-        valid.alias("_valid"), "_copies")
+        valid.alias("_valid"), *carry)
+
+
+def checklist_keys(bronze: DataFrame) -> DataFrame:
+    """One row per sub_id: the latest copy, typed, with ``_valid`` and ``_copies``."""
+    latest = latest_per_key(bronze, "sub_id", "_load_id", _CHK_INPUT, copies_col="_copies")
+    return checklist_typed(latest, ("_copies",))
+
+
+def checklist_latest_typed(bronze: DataFrame) -> DataFrame:
+    """One row per sub_id: the latest copy, typed, with ``_valid`` and ``_load_id``."""
+    latest = latest_per_key(bronze, "sub_id", "_load_id", _CHK_INPUT)
+    return checklist_typed(latest, ("_load_id",))
 
 
 def silver_checklists(bronze: DataFrame) -> DataFrame:

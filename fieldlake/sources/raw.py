@@ -69,3 +69,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     if schema is not None:
         return spark.read.schema(schema).parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for one file or one folder.
+
+    The stream source needs a folder or a glob; wrapping the last component
+    in a one-item glob ('{name}') matches exactly that file or folder.
+    """
+    head, _, tail = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{tail}}}" if head else f"{{{tail}}}"
