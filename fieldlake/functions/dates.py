@@ -34,37 +34,36 @@ def leading_date(c) -> Column:
     range 'a/b', gives NULL.
     """
     c = _col(c)
-    pattern = r"(?s)^(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?(?:[T ].*)?$"
-    matched = c.rlike(pattern)
-    year = F.regexp_extract(c, pattern, 1).cast("int")
-    month = F.regexp_extract(c, pattern, 2)
-    day = F.regexp_extract(c, pattern, 3)
-    month = F.when(month == "", F.lit(1)).otherwise(month.cast("int"))
-    day = F.when(day == "", F.lit(1)).otherwise(day.cast("int"))
-    return F.when(matched, _ymd(year, month, day))
+    tail = r"(?:[T ].*)?$"
+    return (F.when(c.rlike(r"(?s)^(?!0000)\d{4}-\d{2}-\d{2}" + tail),
+                   F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+            .when(c.rlike(r"(?s)^(?!0000)\d{4}-\d{2}" + tail), F.try_to_date(F.substring(c, 1, 7), "yyyy-MM"))
+            .when(c.rlike(r"(?s)^(?!0000)\d{4}" + tail), F.try_to_date(F.substring(c, 1, 4), "yyyy")))
 
 
 def day_prefix(c) -> Column:
     """The date in the first ten characters 'YYYY-MM-DD'; NULL if not valid."""
-    c = _col(c)
-    head = F.substring(c, 1, 10)
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})$"
-    return F.when(head.rlike(pattern), _ymd(
-        F.regexp_extract(head, pattern, 1).cast("int"),
-        F.regexp_extract(head, pattern, 2).cast("int"),
-        F.regexp_extract(head, pattern, 3).cast("int")))
+    head = F.substring(_col(c), 1, 10)
+    return F.when(head.rlike(r"^(?!0000)\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def day_month_year(c) -> Column:
     """Read 'd-MMM-yy' (for example '5-Sep-14'); the year is 2000 + yy."""
     c = _col(c)
-    pattern = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, F.regexp_extract(c, pattern, 2)).cast("int")
-    return F.when(c.rlike(pattern) & (month > 0), _ymd(
-        F.regexp_extract(c, pattern, 3).cast("int") + 2000,
-        month,
-        F.regexp_extract(c, pattern, 1).cast("int")))
+    pattern = r"^(\d{1,2})-(" + "|".join(MONTH_ABBREVIATIONS) + r")-(\d{2})$"
+    full = F.concat(F.regexp_extract(c, pattern, 1), F.lit("-"), F.regexp_extract(c, pattern, 2),
+                    F.lit("-20"), F.regexp_extract(c, pattern, 3))
+    return F.when(c.rlike(pattern), F.try_to_date(full, "d-MMM-yyyy"))
+
+
+# Accepted event-time shapes and their parse formats.
+_TIME_SHAPES = [
+    (r"^(?!0000)\d{4}$", "yyyy"),
+    (r"^(?!0000)\d{4}-\d{2}$", "yyyy-MM"),
+    (r"^(?!0000)\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+    (r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", "yyyy-MM-dd HH:mm"),
+    (r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
+]
 
 
 def mixed_timestamp(c) -> Column:
@@ -75,24 +74,11 @@ def mixed_timestamp(c) -> Column:
     impossible date or time gives NULL.
     """
     c = _col(c)
-    pattern = (r"^(\d{4})(?:-(\d{2})(?:-(\d{2})"
-               r"(?:(?: (\d{2}):(\d{2}))|(?:T(\d{2}):(\d{2}):(\d{2})))?)?)?$")
-
-    def part(i: int, default: int) -> Column:
-        text = F.regexp_extract(c, pattern, i)
-        return F.when(text == "", F.lit(default)).otherwise(text.cast("int"))
-
-    day = _ymd(part(1, 1), part(2, 1), part(3, 1))
-    hour = F.coalesce(F.nullif(F.regexp_extract(c, pattern, 4), F.lit("")),
-                      F.nullif(F.regexp_extract(c, pattern, 6), F.lit(""))).cast("int")
-    minute = F.coalesce(F.nullif(F.regexp_extract(c, pattern, 5), F.lit("")),
-                        F.nullif(F.regexp_extract(c, pattern, 7), F.lit(""))).cast("int")
-    second = F.coalesce(F.nullif(F.regexp_extract(c, pattern, 8), F.lit("")).cast("int"), F.lit(0))
-    hour = F.coalesce(hour, F.lit(0))
-    minute = F.coalesce(minute, F.lit(0))
-    time_ok = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    stamp = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)
-    return F.when(c.rlike(pattern) & day.isNotNull() & time_ok, stamp)
+    out = None
+    for pattern, fmt in _TIME_SHAPES:
+        parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        out = F.when(c.rlike(pattern), parsed) if out is None else out.when(c.rlike(pattern), parsed)
+    return out
 
 
 def utc_date(ts) -> Column:

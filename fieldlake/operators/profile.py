@@ -91,8 +91,8 @@ def describe(df: DataFrame, table_name: str, cols: Sequence[str] | None = None)
 
 def time_coverage(df: DataFrame, table_name: str, col: str) -> DataFrame:
     """Earliest and latest readable event time and the missing or unreadable count."""
-    t = mixed_timestamp(col)
-    return df.agg(
+    t = F.col("_t")
+    return df.select(mixed_timestamp(col).alias("_t")).agg(
         F.count(F.lit(1)).alias("rows"), F.min(t).alias("earliest"), F.max(t).alias("latest"),
         F.count_if(t.isNull()).alias("missing")).select(
         F.lit(table_name).alias("table_name"), "rows", "earliest", "latest",

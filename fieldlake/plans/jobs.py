@@ -436,7 +436,7 @@ def incremental_checklists(spark: SparkSession, root: str) -> DataFrame:
     bronze_path = raw_path(root, "checklist_bronze")
     for _ in range(2):
         incremental.run_incremental(spark, bronze_path, f"{folder}/silver", f"{folder}/checkpoint")
-    return spark.read.schema(silver.SILVER_CHECKLISTS).parquet(f"{folder}/silver")
+    return incremental.read_emitted(spark, f"{folder}/silver")
 
 
 def streaming_page_ingest(spark: SparkSession, root: str) -> DataFrame:

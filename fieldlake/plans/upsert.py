@@ -1,10 +1,9 @@
 """Keep Silver checklists current by merging Bronze loads by checklist key.
 
-The table is stored as versioned snapshots with a merge log:
-
-- ``{root}/state/v={n}``: Silver checklists after merge ``n``, plus the
-  ``_load_id`` of each row's copy;
-- ``{root}/log``: one row per completed merge (version, loads merged).
+The table is stored as versioned snapshots with a commit log
+(``VersionedTable``): ``{root}/state/v={n}`` holds Silver checklists after
+merge ``n`` plus the ``_load_id`` of each row's copy, and the log records
+each completed merge with the loads it merged.
 
 A merge reads the latest logged version, lets each key's newest copy win
 (a valid copy replaces the row, an invalid one removes it), writes the next
@@ -26,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fieldlake.sources.versioned import VersionedTable
+
 from fieldlake.operators.clean import latest_per_key
 from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_latest_typed
 
 SILVER_COLUMNS = [f.name for f in SILVER_CHECKLISTS.fields]
 STATE_SCHEMA = StructType(SILVER_CHECKLISTS.fields + [StructField("_load_id", LongType(), True)])
-LOG_SCHEMA = "version long, load_id long"
 
 
 class CheckpointedTable:
@@ -39,35 +39,16 @@ class CheckpointedTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def state_path(self, version: int) -> str:
-        return f"{self.root}/state/v={version}"
-
-    def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no merge has completed yet
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        self.versions = VersionedTable(spark, f"{root.rstrip('/')}/state", STATE_SCHEMA)
 
     def current_version(self, before: int | None = None) -> int | None:
-        log = self.log()
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+        return self.versions.latest(before)
 
-    def merged_loads(self) -> DataFrame:
-        return self.log().select("load_id").where(F.col("load_id").isNotNull()).distinct()
+    def merged_loads(self) -> set[int]:
+        return self.versions.tags()
 
     def state(self, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path(version))
+        return self.versions.read(version)
 
     def table(self) -> DataFrame:
         """The current Silver checklists."""
@@ -79,30 +60,27 @@ class CheckpointedTable:
 
         Re-running a merge with the same version rewrites the same folder
         from the same previous version, so a retried merge is harmless. With
-        ``commit=False`` the caller logs the version with ``commit`` once its
-        own dependent writes are done.
+        ``commit=False`` the caller commits once its own dependent writes
+        are done.
         """
-        previous = self.current_version(before=version)
-        old = self.state(previous).withColumn("_valid", F.lit(True))
+        old = self.state(self.current_version(before=version)).withColumn("_valid", F.lit(True))
         new = checklist_latest_typed(rows)
         both = old.unionByName(new.select(*old.columns))
         winners = latest_per_key(both, "checklist_id", "_load_id",
                                  [c for c in old.columns if c not in ("checklist_id", "_load_id")])
-        result = winners.where("_valid").select(*[f.name for f in STATE_SCHEMA.fields])
-        result.write.mode("overwrite").parquet(self.state_path(version))
+        state = self.versions.write(winners.where("_valid"), version)
         if commit:
             self.commit(version, load_ids)
-        return self.state(version)
+        return state
 
     def commit(self, version: int, load_ids: Sequence[int] = ()) -> None:
         """Record a completed merge; repeating a record is harmless."""
-        entries = [(version, int(i)) for i in load_ids] or [(version, None)]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        self.versions.commit(version, load_ids)
 
 
 def merge_loads(table: CheckpointedTable, bronze: DataFrame, load_groups: Sequence[Sequence[int]]) -> DataFrame:
     """Merge groups of loads in order, skipping loads already merged."""
-    done = {r.load_id for r in table.merged_loads().collect()}
+    done = table.merged_loads()
     for group in load_groups:
         pending = [i for i in group if i not in done]
         if not pending:

@@ -1,71 +1,87 @@
 """Stream checklist Bronze into its own Silver folder, each checklist once.
 
 Daily loads each cover the last 30 days, so a checklist arrives in many
-loads. Per checklist key a small state holds the start of its current
-period: the first copy opens a period and is emitted (if valid, converted as
-in Silver); copies within the horizon after it are repeats and dropped; a
-copy later than the horizon opens a new period. The state is dropped once
-the watermark on load time passes the end of its period, so state size
-follows the keys of the last horizon, not the whole feed.
+loads. Every micro-batch of new Bronze rows is handled with set operations:
+
+1. the first copy of each key in the batch (smallest ``_loaded_at``) is
+   found with one aggregation, so a hot key's copies are combined map-side;
+2. it is joined to the stored period starts: a key without an open period,
+   or whose copy comes more than the horizon after its period start, opens
+   a period and its copy is emitted if valid (converted as in Silver);
+3. the period starts are updated and those older than the watermark (the
+   latest load time minus the horizon) are dropped, so the state follows the
+   keys of the last horizon, not the whole feed.
+
+Outputs and state are written per batch id with overwrite and the state is
+committed last, so a batch replayed after a failure rewrites the same files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_typed
 from fieldlake.sources.raw import CHECKLIST_BRONZE, stream_path
+from fieldlake.sources.versioned import VersionedTable
+
+PERIODS = StructType([StructField("sub_id", StringType(), True),
+                      StructField("period_start", TimestampType(), True)])
+BATCH_COLUMN = "batch"
+
+
+def first_copies(batch: DataFrame) -> DataFrame:
+    """The earliest copy of every key in a batch (ties broken by the row)."""
+    cols = [c for c in batch.columns if c not in ("sub_id", "_loaded_at")]
+    first = batch.groupBy("sub_id").agg(F.min(F.struct("_loaded_at", *cols)).alias("_f"))
+    return first.select("sub_id", *[F.col(f"_f.{c}").alias(c) for c in ["_loaded_at", *cols]])
 
-_STATE_SCHEMA = "period_start timestamp"
-
-
-def _first_copies(horizon: dt.timedelta):
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("_loaded_at", kind="stable")
-        start = state.get[0] if state.exists else None
-        if start is not None:
-            start = pd.Timestamp(start)
-            if start.tzinfo is None:
-                start = start.tz_localize("UTC")
-        keep = []
-        for i, ts in enumerate(pd.to_datetime(rows["_loaded_at"], utc=True)):
-            if start is None or ts > start + horizon:
-                start = ts
-                keep.append(i)
-        state.update((start.to_pydatetime(),))
-        state.setTimeoutTimestamp(int((start + horizon).timestamp() * 1000) + 1)
-        if keep:
-            yield rows.iloc[keep]
-    return emit
-
-
-def first_copy_stream(stream: DataFrame, horizon_days: int = 31) -> DataFrame:
-    """Per sub_id, the first copy of each horizon-long period, in Silver form."""
-    horizon = dt.timedelta(days=horizon_days)
-    watermarked = stream.withWatermark("_loaded_at", f"{horizon_days} days")
-    firsts = watermarked.groupBy("sub_id").applyInPandasWithState(
-        _first_copies(horizon), CHECKLIST_BRONZE, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    typed = checklist_typed(firsts)
-    return typed.where("_valid").select(*[f.name for f in SILVER_CHECKLISTS.fields])
+
+def open_periods(firsts: DataFrame, periods: DataFrame, horizon: dt.timedelta) -> DataFrame:
+    """Copies that open a new period: no open period, or past its horizon."""
+    joined = firsts.join(periods, "sub_id", "left")
+    horizon_s = int(horizon.total_seconds())
+    late = F.unix_seconds("_loaded_at") > F.unix_seconds("period_start") + F.lit(horizon_s)
+    return joined.where(F.col("period_start").isNull() | late).drop("period_start")
 
 
 def run_incremental(spark: SparkSession, bronze_path: str, out_path: str, checkpoint: str,
                     horizon_days: int = 31, max_files_per_trigger: int | None = None) -> None:
     """Process the Bronze files that are new since the last run, then stop."""
+    horizon = dt.timedelta(days=horizon_days)
+    periods = VersionedTable(spark, f"{checkpoint}/periods", PERIODS)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        previous = periods.read(periods.latest(before=version))
+        opened = open_periods(first_copies(batch), previous, horizon).persist()
+        emitted = checklist_typed(opened).where("_valid").select(*[f.name for f in SILVER_CHECKLISTS.fields])
+        emitted.write.mode("overwrite").parquet(f"{out_path}/{BATCH_COLUMN}={batch_id}")
+        seen = previous.select(F.col("period_start").alias("t")).unionByName(
+            batch.select(F.col("_loaded_at").alias("t")))
+        keep_after = seen.agg(F.max("t")).scalar() - F.expr(f"INTERVAL {2 * horizon_days} DAYS")
+        merged = (previous.unionByName(opened.select("sub_id", F.col("_loaded_at").alias("period_start")))
+                  .groupBy("sub_id").agg(F.max("period_start").alias("period_start"))
+                  .where(F.col("period_start") >= keep_after))
+        periods.write(merged, version)
+        periods.commit(version)
+        opened.unpersist()
+
     reader = spark.readStream.schema(CHECKLIST_BRONZE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    out = first_copy_stream(reader.parquet(stream_path(bronze_path)), horizon_days)
-    query = (out.writeStream.format("parquet").option("path", out_path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
+    query = (reader.parquet(stream_path(bronze_path)).writeStream.foreachBatch(process)
+             .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
+    """The Silver rows emitted so far."""
+    try:
+        df = spark.read.parquet(out_path)
+    except Exception:  # nothing emitted yet
+        return spark.createDataFrame([], SILVER_CHECKLISTS)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in SILVER_CHECKLISTS.fields])
