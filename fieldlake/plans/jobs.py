@@ -77,11 +77,7 @@ def silver_interaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_silver(spark: SparkSession, root: str, name: str) -> DataFrame:
-    lk = lake(spark, root)
-    stored = lk.write_silver(name)
-    audit = silver.row_audit(lk.silver_keys(name), name).first()
-    log.info("%s: %s", name, audit.asDict() if audit else {})
-    return stored
+    return lake(spark, root).write_silver(name)
 
 
 def audit_row_loss(spark: SparkSession, root: str) -> DataFrame:

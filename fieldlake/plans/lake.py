@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fieldlake.plans import gold, silver, staging
 from fieldlake.session import new_run_folder
@@ -52,6 +52,7 @@ class Lake:
         self._out_root = out_root
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
         self._silver: dict[str, DataFrame] = {}
+        self.audits: dict[str, dict] = {}
 
     @property
     def out_root(self) -> str:
@@ -97,12 +98,26 @@ class Lake:
     # Jobs that write.
 
     def write_silver(self, name: str) -> DataFrame:
-        """Replace one Silver folder and switch later reads to the stored table."""
-        raw_name, build, _, partitions = SILVER_JOBS[name]
+        """Replace one Silver folder and switch later reads to the stored table.
+
+        The row-loss counts (rows read, duplicates, invalid, kept) are
+        observed while the table is written, in the same pass, and kept in
+        ``self.audits``.
+        """
+        raw_name, _, keys, partitions = SILVER_JOBS[name]
         path = self.path("silver", name)
         if name == "silver_color_test":
             check_color_headers(self.raw(raw_name))
-        write_table(build(self.raw(raw_name)), path, partitions)
+        observation = Observation(f"audit_{name}")
+        observed = keys(self.raw(raw_name)).observe(observation, *silver.audit_metrics())
+        write_table(silver.valid_rows(observed, silver.SILVER_SCHEMAS[name]), path, partitions)
+        counts = observation.get
+        self.audits[name] = {
+            "rows_read": counts.get("rows_read") or 0,
+            "duplicates_removed": (counts.get("rows_read") or 0) - counts.get("keys", 0),
+            "invalid_removed": counts.get("keys", 0) - counts.get("rows_kept", 0),
+            "rows_kept": counts.get("rows_kept", 0)}
+        log.info("%s: %s", name, self.audits[name])
         stored = read_table(self.spark, path, silver.SILVER_SCHEMAS[name])
         self._silver[name] = stored
         return stored

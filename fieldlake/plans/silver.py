@@ -127,9 +127,14 @@ def occurrence_keys(bronze: DataFrame) -> DataFrame:
     return typed
 
 
+def valid_rows(keys: DataFrame, schema: StructType) -> DataFrame:
+    """The Silver rows of a ``*_keys`` frame: valid keys, Silver columns."""
+    return keys.where("_valid").select(*_names(schema))
+
+
 def silver_occurrences(bronze: DataFrame) -> DataFrame:
     """Silver occurrences: one row per gbif_id whose latest copy is valid."""
-    return occurrence_keys(bronze).where("_valid").select(*_names(SILVER_OCCURRENCES))
+    return valid_rows(occurrence_keys(bronze), SILVER_OCCURRENCES)
 
 
 def checklist_typed(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -166,7 +171,7 @@ def checklist_latest_typed(bronze: DataFrame) -> DataFrame:
 
 def silver_checklists(bronze: DataFrame) -> DataFrame:
     """Silver checklists: one row per sub_id whose latest copy is valid."""
-    return checklist_keys(bronze).where("_valid").select(*_names(SILVER_CHECKLISTS))
+    return valid_rows(checklist_keys(bronze), SILVER_CHECKLISTS)
 
 
 def water_tube_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
@@ -223,24 +228,29 @@ def interaction_keys(lines: DataFrame) -> DataFrame:
 
 def silver_water_tube(lines: DataFrame) -> DataFrame:
     """Silver water-tube choices: one row per distinct typed row."""
-    return water_tube_rows(lines).dropDuplicates()
+    return valid_rows(water_tube_keys(lines), SILVER_WATER_TUBE)
 
 
 def silver_color_test(lines: DataFrame) -> DataFrame:
     """Silver colour trials: one row per distinct typed row."""
-    return color_test_rows(lines).dropDuplicates()
+    return valid_rows(color_test_keys(lines), SILVER_COLOR_TEST)
 
 
 def silver_interaction(lines: DataFrame) -> DataFrame:
     """Silver approach trials: one row per distinct typed row."""
-    return interaction_rows(lines).dropDuplicates()
+    return valid_rows(interaction_keys(lines), SILVER_INTERACTION)
+
+
+def audit_metrics():
+    """Aggregates over a ``*_keys`` frame giving the row-loss counts."""
+    return [F.sum("_copies").alias("rows_read"), F.count(F.lit(1)).alias("keys"),
+            F.count_if("_valid").alias("rows_kept")]
 
 
 def row_audit(keys: DataFrame, table_name: str) -> DataFrame:
     """Rows read, removed as duplicates, removed as invalid, and kept, from a
     ``*_keys`` frame (one row per key with ``_copies`` and ``_valid``)."""
-    agg = keys.agg(F.sum("_copies").alias("rows_read"), F.count(F.lit(1)).alias("keys"),
-                   F.count_if("_valid").alias("rows_kept"))
+    agg = keys.agg(*audit_metrics())
     read = F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint")
     return agg.select(
         F.lit(table_name).alias("table_name"), read.alias("rows_read"),
