@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
 
 from fieldlake.functions.dates import mixed_timestamp
+from fieldlake.session import shared_root
 
 NUMERIC_TYPES = (IntegerType, LongType, ShortType, DoubleType, FloatType)
 QUARTILES = [0.25, 0.5, 0.75]
@@ -65,12 +66,55 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
 
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
+                    partitions: int | None = None) -> DataFrame:
+    """Exact quantiles per group with linear interpolation at (n - 1) * p.
+
+    Distributed selection, so no task holds a group's values: distinct
+    values are counted, range-partitioned into global order (checkpointed so
+    the partitioning is fixed), given their rank span from per-partition
+    prefix sums, and joined to the few target ranks. Returns one row per
+    (group, p) with the quantile as ``q``.
+    """
+    spark = long.sparkSession
+    shared_root(spark)  # checkpoints go to the shared folder
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    freq = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (freq.repartitionByRange(partitions, group, value)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    per_part = ranged.groupBy(group, "_pid").agg(F.sum("_n").alias("_pn"))
+    w_parts = Window.partitionBy(group).orderBy("_pid")
+    offsets = per_part.select(
+        group, "_pid", F.coalesce(F.sum("_pn").over(w_parts.rowsBetween(Window.unboundedPreceding, -1)),
+                                  F.lit(0)).alias("_before"),
+        F.sum("_pn").over(w_parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"))
+    w_vals = Window.partitionBy(group, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    spans = ranged.withColumn("_within", F.coalesce(F.sum("_n").over(w_vals), F.lit(0))).join(
+        offsets, [group, "_pid"])
+    spans = spans.select(group, value, (F.col("_before") + F.col("_within")).alias("_first"),
+                         (F.col("_before") + F.col("_within") + F.col("_n") - 1).alias("_last"), "_total")
+    targets = offsets.select(group, "_total").distinct().select(
+        group, "_total", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"))
+    targets = targets.select(group, "p", (F.col("p") * (F.col("_total") - 1)).alias("_h"))
+    targets = targets.select(group, "p", "_h", F.floor("_h").cast("long").alias("_lo"),
+                             F.ceil("_h").cast("long").alias("_hi"))
+    ranks = targets.select(group, "p", F.col("_lo").alias("_r")).union(
+        targets.select(group, "p", F.col("_hi").alias("_r"))).distinct()
+    picked = ranks.join(spans, [group]).where(F.col("_r").between(F.col("_first"), F.col("_last")))
+    picked = picked.select(group, "p", "_r", F.col(value).alias("_v"))
+    lo = targets.join(picked.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo"), [group, "p", "_lo"])
+    both = lo.join(picked.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi"), [group, "p", "_hi"])
+    frac = F.col("_h") - F.col("_lo")
+    return both.select(group, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("q"))
+
+
 def describe(df: DataFrame, table_name: str, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample deviation, min, exact quartiles and max per column.
 
     NULL and NaN are missing. The columns are unpivoted into (column, value)
-    rows and grouped by column, so columns are summarised in parallel tasks.
-    Quartiles are exact with linear interpolation at (count - 1) * p.
+    rows; moments are one grouped aggregation and the quartiles come from a
+    distributed exact selection (``exact_quantiles``), so no task holds all
+    values of a column.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
@@ -78,15 +122,16 @@ def describe(df: DataFrame, table_name: str, cols: Sequence[str] | None = None)
     long = df.select(F.inline(entries)).where(F.col("value").isNotNull() & ~F.isnan("value"))
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-        F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"),
-        F.max("value").alias("max"))
+        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = (exact_quantiles(long, "column_name", "value", QUARTILES)
+                 .groupBy("column_name").pivot("p", QUARTILES).agg(F.first("q")))
+    quartiles = quartiles.toDF("column_name", "q1", "median", "q3")
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(stats, "column_name", "left")
+    out = names.join(stats, "column_name", "left").join(quartiles, "column_name", "left")
     return out.select(
         F.lit(table_name).alias("table_name"), "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean", "stddev", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+        "q1", "median", "q3", "max")
 
 
 def time_coverage(df: DataFrame, table_name: str, col: str) -> DataFrame:

@@ -209,3 +209,20 @@ def test_keys_and_points(spark):
     got = df.select(surrogate_key("s", "i"), geo_point("lon", "lat")).collect()
     assert tuple(got[0]) == ("d106ab6bd185619d17222b7e3c3459d7", "POINT(-97.700000 30.270000)")
     assert tuple(got[1]) == (None, None)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_exact_quantiles_match_numpy(spark, seed):
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    groups = {"hot": rng.integers(0, 5, 400).astype(float),           # heavy ties
+              "wide": rng.normal(size=137),
+              "one": np.array([7.0]),
+              "two": np.array([1.0, 10.0])}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.p): r.q for r in profile.exact_quantiles(df, "g", "v", [0.0, 0.25, 0.5, 0.75, 1.0],
+                                                              partitions=3).collect()}
+    for g, vals in groups.items():
+        for p in [0.0, 0.25, 0.5, 0.75, 1.0]:
+            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)))
