@@ -43,7 +43,7 @@ def _month_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({"month_date": d, "month_name": month_name(d), "month_label": month_label(d)})
 
 
-def monthly_trends(fact: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def monthly_trends(fact: DataFrame, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """Per (year, month, data_source): distinct sightings, rows, individuals,
     exact mean flock size (2 decimals, half away from zero) and distinct
     states. NULL year or month forms its own group with NULL labels.

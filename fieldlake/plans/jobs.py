@@ -391,9 +391,9 @@ def _ingest(spark, root, records, feed_table, load_id, loaded_at) -> DataFrame:
 def register_external_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the five Silver folders and name them as catalog tables."""
     lk = lake(spark, root)
+    refresh.write_silver_tables(lk)
     parts = []
     for name, (_, _, _, partitions) in SILVER_JOBS.items():
-        lk.write_silver(name)
         tables.register_external(spark, name, lk.path("silver", name), silver.SILVER_SCHEMAS[name], partitions)
         parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(",".join(partitions)).alias("partition_columns"),

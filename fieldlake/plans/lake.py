@@ -49,15 +49,13 @@ class Lake:
                  run_ts: dt.datetime | None = None):
         self.spark = spark
         self.raw_root = raw_root
-        self._out_root = out_root
+        self._out_root = out_root or new_run_folder(spark, "lake")
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
         self._silver: dict[str, DataFrame] = {}
         self.audits: dict[str, dict] = {}
 
     @property
     def out_root(self) -> str:
-        if self._out_root is None:
-            self._out_root = new_run_folder(self.spark, "lake")
         return self._out_root
 
     def path(self, layer: str, name: str) -> str:

@@ -188,7 +188,7 @@ def approx_monthly_trends(lake: Lake) -> DataFrame:
     return gold.monthly_trends(lake.fact(), approximate=True)
 
 
-def approx_distinct_per_region(lake: Lake, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_per_region(lake: Lake, rsd: float = 0.015) -> DataFrame:
     chk = lake.silver("silver_checklists").groupBy("state").agg(
         F.approx_count_distinct("location_id", rsd).alias("approx_distinct"),
         F.count(F.lit(1)).alias("exact_rows")).withColumn("data_source", F.lit(EBIRD))
