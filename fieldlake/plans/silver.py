@@ -174,12 +174,10 @@ def silver_checklists(bronze: DataFrame) -> DataFrame:
     return valid_rows(checklist_keys(bronze), SILVER_CHECKLISTS)
 
 
-def water_tube_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
-    """Every water-tube line, typed (notes dropped), repeats kept."""
-    rec = headerless_records(lines, WATER_TUBE_FIELDS, keep_position)
-    pos = ["file_name", "line_no"] if keep_position else []
+def type_water_tube(rec: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Water-tube records (string fields by name) typed, notes dropped."""
     return rec.select(
-        *pos, "experiment", day_month_year("date").alias("date"),
+        *keep, "experiment", day_month_year("date").alias("date"),
         F.col("batch").try_cast("int").alias("batch"), "bird",
         F.col("trial").try_cast("int").alias("trial"),
         F.col("choice_number").try_cast("int").alias("choice_number"),
@@ -188,27 +186,47 @@ def water_tube_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
         F.col("water_level").try_cast("double").alias("water_level"), "tube_on_left")
 
 
-def color_test_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
-    """Every colour-trial record line, typed, repeats kept."""
-    rec = headed_records(lines, COLOR_TEST_HEADERS, keep_position)
-    pos = ["file_name", "line_no"] if keep_position else []
+def type_color_test(rec: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Colour-trial records (normalised header names) typed."""
     return rec.select(
-        *pos, "bird", "experiment", F.col("batch").try_cast("int").alias("batch"),
+        *keep, "bird", "experiment", F.col("batch").try_cast("int").alias("batch"),
         day_month_year("date").alias("date"), F.col("trial").try_cast("int").alias("trial"),
         F.col("coloronleft").alias("color_on_left"), nonzero_flag("correct").alias("is_correct"))
 
 
-def interaction_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
-    """Every approach-trial record line, typed, repeats kept."""
-    rec = headed_records(lines, INTERACTION_HEADERS, keep_position)
-    pos = ["file_name", "line_no"] if keep_position else []
+def type_interaction(rec: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Approach-trial records (normalised header names) typed and renamed."""
     return rec.select(
-        *pos, "bird", "interaction", F.col("trial").try_cast("int").alias("trial"),
+        *keep, "bird", "interaction", F.col("trial").try_cast("int").alias("trial"),
         day_month_year("date").alias("date"), F.col("optiononleft").alias("option_on_left"),
         F.col("approachedfirst").alias("approached_first"),
         F.col("putmorefoodon").alias("put_more_food_on"))
 
 
+def _position(keep_position: bool) -> tuple[str, ...]:
+    return ("file_name", "line_no") if keep_position else ()
+
+
+def water_tube_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Every water-tube line, typed (notes dropped), repeats kept."""
+    return type_water_tube(headerless_records(lines, WATER_TUBE_FIELDS, keep_position), _position(keep_position))
+
+
+def color_test_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Every colour-trial record line, typed, repeats kept."""
+    return type_color_test(headed_records(lines, COLOR_TEST_HEADERS, keep_position), _position(keep_position))
+
+
+def interaction_rows(lines: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Every approach-trial record line, typed, repeats kept."""
+    return type_interaction(headed_records(lines, INTERACTION_HEADERS, keep_position), _position(keep_position))
+
+
+def silver_from_rows(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Silver rows from typed trial rows: identical rows merged."""
+    return valid_rows(_distinct_with_copies(rows), schema)
+
+
 def _distinct_with_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
         "_valid", F.lit(True))

@@ -226,3 +226,23 @@ def test_exact_quantiles_match_numpy(spark, seed):
     for g, vals in groups.items():
         for p in [0.0, 0.25, 0.5, 0.75, 1.0]:
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)))
+
+
+def test_csv_files_match_line_tables(spark, tmp_path):
+    """Plain CSV files give the same Silver rows as the stored-lines route."""
+    from fieldlake.plans import silver
+    from fieldlake.sources.csvfiles import read_csv_header, read_csv_positional
+    water = ["E1,5-Sep-14,1,A,1,1,Yes,Heavy,Yes,8.5,,", 'E1,7-Sep-14,1,A,2,2,Yes,Heavy,Yes,7,,"a, ""b"""',
+             "E1,31-Feb-15,1,B,1,1,Yes,W"]
+    inter = [INTERACTION_HEADER, "A,Solo,1,1-Jan-19,Peer,Left,Left", "a,Solo,x,1-Jan-19,,left,"]
+    (tmp_path / "wt.csv").write_text("\n".join(water) + "\n")
+    (tmp_path / "in.csv").write_text("\n".join(inter) + "\n")
+    root = write_raw(spark, {"water_tube_csv": lines("wt.csv", water), "interaction_csv": lines("in.csv", inter)})
+    from_files = silver.silver_from_rows(silver.type_water_tube(
+        read_csv_positional(spark, str(tmp_path / "wt.csv"), silver.WATER_TUBE_FIELDS)), silver.SILVER_WATER_TUBE)
+    assert sorted(map(tuple, from_files.collect()), key=str) == \
+        sorted(map(tuple, jobs.silver_water_tube(spark, root).collect()), key=str)
+    from_files = silver.silver_from_rows(silver.type_interaction(
+        read_csv_header(spark, str(tmp_path / "in.csv"), INTERACTION_HEADER.split(","))), silver.SILVER_INTERACTION)
+    assert sorted(map(tuple, from_files.collect()), key=str) == \
+        sorted(map(tuple, jobs.silver_interaction(spark, root).collect()), key=str)
