@@ -70,7 +70,8 @@ def monthly_trends(fact: DataFrame, approximate: bool = False, rsd: float = 0.01
 
 def monthly_order(df: DataFrame) -> DataFrame:
     """The intended presentation order: newest year, then month, first."""
-    return df.orderBy(F.col("year").desc_nulls_last(), F.col("month").desc_nulls_last(), "data_source")
+    return df.orderBy(F.col("year").desc_nulls_last(), F.col("month").desc_nulls_last(),
+                      F.col("data_source").asc_nulls_last())
 
 
 def state_monthly(fact: DataFrame) -> DataFrame:

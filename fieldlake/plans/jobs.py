@@ -134,7 +134,8 @@ def fact_observations(spark: SparkSession, root: str) -> DataFrame:
 def monthly_sighting_trends(spark: SparkSession, root: str) -> DataFrame:
     """Sightings, individuals, mean flock size and states per year, month and source."""
     lk = lake(spark, root)
-    return lk.write_gold("mart_monthly_sighting_trends", gold.monthly_trends(lk.fact()))
+    stored = lk.write_gold("mart_monthly_sighting_trends", gold.monthly_trends(lk.fact()))
+    return gold.monthly_order(stored)
 
 
 def subject_learning_curves(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +210,9 @@ def profile_uniformity(spark: SparkSession, root: str) -> DataFrame:
 # Sighting reports.
 
 def state_record_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.state_record_counts(lake(spark, root))
+    """State values of Silver occurrences, most frequent first."""
+    return reports.state_record_counts(lake(spark, root)).orderBy(
+        F.col("records").desc(), F.col("state").asc_nulls_last())
 
 
 def record_type_share(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +233,8 @@ def occurrences_species_year(spark: SparkSession, root: str, species: str = DEFA
 
 
 def checklists_per_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.checklists_per_month(lake(spark, root))
+    """Silver checklists per year and month, oldest first."""
+    return reports.checklists_per_month(lake(spark, root)).orderBy("year", "month")
 
 
 def top_flock_sizes(spark: SparkSession, root: str) -> DataFrame:

@@ -246,3 +246,12 @@ def test_csv_files_match_line_tables(spark, tmp_path):
         read_csv_header(spark, str(tmp_path / "in.csv"), INTERACTION_HEADER.split(","))), silver.SILVER_INTERACTION)
     assert sorted(map(tuple, from_files.collect()), key=str) == \
         sorted(map(tuple, jobs.silver_interaction(spark, root).collect()), key=str)
+
+
+def test_reports_come_in_their_intended_order(spark, sightings_root):
+    monthly = [(r.year, r.month) for r in jobs.monthly_sighting_trends(spark, sightings_root).collect()]
+    assert monthly == sorted(monthly, key=lambda ym: (-(ym[0] or 0), -(ym[1] or 0)))
+    states = [r.records for r in jobs.state_record_counts(spark, sightings_root).collect()]
+    assert states == sorted(states, reverse=True)
+    months = [(r.year, r.month) for r in jobs.checklists_per_month(spark, sightings_root).collect()]
+    assert months == sorted(months)
