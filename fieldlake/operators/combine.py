@@ -52,3 +52,21 @@ def keys_exclusive(dfs_by_label: Mapping[str, DataFrame], key: str, tag_col: str
     tagged = keys_by_source(dfs_by_label, key, tag_col)
     per_key = tagged.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(tag_col).alias(tag_col))
     return per_key.where(F.col("_n") == 1).select(tag_col, key)
+
+
+# Largest side, in rows, that ``join_small`` broadcasts.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with the small side broadcast only when its size is proven.
+
+    The small side is counted first (one cheap aggregate); at or below
+    ``max_rows`` it is broadcast, so a hot key on the large side is never
+    shuffled into one task. Above the bound it falls back to a shuffle join,
+    where adaptive execution splits skewed partitions.
+    """
+    if small.count() <= max_rows:
+        return large.join(F.broadcast(small), on, how)
+    return large.join(small, on, how)

@@ -3,8 +3,9 @@
 Lines are split into fields with a JVM-side regular expression, so parsing
 stays inside Spark's generated code and scales with the number of lines.
 Files with a header are matched to their own header line by a join on
-file_name: the header side holds one row per file, and adaptive execution
-broadcasts it once its real size is known.
+file_name: the header side holds one row per file and is broadcast after
+its row count is checked, so a file holding most lines is never shuffled
+into one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.text import csv_field_count, csv_fields, normalized_header
+from fieldlake.operators.combine import join_small
 
 
 def headerless_records(lines: DataFrame, names: list[str], keep_position: bool = False) -> DataFrame:
@@ -54,7 +56,7 @@ def headed_records(lines: DataFrame, wanted: list[str], keep_position: bool = Fa
     headers = file_headers(lines).select("file_name", "header_names")
     records = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", csv_fields("line").alias("_f"))
-    joined = records.join(headers, "file_name", "left")
+    joined = join_small(records, headers, "file_name", "left")
     cols = [F.get(F.col("_f"), F.array_position("header_names", F.lit(name)).cast("int") - 1).alias(name)
             for name in wanted]
     if keep_position:
@@ -86,8 +88,8 @@ def malformed_lines(lines: DataFrame, table_name: str, expected_count: int | Non
     else:
         headers = file_headers(lines).select("file_name", F.col("header_field_count").alias("expected_count"))
         rec = (lines.where(F.col("line_no") > 1)
-               .select("file_name", "line_no", csv_field_count("line").alias("field_count"))
-               .join(headers, "file_name", "left"))
+               .select("file_name", "line_no", csv_field_count("line").alias("field_count")))
+        rec = join_small(rec, headers, "file_name", "left")
     return rec.where(F.col("field_count") != F.col("expected_count")).select(
         F.lit(table_name).alias("table_name"), "file_name", "line_no",
         F.col("field_count").cast("int"), F.col("expected_count").cast("int"))

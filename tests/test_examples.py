@@ -255,3 +255,14 @@ def test_reports_come_in_their_intended_order(spark, sightings_root):
     assert states == sorted(states, reverse=True)
     months = [(r.year, r.month) for r in jobs.checklists_per_month(spark, sightings_root).collect()]
     assert months == sorted(months)
+
+
+def test_join_small_both_paths(spark, capsys):
+    large = spark.createDataFrame([("f1", i) for i in range(20)] + [("f2", 1)], "file_name string, n long")
+    small = spark.createDataFrame([("f1", "h1"), ("f3", "h3")], "file_name string, h string")
+    for bound in (10, 0):
+        out = combine.join_small(large, small, "file_name", "left", max_rows=bound)
+        assert out.where("h = 'h1'").count() == 20 and out.where("h is null").count() == 1
+        capsys.readouterr()
+        out.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == (bound > 0) or bound == 0
