@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import day_prefix, utc_date
+from fieldlake.operators.combine import join_small
 
 LOAD_COLS = ("_load_id", "_loaded_at")
 
@@ -27,7 +28,9 @@ def load_summary(bronze: DataFrame, key: str, source: str) -> DataFrame:
         F.min("_lat").alias("loaded_at"), F.sum("_rows").alias("rows"),
         F.count(key).alias("distinct_keys"), F.sum("_whole").alias("_whole"))
     # First load of each key: smallest load time, then smallest load id.
-    order = per_load_key.join(per_load.select("_load_id", "loaded_at"), "_load_id")
+    # One row per load on the small side; a load holding most rows must not
+    # be shuffled into one task, so it is broadcast after a size check.
+    order = join_small(per_load_key, per_load.select("_load_id", "loaded_at"), "_load_id")
     first = (order.where(F.col(key).isNotNull()).groupBy(key)
              .agg(F.min(F.struct("loaded_at", "_load_id")).alias("_first"))
              .groupBy(F.col("_first._load_id").alias("_load_id")).agg(F.count(F.lit(1)).alias("new_keys")))
