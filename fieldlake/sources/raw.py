@@ -79,3 +79,12 @@ def stream_path(path: str) -> str:
     """
     head, _, tail = path.rstrip("/").rpartition("/")
     return f"{head}/{{{tail}}}" if head else f"{{{tail}}}"
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None):
+    """A file stream over a raw table: one file, or a folder whose load files
+    may sit in sub-folders (each appended load written by its own job)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(path))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_typed
-from fieldlake.sources.raw import CHECKLIST_BRONZE, stream_path
+from fieldlake.sources.raw import CHECKLIST_BRONZE, read_stream
 from fieldlake.sources.versioned import VersionedTable
 
 PERIODS = StructType([StructField("sub_id", StringType(), True),
@@ -70,10 +70,8 @@ def run_incremental(spark: SparkSession, bronze_path: str, out_path: str, checkp
         periods.commit(version)
         opened.unpersist()
 
-    reader = spark.readStream.schema(CHECKLIST_BRONZE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(stream_path(bronze_path)).writeStream.foreachBatch(process)
+    stream = read_stream(spark, bronze_path, CHECKLIST_BRONZE, max_files_per_trigger)
+    query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldlake.plans import gold
 from fieldlake.plans.staging import stage_checklists
 from fieldlake.plans.upsert import CheckpointedTable
-from fieldlake.sources.raw import CHECKLIST_BRONZE, stream_path
+from fieldlake.sources.raw import CHECKLIST_BRONZE, read_stream
 
 
 def monthly_checklist_rows(silver_checklists: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -37,10 +37,8 @@ def run_monthly_stream(spark: SparkSession, bronze_path: str, root: str, checkpo
         monthly_checklist_rows(state, run_ts).write.mode("overwrite").parquet(f"{root}/monthly/v={version}")
         table.commit(version)
 
-    reader = spark.readStream.schema(CHECKLIST_BRONZE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(stream_path(bronze_path)).writeStream.foreachBatch(merge)
+    stream = read_stream(spark, bronze_path, CHECKLIST_BRONZE, max_files_per_trigger)
+    query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.sources import pages
-from fieldlake.sources.raw import API_PAGES, stream_path
+from fieldlake.sources.raw import API_PAGES, read_stream
 
 BATCH_COLUMN = "batch"
 
@@ -36,7 +36,7 @@ def _writer(bronze_path: str, quarantine_path: str):
 def run_page_ingest(spark: SparkSession, pages_path: str, bronze_path: str, quarantine_path: str,
                     checkpoint: str, late_pages: str = "1 day") -> None:
     """Load the pages fetched since the last run, then stop."""
-    stream = (spark.readStream.schema(API_PAGES).parquet(stream_path(pages_path))
+    stream = (read_stream(spark, pages_path, API_PAGES)
               .where(F.col("feed") == pages.CHECKLIST_FEED)
               .withWatermark("fetched_at", late_pages)
               .dropDuplicatesWithinWatermark(["page_id"])
