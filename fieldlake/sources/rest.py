@@ -169,6 +169,9 @@ class FanoutSource(DataSource):
 
 
 def _register(spark: SparkSession) -> None:
+    import fieldlake
+    from fieldlake.session import ship_package
+    ship_package(spark, fieldlake)
     spark.dataSource.register(OffsetPagesSource)
     spark.dataSource.register(FanoutSource)
 
