@@ -4,7 +4,7 @@
 
 JOB is a function name in ``fieldlake.plans.jobs`` (for example
 ``full_refresh`` or ``monthly_sighting_trends``). The result is shown, or
-written as Parquet to ``--out``. Under spark-submit the session settings
+written as Parquet to ``--out``, which must not exist yet. Under spark-submit the session settings
 come from the submit command; otherwise a local session is started.
 """
 
@@ -27,13 +27,13 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fieldlake", description="Run a fieldlake job.")
     parser.add_argument("job", choices=available())
     parser.add_argument("raw_folder", help="folder holding the raw input tables")
-    parser.add_argument("--out", help="write the result as Parquet here (replacing it)")
+    parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     spark = build_session()
     result = getattr(jobs, args.job)(spark, args.raw_folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
