@@ -424,9 +424,9 @@ def upsert_checklists(spark: SparkSession, root: str, merges: int = 4) -> DataFr
     loads = [r[0] for r in bronze_rows.select("_load_id").distinct().orderBy("_load_id").collect()]
     size = max(1, -(-len(loads) // merges))
     groups = [loads[i:i + size] for i in range(0, len(loads), size)]
-    table = upsert.CheckpointedTable(spark, new_run_folder(spark, "upsert_checklists"))
-    upsert.merge_loads(table, bronze_rows, groups)
-    return upsert.merge_loads(table, bronze_rows, groups[-1:])
+    table = upsert.MonthPartitionedTable(spark, new_run_folder(spark, "upsert_checklists"))
+    upsert.merge_loads_in_place(table, bronze_rows, groups)
+    return upsert.merge_loads_in_place(table, bronze_rows, groups[-1:])
 
 
 def incremental_checklists(spark: SparkSession, root: str) -> DataFrame:
