@@ -1,23 +1,10 @@
 """Keep Silver checklists current by merging Bronze loads by checklist key.
 
-Two stores are provided. ``MonthPartitionedTable`` merges in place and
-rewrites only the partitions a load touches (the batch merge job uses it).
-``CheckpointedTable``, used by the streaming monthly trends, keeps versioned
-snapshots with a commit log
-(``VersionedTable``): ``{root}/state/v={n}`` holds Silver checklists after
-merge ``n`` plus the ``_load_id`` of each row's copy, and the log records
-each completed merge with the loads it merged.
-
-A merge reads the latest logged version, lets each key's newest copy win
-(a valid copy replaces the row, an invalid one removes it), writes the next
-version to a fresh folder and only then appends to the log. A failed or
-repeated merge therefore never corrupts the current version, and merging a
-load again changes nothing because the copy with the greatest ``_load_id``
-wins either way. Loads already in the log are skipped.
-
-Merging several pending loads in one pass gives the same table as merging
-them one at a time in increasing ``_load_id`` order, because only each key's
-newest copy decides its row.
+``MonthPartitionedTable`` merges loads in place and rewrites only the
+partitions a load touches; the batch merge job and the streaming monthly
+trends both use it. Merging several pending loads in one pass gives the same
+table as merging them one at a time in increasing ``_load_id`` order,
+because only each key's newest copy decides its row.
 """
 
 from __future__ import annotations
@@ -28,73 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from fieldlake.sources.versioned import VersionedTable
-
 from fieldlake.functions.dates import utc_date
 from fieldlake.operators.clean import latest_per_key
 from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_latest_typed
+from fieldlake.sources.versioned import VersionedTable
 
 SILVER_COLUMNS = [f.name for f in SILVER_CHECKLISTS.fields]
 STATE_SCHEMA = StructType(SILVER_CHECKLISTS.fields + [StructField("_load_id", LongType(), True)])
-
-
-class CheckpointedTable:
-    """Silver checklists kept current by merges, stored under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.versions = VersionedTable(spark, f"{root.rstrip('/')}/state", STATE_SCHEMA)
-
-    def current_version(self, before: int | None = None) -> int | None:
-        return self.versions.latest(before)
-
-    def merged_loads(self) -> set[int]:
-        return self.versions.tags()
-
-    def state(self, version: int | None = None) -> DataFrame:
-        return self.versions.read(version)
-
-    def table(self) -> DataFrame:
-        """The current Silver checklists."""
-        return self.state().select(*SILVER_COLUMNS)
-
-    def merge(self, rows: DataFrame, version: int, load_ids: Sequence[int] = (),
-              commit: bool = True) -> DataFrame:
-        """Merge Bronze ``rows`` as ``version``; returns the new state.
-
-        Re-running a merge with the same version rewrites the same folder
-        from the same previous version, so a retried merge is harmless. With
-        ``commit=False`` the caller commits once its own dependent writes
-        are done.
-        """
-        old = self.state(self.current_version(before=version)).withColumn("_valid", F.lit(True))
-        new = checklist_latest_typed(rows)
-        both = old.unionByName(new.select(*old.columns))
-        winners = latest_per_key(both, "checklist_id", "_load_id",
-                                 [c for c in old.columns if c not in ("checklist_id", "_load_id")])
-        state = self.versions.write(winners.where("_valid"), version)
-        if commit:
-            self.commit(version, load_ids)
-        return state
-
-    def commit(self, version: int, load_ids: Sequence[int] = ()) -> None:
-        """Record a completed merge; repeating a record is harmless."""
-        self.versions.commit(version, load_ids)
-
-
-def merge_loads(table: CheckpointedTable, bronze: DataFrame, load_groups: Sequence[Sequence[int]]) -> DataFrame:
-    """Merge groups of loads in order, skipping loads already merged."""
-    done = table.merged_loads()
-    for group in load_groups:
-        pending = [i for i in group if i not in done]
-        if not pending:
-            continue
-        version = (table.current_version() or 0) + 1
-        table.merge(bronze.where(F.col("_load_id").isin(pending)), version, pending)
-        done.update(pending)
-    return table.table()
-
-
 PARTITIONED_SCHEMA = StructType(STATE_SCHEMA.fields + [StructField("_valid", BooleanType(), True),
                                                         StructField("_part", IntegerType(), True)])
 

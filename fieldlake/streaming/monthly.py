@@ -1,10 +1,12 @@
 """Keep the checklist rows of the monthly trends current as loads arrive.
 
-Each micro-batch of new Bronze rows is merged into a checkpointed Silver
-table by checklist key (a newer copy replaces an older one; an invalid
-newest copy removes the key), and the monthly rows are then rebuilt from
-that table and written as a new version. The merge is keyed by batch id, so
-a replayed batch rewrites the same versions.
+Each micro-batch of new Bronze rows is merged in place into a Silver
+checklist table by key (a newer copy replaces an older one; an invalid
+newest copy hides the key), rewriting only the partitions the batch touches.
+The monthly rows are then rebuilt from the table's valid rows (a columnar
+scan and one aggregation) and written as the batch's version; a version is
+committed to the log last. A replayed batch merges the same rows again and
+rewrites the same version, so the result is exactly-once.
 """
 
 from __future__ import annotations
@@ -12,11 +14,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldlake.plans import gold
 from fieldlake.plans.staging import stage_checklists
-from fieldlake.plans.upsert import CheckpointedTable
+from fieldlake.plans.upsert import MonthPartitionedTable
 from fieldlake.sources.raw import CHECKLIST_BRONZE, read_stream
+from fieldlake.sources.versioned import VersionedTable
+
+_LOG_ONLY = StructType([StructField("version", LongType(), True)])
 
 
 def monthly_checklist_rows(silver_checklists: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -26,16 +32,21 @@ def monthly_checklist_rows(silver_checklists: DataFrame, run_ts: dt.datetime | N
                                              "data_source"))
 
 
+def _versions(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/monthly", _LOG_ONLY)
+
+
 def run_monthly_stream(spark: SparkSession, bronze_path: str, root: str, checkpoint: str,
                        run_ts: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> None:
     """Merge the Bronze files new since the last run and refresh the monthly rows."""
-    table = CheckpointedTable(spark, f"{root}/checklists")
+    table = MonthPartitionedTable(spark, f"{root}/checklists")
+    versions = _versions(spark, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        state = table.merge(batch, version, commit=False)
-        monthly_checklist_rows(state, run_ts).write.mode("overwrite").parquet(f"{root}/monthly/v={version}")
-        table.commit(version)
+        table.merge(batch)
+        monthly_checklist_rows(table.table(), run_ts).write.mode("overwrite").parquet(versions.version_path(version))
+        versions.commit(version)
 
     stream = read_stream(spark, bronze_path, CHECKLIST_BRONZE, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge)
@@ -44,10 +55,11 @@ def run_monthly_stream(spark: SparkSession, bronze_path: str, root: str, checkpo
 
 
 def read_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly rows of the latest completed merge."""
-    version = CheckpointedTable(spark, f"{root}/checklists").current_version()
+    """The monthly rows of the latest completed batch."""
+    versions = _versions(spark, root)
+    version = versions.latest()
     if version is None:
-        return spark.createDataFrame([], gold.monthly_trends(spark.createDataFrame(
-            [], "sighting_id string, state string, year int, month int, individual_count bigint, "
-                "data_source string")).schema)
-    return spark.read.parquet(f"{root}/monthly/v={version}").select(*gold.MONTHLY_COLUMNS)
+        empty = spark.createDataFrame([], "sighting_id string, state string, year int, month int, "
+                                          "individual_count bigint, data_source string")
+        return spark.createDataFrame([], gold.monthly_trends(empty).schema)
+    return spark.read.parquet(versions.version_path(version)).select(*gold.MONTHLY_COLUMNS)
