@@ -266,3 +266,25 @@ def test_join_small_both_paths(spark, capsys):
         capsys.readouterr()
         out.explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == (bound > 0) or bound == 0
+
+
+def test_csv_split_matches_python_csv(spark):
+    """Random fields (made up for the test) written by Python's csv module
+    split back into the same values; empty fields read as NULL."""
+    import csv
+    import io
+    import random
+    rnd = random.Random(7)
+    alphabet = ['a', 'B', ' ', ',', '"', 'é', '1', '-']
+    rows = []
+    for _ in range(300):
+        fields = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6))) for _ in range(rnd.randint(1, 6))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        rows.append((buf.getvalue(), fields))
+    df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
+    got = df.select(text.csv_fields("line").alias("f"), text.csv_field_count("line").alias("n")).collect()
+    for (line, fields), r in zip(rows, got):
+        expected = [f if f != "" else None for f in next(csv.reader([line]))] if line else [None]
+        assert r.f == expected, line
+        assert r.n == len(expected)
