@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.llm import decontaminate, packing, simhash
+from fieldlake.llm import decontaminate, packing, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +21,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected toxicity grade of every document."""
+    return toxicity.severity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in training sequences of 4096 tokens."""
     return packing.pack(table(spark, folder, "documents"))
