@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.llm import decontaminate, packing, simhash, toxicity
+from fieldlake.llm import decontaminate, packing, page_text, quality, simhash, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +21,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, with a quarter of the labels held out of the fit to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = table(spark, folder, "labels").where(~held_out)
+    return (quality.quality(table(spark, folder, "documents"), labels)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth vector."""
+    return vector_search.nearest(table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected toxicity grade of every document."""
     return toxicity.severity(table(spark, folder, "documents"), table(spark, folder, "labels"))
@@ -31,6 +44,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return page_text.extract(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its fingerprint in hexadecimal and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(table(spark, folder, "documents"))
