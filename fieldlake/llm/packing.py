@@ -24,10 +24,27 @@ from fieldlake.llm.common import stored
 
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose ids a Python worker remembers, and the longest word that is remembered.
-KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 2_000_000, 64
 _tokenizers: dict[str, tuple] = {}
 
 
+def _encoded(words: list[str], tokenizer) -> Iterator[bytes]:
+    """Ids of each word; words are encoded many at once, with a special token between them."""
+    special = next((t for t in tokenizer.get_added_tokens_decoder().items() if t[1].special), None)
+    for at in range(0, len(words), 512):
+        some = words[at:at + 512]
+        joined = special and not any(special[1].content[0] in w for w in some)
+        texts = [special[1].content.join(some)] if joined else some
+        for code in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(code.ids, "<u4")
+            flat = ids.tobytes()
+            cuts = 4 * np.flatnonzero(ids == special[0]) if joined else []
+            start = 0
+            for end in [*cuts, len(flat)]:
+                yield flat[start:end]
+                start = end + 4
+
+
 def token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit numbers.
 
@@ -41,16 +58,13 @@ def token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
     tokenizer, known = _tokenizers[tokenizer_file]
     if len(known) > KNOWN_WORDS:
         known.clear()
-    out = []
-    for text in texts:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        extra = {}
-        for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            (known if len(word) <= KNOWN_CHARS else extra)[word] = np.array(code.ids, "<u4").tobytes()
-        out.append(b"".join([extra[w] if w in extra else known[w] for w in words] if extra
-                            else map(known.__getitem__, words)))
-    return out
+    split = [text.replace("\n", " ").split(" ") for text in texts]
+    new = [w for w in set().union(*split) if w not in known]
+    long = {}
+    for word, ids in zip(new, _encoded(new, tokenizer)):
+        (known if len(word) <= KNOWN_CHARS else long)[word] = ids
+    find = (lambda w: long[w] if w in long else known[w]) if long else known.__getitem__
+    return [b"".join(map(find, words)) for words in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
