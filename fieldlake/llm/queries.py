@@ -9,18 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.llm import decontaminate, packing, page_text, quality, simhash, toxicity, vector_search
+from fieldlake.llm import (
+    decontaminate, language_model, packing, page_text, personal_data, quality, secrets, simhash, toxicity, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return language_model.scores(table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, one row for each pair."""
     return decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the patterns find, and all spans."""
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = personal_data.find(table(spark, folder, "documents"))
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, with a quarter of the labels held out of the fit to measure it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -49,6 +64,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return page_text.extract(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents."""
+    return secrets.find(table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its fingerprint in hexadecimal and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(table(spark, folder, "documents"))

@@ -205,3 +205,17 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_distance: int = 4, part
     groups = (firsts.join(named, "fingerprint", "left")
               .select("fingerprint", F.coalesce("lowest", "first").alias("component_id")))
     return marks.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_copies(docs: DataFrame, words: int = 4, max_distance: int = 4, parts: int = 3) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group, with all its columns.
+
+    Of rows that repeat a ``doc_id`` one is kept. Rows without a ``doc_id``
+    can't be told apart by the groups and are all kept.
+    """
+    groups = near_duplicates(docs.where("doc_id is not null"), words, max_distance, parts)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
+    left = docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    once = left.join(repeated, left["doc_id"] == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, left["doc_id"] == F.col("_repeated"), "left_anti").unionByName(once)

@@ -152,9 +152,12 @@ def severity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataF
         score, "doc_id long, severity double, toxic_score double, toxic boolean")
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
-    """The documents that the model doesn't call toxic, with all their columns and whatever other values they hold."""
-    model = fit_on_labels(docs, labels, per_class)
+def without_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
+    """The rows of ``docs`` that the model doesn't call toxic, with all their columns.
+
+    ``labelled`` holds the texts of the labelled documents, which may be gone from ``docs``.
+    """
+    model = fit_on_labels(labelled, labels, per_class)
 
     @F.pandas_udf("boolean")
     def clean(text: pd.Series) -> pd.Series:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: Queries that one pass over the candidates answers.
 BLOCK_QUERIES = 8192
 #: Queries and candidates compared at once in a task.
-SOME_QUERIES, SOME_ROWS = 512, 4096
+SOME_QUERIES, SOME_ROWS = 128, 1024
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
