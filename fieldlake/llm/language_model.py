@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlake.llm.common import stored
+
 #: Share of all words below which a word is unknown: a vocabulary has at most 500,000 words.
 RARE = 2e-6
 #: Share from which a word is very common: there are at most 500.
@@ -68,10 +70,15 @@ class Vocabulary:
         #: Numbers of very common words: the first ones, and the unknown word.
         self.common = 1 + int((self.count[1:] >= COMMON * self.total).sum())
 
-    def pairs(self, text: str | None) -> np.ndarray:
-        """Each pair of neighbours as one number."""
-        own = np.fromiter(map(self.number.get, words := _words(text), [0] * len(words)), np.int64, len(words))
-        return own[:-1] << 32 | own[1:]
+    def numbers(self, text: str | None) -> np.ndarray:
+        words = _words(text)
+        return np.fromiter(map(self.number.get, words, itertools.repeat(0)), np.int32, len(words))
+
+
+def _pairs(numbers: np.ndarray) -> np.ndarray:
+    """Each pair of neighbours as one number."""
+    own = numbers.astype(np.int64)
+    return own[:-1] << 32 | own[1:]
 
 
 def scores(docs: DataFrame) -> DataFrame:
@@ -85,12 +92,21 @@ def scores(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(word_counts(docs))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "words": [shared.value.numbers(t) for t in part["text"]]})
+
+    # The texts are split and looked up once; the next steps read numbers.
+    docs = stored(docs.mapInPandas(encode, "doc_id long, words array<int>"), "word-numbers")
+
     def common_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
         total = np.zeros(own.common ** 2, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                pairs = own.pairs(text)
+            for words in batch["words"]:
+                pairs = _pairs(words)
                 left, right = pairs >> 32, pairs & 0xFFFFFFFF
                 both = (left < own.common) & (right < own.common)
                 total += np.bincount(left[both] * own.common + right[both], minlength=len(total)) if both.any() else 0
@@ -116,8 +132,8 @@ def scores(docs: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 ids, pairs, counts = [], [], []
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    pair, n = np.unique(own.pairs(text), return_counts=True)
+                for doc_id, words in zip(part["doc_id"], part["words"]):
+                    pair, n = np.unique(_pairs(words), return_counts=True)
                     rare = (pair >> 32 >= own.common) | (pair & 0xFFFFFFFF >= own.common)
                     pair, n = pair[rare], n[rare]
                     ids.append(np.full(len(pair), doc_id, np.int64))
@@ -131,8 +147,8 @@ def scores(docs: DataFrame) -> DataFrame:
         own, counted = shared.value, common.value
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                pair, n = np.unique(own.pairs(text), return_counts=True)
+            for doc_id, words in zip(batch["doc_id"], batch["words"]):
+                pair, n = np.unique(_pairs(words), return_counts=True)
                 both = (pair >> 32 < own.common) & (pair & 0xFFFFFFFF < own.common)
                 pair, n = pair[both], n[both]
                 others = counted[(pair >> 32) * own.common + (pair & 0xFFFFFFFF)] - n
