@@ -114,14 +114,26 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int) -> Severit
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = [known.where(F.col("is_toxic") == kind).orderBy(*order).limit(per_class) for kind in (True, False)]
 
+    sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for is_toxic, text in zip(batch["is_toxic"], batch["text"]):
+                if found := features(text):
+                    yield pd.DataFrame({"name": list(found), "is_toxic": is_toxic})
+
+    # Only features that can be marks go to the driver, not all words of the sample.
+    likely = {r["name"] for r in sample.mapInPandas(names, "name string, is_toxic boolean").groupBy("name").agg(
+        F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
+        .where("toxic >= 3 and toxic > clean").select("name").collect()}
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [features(t) for t in batch["text"]]
+            rows = [{f: n for f, n in features(t).items() if f in likely} for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "is_toxic": batch["is_toxic"], "names": [list(r) for r in rows],
                                 "counts": [list(r.values()) for r in rows]})
 
-    rows = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .mapInPandas(count, "doc_id long, is_toxic boolean, names array<string>, counts array<int>").collect())
+    rows = sample.mapInPandas(count, "doc_id long, is_toxic boolean, names array<string>, counts array<int>").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["is_toxic"], r["names"]))
     total = {r["is_toxic"]: r["count"] for r in known.groupBy("is_toxic").count().collect()}
     odds = 1.0
