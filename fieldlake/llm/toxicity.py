@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Marks that a toxic document must have for the second and the third grade.
 GRADE_MARKS = (3, 8)
+#: A mark is in so many toxic documents of the sample, and so many times as common there as in clean ones.
+MARK_ROWS, MARK_RATIO = 6, 30.0
 #: Characters of a word's beginning that count as a feature of their own.
 BEGINNING = 5
 #: The feature that counts all marks together, so that rare ones weigh something too.
@@ -56,7 +58,7 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -60, 60)))
 
 
-def marked_features(rows: list[tuple[bool, set[str]]], least: int = 6, ratio: float = 30.0) -> list[str]:
+def marked_features(rows: list[tuple[bool, set[str]]], least: int = MARK_ROWS, ratio: float = MARK_RATIO) -> list[str]:
     """Features in at least ``least`` toxic rows and, by share, ``ratio`` times as common there as in clean ones."""
     toxic, clean = Counter(), Counter()
     for is_toxic, names in rows:
@@ -122,10 +124,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int) -> Severit
                 if found := features(text):
                     yield pd.DataFrame({"name": list(found), "is_toxic": is_toxic})
 
+    total = {r["is_toxic"]: r["count"] for r in known.groupBy("is_toxic").count().collect()}
+    size = {kind: max(1, min(total.get(kind, 0), per_class)) for kind in (True, False)}
     # Only features that can be marks go to the driver, not all words of the sample.
     likely = {r["name"] for r in sample.mapInPandas(names, "name string, is_toxic boolean").groupBy("name").agg(
         F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
-        .where("toxic >= 3 and toxic > clean").select("name").collect()}
+        .where(F.col("toxic") >= MARK_ROWS)
+        .where(F.col("toxic") / size[True] >= 0.9 * MARK_RATIO * (F.col("clean") + 0.5) / size[False]).select("name").collect()}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,7 +140,6 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int) -> Severit
 
     rows = sample.mapInPandas(count, "doc_id long, is_toxic boolean, names array<string>, counts array<int>").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["is_toxic"], r["names"]))
-    total = {r["is_toxic"]: r["count"] for r in known.groupBy("is_toxic").count().collect()}
     odds = 1.0
     if len(total) == 2:  # one class may be sampled more thinly than the other
         odds = (total[False] / min(total[False], per_class)) / (total[True] / min(total[True], per_class))
