@@ -57,13 +57,7 @@ def day_month_year(c) -> Column:
 
 
 # Accepted event-time shapes and their parse formats.
-_TIME_SHAPES = [
-    (r"^(?!0000)\d{4}$", "yyyy"),
-    (r"^(?!0000)\d{4}-\d{2}$", "yyyy-MM"),
-    (r"^(?!0000)\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", "yyyy-MM-dd HH:mm"),
-    (r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-]
+_TIME_SHAPE = r"^(?!0000)\d{4}(-\d{2}(-\d{2}( \d{2}:\d{2}|T\d{2}:\d{2}:\d{2})?)?)?$"
 
 
 def mixed_timestamp(c) -> Column:
@@ -71,14 +65,10 @@ def mixed_timestamp(c) -> Column:
     'YYYY-MM-DDTHH:MM:SS' as a timestamp without time zone.
 
     Missing parts take their first value. Any other shape, a range or an
-    impossible date or time gives NULL.
+    impossible date or time gives NULL. The session's time zone has no effect.
     """
     c = _col(c)
-    out = None
-    for pattern, fmt in _TIME_SHAPES:
-        parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
-        out = F.when(c.rlike(pattern), parsed) if out is None else out.when(c.rlike(pattern), parsed)
-    return out
+    return F.when(c.rlike(_TIME_SHAPE), c.try_cast("timestamp_ntz"))
 
 
 def utc_date(ts) -> Column:

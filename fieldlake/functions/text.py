@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # doubled quotes inside, or a run of non-comma characters. The line is
 # prefixed with a comma so that every field, including an empty line's only
 # field, follows one.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive runs keep the match from recursing, so a field may be of any length.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _col(c) -> Column:
@@ -44,8 +45,8 @@ def _unquote(x: Column) -> Column:
 def normalized_header(name) -> Column:
     """Header rule: lower-case, spaces to '_', '?' removed, outer white space
     stripped ('Preference? Notes' becomes 'preference_notes')."""
-    return F.trim(F.replace(F.replace(F.lower(_col(name)), F.lit(" "), F.lit("_")),
-                            F.lit("?"), F.lit("")))
+    plain = F.replace(F.replace(F.lower(_col(name)), F.lit(" "), F.lit("_")), F.lit("?"), F.lit(""))
+    return F.regexp_replace(plain, r"^\s+|\s+$", "")
 
 
 def normalize_header_name(name: str) -> str:

@@ -9,55 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep a fixed list of columns; a missing column is an error."""
-    return df.select(*cols)
-
-
-def discard(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop named columns."""
-    return df.drop(*cols)
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns to a shared vocabulary in one projection."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
-    """Cast columns in one projection; lenient casts turn bad values into NULL."""
-    def cast(name: str, dtype: str) -> Column:
-        return F.col(name).cast(dtype) if strict else F.col(name).try_cast(dtype)
-    return df.withColumns({name: cast(name, dtype) for name, dtype in types.items()})
-
-
 def present(c) -> Column:
     """Not NULL and, for floating columns, not NaN."""
     col = F.col(c) if isinstance(c, str) else c
     return col.isNotNull() & ~F.isnan(col)
 
 
-def require(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows missing any required column (NULL, or NaN for doubles)."""
-    cond = F.lit(True)
-    for c in cols:
-        dtype = df.schema[c].dataType.simpleString()
-        cond = cond & (present(c) if dtype in ("double", "float") else F.col(c).isNotNull())
-    return df.where(cond)
-
-
-def fill(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs by defaults (a missing count becomes 1, "present")."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def stamp(df: DataFrame, source: str, run_ts: dt.datetime | None = None,
-          source_col: str = "data_source", time_col: str = "staged_at") -> DataFrame:
-    """Add a constant source label and the run time."""
-    ts = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
-    return df.withColumns({source_col: F.lit(source), time_col: ts})
-
-
 def latest_per_key(df: DataFrame, key: str, order: str, cols: Iterable[str],
                    copies_col: str | None = None) -> DataFrame:
     """Keep one row per key: the one with the greatest ``order`` value.
@@ -76,13 +33,6 @@ def latest_per_key(df: DataFrame, key: str, order: str, cols: Iterable[str],
     return out.select(key, *[F.col(f"_s.{c}").alias(c) for c in [order, *cols]], *extra)
 
 
-def distinct_rows(df: DataFrame, count_col: str | None = None) -> DataFrame:
-    """Merge identical rows; optionally keep how many each stood for."""
-    if count_col is None:
-        return df.dropDuplicates()
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
-
-
 def year_slice(df: DataFrame, equals: Mapping[str, object], year: int | None = None,
                as_of: dt.date | None = None, year_col: str = "year") -> DataFrame:
     """Select one entity and year; with ``as_of`` the year before it, as a

@@ -19,12 +19,6 @@ def union_sources(dfs_by_label: Mapping[str, DataFrame], tag_col: str | None = N
     return out
 
 
-def attach_stats(counts: DataFrame, stats: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner equi-join of detail rows to their group's statistics; Spark
-    chooses the join strategy (and broadcasts at runtime when small)."""
-    return counts.join(stats, list(on), "inner")
-
-
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """Distinct non-NULL values of a key column."""
     return df.select(key).where(F.col(key).isNotNull()).distinct()

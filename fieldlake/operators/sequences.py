@@ -66,28 +66,3 @@ def rolling_mean(df: DataFrame, value: str, by: Sequence[str], seq: str, size: i
     if count_name:
         out = out.withColumn(count_name, F.count(value).over(w))
     return out.where(F.col("_blk") == F.col("_home")).drop("_home", "_blk")
-
-
-def cumulative_mean(df: DataFrame, value: str, by: Sequence[str], order: Sequence[Column | str],
-                    name: str = "cumulative") -> DataFrame:
-    """Running unweighted mean over a ROWS frame from the group's start.
-
-    Intended for already aggregated sequences (one row per trial), whose
-    groups are small.
-    """
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.avg(value).over(w))
-
-
-def running_totals(df: DataFrame, cols: Sequence[str], by: Sequence[str],
-                   order: Sequence[Column | str], suffix: str = "_cum") -> DataFrame:
-    """Running sums and row count per group, for exact running means."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exprs = {f"{c}{suffix}": F.sum(c).over(w) for c in cols}
-    exprs[f"n{suffix}"] = F.count(F.lit(1)).over(w)
-    return df.withColumns(exprs)
-
-
-def flag_max(df: DataFrame, col: str, by: Sequence[str], name: str = "is_max") -> DataFrame:
-    """Flag rows equal to their group's maximum; all ties are flagged."""
-    return df.withColumn(name, F.col(col) == F.max(col).over(Window.partitionBy(*by)))

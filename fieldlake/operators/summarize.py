@@ -44,20 +44,6 @@ def group_share(df: DataFrame, group: str, col: str, count_name: str = "trials",
     return out.where(F.col(col).isNotNull())
 
 
-def measures(df: DataFrame, by: Sequence[str], col: str, prefix: str = "") -> DataFrame:
-    """Row count, sum and exact mean (2 decimals, half away from zero)."""
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias(f"{prefix}records"),
-        F.sum(col).alias(f"{prefix}total"),
-        mean_half_away(F.sum(col), F.count(col), 2).alias(f"{prefix}mean"))
-
-
-def distinct_counts(df: DataFrame, cols: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
-    """Exact distinct counts ignoring NULL, global or grouped."""
-    aggs = [F.count_distinct(c).alias(f"distinct_{c}") for c in cols]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
 def crosstab(df: DataFrame, row: str, col: str, name: str = "lines") -> DataFrame:
     """Counts per (row, col) pair present, in long form; pairs with a NULL are
     left out and absent pairs read as 0."""

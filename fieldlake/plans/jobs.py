@@ -122,12 +122,15 @@ def fact_observations(spark: SparkSession, root: str) -> DataFrame:
     """Both sighting feeds unified under a hashed key, stored as a catalog
     table, with the fact checks run after the build."""
     lk = lake(spark, root)
-    stored = lk.write_gold("fct_observations", lk.fact())
-    fact_rules = [r for r in gold.GOLD_RULES if r.table == "fct_observations"]
-    results = checks.run_checks({"fct_observations": stored}, fact_rules)
-    failed = results.where(~F.col("passed")).collect()
+    return _checked("fct_observations", lk.write_gold("fct_observations", lk.fact()))
+
+
+def _checked(table: str, stored: DataFrame) -> DataFrame:
+    """Run the declared checks of a stored table and log those that fail."""
+    rules = [r for r in gold.GOLD_RULES if r.table == table]
+    failed = checks.run_checks({table: stored}, rules).where(~F.col("passed")).collect()
     if failed:
-        log.warning("fact checks failed: %s", [r.asDict() for r in failed])
+        log.warning("checks of %s failed: %s", table, [r.asDict() for r in failed])
     return stored
 
 
@@ -141,7 +144,7 @@ def monthly_sighting_trends(spark: SparkSession, root: str) -> DataFrame:
 def subject_learning_curves(spark: SparkSession, root: str) -> DataFrame:
     """Per-trial success rates and their running mean per bird and experiment type."""
     lk = lake(spark, root)
-    return lk.write_gold("mart_subject_learning_curves", lk.learning_curves())
+    return _checked("mart_subject_learning_curves", lk.write_gold("mart_subject_learning_curves", lk.learning_curves()))
 
 
 def spatial_preference(spark: SparkSession, root: str) -> DataFrame:
@@ -408,9 +411,13 @@ def register_external_tables(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild Silver, staging, the fact table and the marts, then run the checks."""
-    return refresh.refresh(lake(spark, root))
+def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild Silver, staging, the fact table and the marts, then run the checks.
+
+    With ``out``, the tables of that folder are replaced, and later jobs on a
+    ``Lake`` there read them. Without it, a fresh folder is used.
+    """
+    return refresh.refresh(Lake(spark, root, out, RUN_TS))
 
 
 # Incremental and streaming loads.

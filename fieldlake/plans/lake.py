@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from fieldlake.plans import gold, silver, staging
 from fieldlake.session import new_run_folder
 from fieldlake.sources.raw import read_raw
-from fieldlake.sources.tables import publish_table, publish_view, read_table, write_table
+from fieldlake.sources.tables import publish_table, publish_view, read_if_written, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,7 @@ class Lake:
         self.spark = spark
         self.raw_root = raw_root
         self._out_root = out_root or new_run_folder(spark, "lake")
+        self._lasting = out_root is not None
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
         self._silver: dict[str, DataFrame] = {}
         self.audits: dict[str, dict] = {}
@@ -67,7 +68,16 @@ class Lake:
         return read_raw(self.spark, self.raw_root, name)
 
     def silver(self, name: str) -> DataFrame:
-        """Silver table: the stored one after ``write_silver``, else the lazy plan."""
+        """Silver table: the one stored in the output folder, else the lazy plan.
+
+        A stored table is read with its partition folders, so filters on year
+        and month skip the others.
+        """
+        if name not in self._silver and self._lasting:
+            schema = silver.SILVER_SCHEMAS[name]
+            stored = read_if_written(self.spark, self.path("silver", name), schema)
+            if stored is not None:
+                self._silver[name] = stored.select(*[f.name for f in schema.fields])
         if name in self._silver:
             return self._silver[name]
         raw_name, build, _, _ = SILVER_JOBS[name]

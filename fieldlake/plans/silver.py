@@ -13,7 +13,7 @@ one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType)
@@ -120,13 +120,22 @@ def occurrence_keys(bronze: DataFrame) -> DataFrame:
         F.col("state_province").alias("state"), event_date.alias("event_date"),
         F.col("year").try_cast("int").alias("year"), F.col("month").try_cast("int").alias("month"),
         F.col("day").try_cast("int").alias("day"),
-        F.coalesce(F.col("individual_count").try_cast("int"), F.lit(1)).alias("count"),
+        _count("individual_count").alias("count"),
         F.col("occurrence_status").alias("status"), F.col("basis_of_record").alias("record_type"),
         "sex", F.col("dataset_name").alias("source_dataset"), F.col("recorded_by").alias("observer"),
         "license", valid.alias("_valid"), "_copies")
     return typed
 
 
+# A written decimal number; casts alone would also take 'NaN' and '8.5d'.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+
+
+def _count(name: str) -> Column:
+    """A missing count is one bird; one beyond the integer range is unknown, not one."""
+    return F.when(F.col(name).isNull(), F.lit(1)).otherwise(F.col(name).try_cast("int"))
+
+
 def valid_rows(keys: DataFrame, schema: StructType) -> DataFrame:
     """The Silver rows of a ``*_keys`` frame: valid keys, Silver columns."""
     return keys.where("_valid").select(*_names(schema))
@@ -149,7 +158,7 @@ def checklist_typed(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.col("sub_id").alias("checklist_id"), F.col("loc_id").alias("location_id"),
         F.col("loc_name").alias("location_name"), F.col("lat").alias("latitude"),
         F.col("lng").alias("longitude"), event_date.alias("event_date"),
-        F.coalesce(F.col("how_many").try_cast("int"), F.lit(1)).alias("count"),
+        _count("how_many").alias("count"),
         F.col("obs_valid").alias("is_valid"), F.col("obs_reviewed").alias("is_reviewed"),
         "location_private", "species_code", F.col("com_name").alias("common_name"),
         F.col("sci_name").alias("scientific_name"), F.col("region_code").alias("state"),
@@ -183,7 +192,8 @@ def type_water_tube(rec: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("choice_number").try_cast("int").alias("choice_number"),
         yes_flag("choice_correct").alias("choice_correct"), "choice",
         yes_flag("extracted_food").alias("extracted_food"),
-        F.col("water_level").try_cast("double").alias("water_level"), "tube_on_left")
+        F.when(F.col("water_level").rlike(_DECIMAL), F.col("water_level").try_cast("double")).alias("water_level"),
+        "tube_on_left")
 
 
 def type_color_test(rec: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

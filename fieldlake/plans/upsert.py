@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 from fieldlake.functions.dates import utc_date
 from fieldlake.operators.clean import latest_per_key
 from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_latest_typed
+from fieldlake.sources.tables import read_or_empty
 from fieldlake.sources.versioned import VersionedTable
 
 SILVER_COLUMNS = [f.name for f in SILVER_CHECKLISTS.fields]
@@ -47,10 +48,7 @@ class MonthPartitionedTable:
         self.log = VersionedTable(spark, f"{self.root}/merges", PARTITIONED_SCHEMA)
 
     def state(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(PARTITIONED_SCHEMA).parquet(self.path)
-        except Exception:  # nothing merged yet
-            return self.spark.createDataFrame([], PARTITIONED_SCHEMA)
+        return read_or_empty(self.spark, self.path, PARTITIONED_SCHEMA)
 
     def table(self) -> DataFrame:
         """The current Silver checklists."""

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -62,16 +64,6 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/fieldlake/{job}/{uuid.uuid4().hex}"
 
 
-def stable_folder(spark: SparkSession, job: str, *parts: str) -> str:
-    """A folder that stays the same across runs with the same parts.
-
-    Streaming jobs keep their checkpoint here so that a rerun resumes instead
-    of starting over.
-    """
-    key = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(os.fspath(p) for p in parts)).hex
-    return f"{shared_root(spark)}/fieldlake/{job}/{key}"
-
-
 _SHIPPED: set[tuple[str, str]] = set()
 
 

@@ -82,8 +82,14 @@ class _Requests(InputPartition):
 
 
 def plan_offsets(count: int | None, page_size: int, max_offset: int) -> list[int]:
-    """Offsets 0, page_size, ... below the count and not above the cap."""
-    if count is None or count <= 0:
+    """Offsets 0, page_size, ... below the count and not above the cap.
+
+    Without a count the number of pages is unknown, which is an error: one page
+    would pass for the whole result.
+    """
+    if count is None:
+        raise ValueError("the first answer gives no record count, so its pages can't be planned")
+    if count <= 0:
         return [0]
     return [o for o in range(0, max_offset + 1, page_size) if o < count]
 

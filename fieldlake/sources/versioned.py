@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldlake.sources.tables import read_or_empty
+
 LOG_SCHEMA = "version long, tag long"
 
 
@@ -31,10 +33,7 @@ class VersionedTable:
         return f"{self.root}/v={version}"
 
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # nothing committed yet
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
 
     def latest(self, before: int | None = None) -> int | None:
         log = self.log()

@@ -26,6 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_typed
 from fieldlake.sources.raw import CHECKLIST_BRONZE, read_stream
+from fieldlake.sources.tables import read_or_empty
 from fieldlake.sources.versioned import VersionedTable
 
 PERIODS = StructType([StructField("sub_id", StringType(), True),
@@ -78,8 +79,4 @@ def run_incremental(spark: SparkSession, bronze_path: str, out_path: str, checkp
 
 def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
     """The Silver rows emitted so far."""
-    try:
-        df = spark.read.parquet(out_path)
-    except Exception:  # nothing emitted yet
-        return spark.createDataFrame([], SILVER_CHECKLISTS)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in SILVER_CHECKLISTS.fields])
+    return read_or_empty(spark, out_path, SILVER_CHECKLISTS).select(*[f.name for f in SILVER_CHECKLISTS.fields])

@@ -1,7 +1,9 @@
 """Land checklist API pages into Bronze continuously as they are fetched.
 
-Each micro-batch deduplicates pages by page_id (within a watermark on fetch
-time), unnests good pages into Bronze rows and sets bad pages aside. Both
+Every page_id is loaded once, however late the page or a repeat of it arrives;
+the stream's state keeps the ids of all pages seen, one small row each (use the
+RocksDB state store, as ``build_session`` does, to keep them off the heap). Each
+micro-batch unnests good pages into Bronze rows and sets bad pages aside. Both
 outputs are written per batch to a folder named by the batch id with
 overwrite, so a batch replayed after a failure rewrites the same files:
 the sink is idempotent and the result exactly-once. Rows carry the batch id
@@ -34,12 +36,11 @@ def _writer(bronze_path: str, quarantine_path: str):
 
 
 def run_page_ingest(spark: SparkSession, pages_path: str, bronze_path: str, quarantine_path: str,
-                    checkpoint: str, late_pages: str = "1 day") -> None:
+                    checkpoint: str) -> None:
     """Load the pages fetched since the last run, then stop."""
     stream = (read_stream(spark, pages_path, API_PAGES)
               .where(F.col("feed") == pages.CHECKLIST_FEED)
-              .withWatermark("fetched_at", late_pages)
-              .dropDuplicatesWithinWatermark(["page_id"])
+              .dropDuplicates(["page_id"])
               .withColumn("_batch_time", F.current_timestamp()))
     query = (stream.writeStream.foreachBatch(_writer(bronze_path, quarantine_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
