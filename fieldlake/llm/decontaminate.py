@@ -30,7 +30,7 @@ _WORD = re.compile(r"\w+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@functools.lru_cache(1 << 19)
+@functools.lru_cache(1 << 18)
 def _word_hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word)
 

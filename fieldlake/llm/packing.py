@@ -24,7 +24,7 @@ from fieldlake.llm.common import stored
 
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose ids a Python worker remembers, and the longest word that is remembered.
-KNOWN_WORDS, KNOWN_CHARS = 2_000_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 800_000, 64
 _tokenizers: dict[str, tuple] = {}
 
 
