@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from fieldlake.llm.common import stored
 
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Words whose ids a Python worker remembers, and the longest word that is remembered.
-KNOWN_WORDS, KNOWN_CHARS = 800_000, 64
+#: A Python worker remembers the ids of up to twice so many words, and the longest word that it remembers.
+KNOWN_WORDS, KNOWN_CHARS = 600_000, 64
 _tokenizers: dict[str, tuple] = {}
 
 
@@ -50,16 +50,23 @@ def token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
 
     The tokenizer must drop white space and never join text across it. Then a
     text's ids are those of its words in a row, and repeated words are looked up.
+    Words not seen since the last ``KNOWN_WORDS`` others are forgotten, so common ones stay.
     """
     if tokenizer_file not in _tokenizers:
         from tokenizers import Tokenizer
 
-        _tokenizers[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), {})
-    tokenizer, known = _tokenizers[tokenizer_file]
+        _tokenizers[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), {}, {})
+    tokenizer, known, older = _tokenizers[tokenizer_file]
     if len(known) > KNOWN_WORDS:
-        known.clear()
+        known, older = {}, known
+        _tokenizers[tokenizer_file] = (tokenizer, known, older)
     split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = [w for w in set().union(*split) if w not in known]
+    new = []
+    for word in set().union(*split).difference(known):
+        if word in older:
+            known[word] = older[word]
+        else:
+            new.append(word)
     long = {}
     for word, ids in zip(new, _encoded(new, tokenizer)):
         (known if len(word) <= KNOWN_CHARS else long)[word] = ids
