@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.operators import checks
-from fieldlake.plans import bronze, gold, refresh, reports, silver, upsert
+from fieldlake.plans import bronze, gold, movement, refresh, reports, silver, upsert
 from fieldlake.plans.lake import SILVER_JOBS, Lake
 from fieldlake.plans.staging import EBIRD, GBIF
 from fieldlake.session import new_run_folder
@@ -289,8 +289,23 @@ def approx_distinct_per_region(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_per_region(lake(spark, root))
 
 
+def range_spread_map(spark: SparkSession, root: str) -> DataFrame:
+    """First and last year of each one-degree cell, and how the species got there."""
+    return movement.range_spread(lake(spark, root))
+
+
+def cross_source_matches(spark: SparkSession, root: str, radius_km: float = 5.0) -> DataFrame:
+    """Checklists that the occurrence feed may hold too: same day, nearby point."""
+    return movement.cross_source_matches(lake(spark, root), radius_km)
+
+
 # Trial reports.
 
+def bird_session_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each bird's days of trials, with its success and the break before."""
+    return movement.bird_sessions(lake(spark, root))
+
+
 def water_tube_success_by_trial(spark: SparkSession, root: str) -> DataFrame:
     return reports.water_tube_success_by_trial(lake(spark, root))
 
