@@ -169,3 +169,44 @@ def uniformity(df: DataFrame) -> DataFrame:
     dv = F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint")
     return out.select("column_name", dv.alias("distinct_values"), "null_count",
                       (dv <= 1).alias("uniform"))
+
+
+#: Size of the quantile summaries: ranks are off by under 0.3% of the rows, at 99% confidence.
+SUMMARY_SIZE = 1600
+
+
+def column_summaries(df: DataFrame, cols: Sequence[str], load: str = "_load_id") -> DataFrame:
+    """Per load and column, counts, moments, extremes and a quantile summary that can be merged.
+
+    One aggregation over the rows as they are; NULL and NaN are missing.
+    """
+    def summary(c: str) -> Column:
+        value = F.col(c).cast("double")
+        value = F.when(~F.isnan(value), value)
+        return F.struct(F.lit(c).alias("column_name"), F.count(value).alias("n"), F.avg(value).alias("mean"),
+                        F.var_pop(value).alias("variance"), F.min(value).alias("min"), F.max(value).alias("max"),
+                        F.kll_sketch_agg_double(value, SUMMARY_SIZE).alias("quantiles"))
+
+    wide = df.groupBy(load).agg(*[summary(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    return wide.select(F.col(load).alias("load_id"), F.inline(F.array(*[f"c{i}" for i in range(len(cols))])))
+
+
+def describe_summaries(summaries: DataFrame, cols: Sequence[str], table_name: str) -> DataFrame:
+    """``describe`` from the summaries of all loads: exact but for the quartiles.
+
+    Those are values of the column near the quartile ranks; which ones may differ from run to run.
+    """
+    column = Window.partitionBy("column_name")
+    mean = F.sum(F.col("n") * F.col("mean")).over(column) / F.sum("n").over(column)
+    merged = summaries.withColumn("_mean", mean).groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.first("_mean").alias("mean"),
+        F.sum(F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("_mean"), 2))).alias("_squares"),
+        F.min("min").alias("min"), F.max("max").alias("max"),
+        F.kll_merge_agg_double("quantiles", SUMMARY_SIZE).alias("_quantiles"))
+    names = summaries.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    quartiles = [F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("_quantiles", F.lit(p))).alias(name)
+                 for p, name in zip(QUARTILES, ("q1", "median", "q3"))]
+    return names.join(merged, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("stddev"),
+        "min", *quartiles, "max")

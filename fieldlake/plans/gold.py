@@ -165,3 +165,20 @@ GOLD_RULES = [
 def gold_checks(fact: DataFrame, curves: DataFrame) -> DataFrame:
     """The seven declared checks, one result row each."""
     return run_checks({"fct_observations": fact, "mart_subject_learning_curves": curves}, GOLD_RULES)
+
+
+def trend_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months whose published figures are new, withdrawn or revised between two builds of the monthly trends."""
+    keys = ["year", "month", "data_source"]
+    figures = F.struct("total_records", "total_individuals", "avg_flock_size", "states_covered")
+    none = F.lit(None)
+    # Grouping, unlike a join, treats NULL keys as equal; each build has one row for a key.
+    both = (before.select(*keys, figures.alias("_b"), none.alias("_a"))
+            .union(after.select(*keys, none.alias("_b"), figures.alias("_a")))
+            .groupBy(*keys).agg(F.max("_b").alias("_b"), F.max("_a").alias("_a")))
+    change = (F.when(F.col("_b").isNull(), "new").when(F.col("_a").isNull(), "withdrawn")
+              .when(~F.col("_b").eqNullSafe(F.col("_a")), "revised"))
+    names = {"records": "total_records", "individuals": "total_individuals", "flock_size": "avg_flock_size"}
+    return both.withColumn("change", change).where("change is not null").select(
+        *keys, "change", *[F.col(f"{side}.{field}").alias(f"{name}_{when}") for name, field in names.items()
+                           for side, when in (("_b", "before"), ("_a", "after"))])

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.operators import checks
-from fieldlake.plans import bronze, gold, movement, refresh, reports, silver, upsert
+from fieldlake.plans import bronze, fetching, gold, movement, refresh, reports, silver, upsert
 from fieldlake.plans.lake import SILVER_JOBS, Lake
 from fieldlake.plans.staging import EBIRD, GBIF
 from fieldlake.session import new_run_folder
 from fieldlake.sources import csvlines, pages, tables
-from fieldlake.sources.raw import raw_path
+from fieldlake.sources.raw import API_RESPONSES, raw_path
 from fieldlake.streaming import incremental
 from fieldlake.streaming import monthly as monthly_stream
 from fieldlake.streaming import pages as stream_pages
@@ -39,6 +39,8 @@ DEFAULT_SPECIES = "Merulopsis magnicauda"
 DEFAULT_AS_OF = dt.date(2026, 4, 30)
 # Default birds of the approach-trial selection.
 DEFAULT_SUBJECTS = ("KAKAKAKA",)
+# The yearly run, which the revisions of monthly figures are measured from.
+YEARLY_RUN = dt.datetime(2026, 1, 1, 1, tzinfo=dt.timezone.utc)
 # The documented header lines of the colour-trial and approach-trial files.
 COLOR_TEST_HEADER = ("Bird,Experiment,Batch,Date,Trial,ColorOnLeft,CorrectChoice,Correct,"
                      "NonoverlappingWindow4-trialbins,Criterion,Preference? Notes")
@@ -202,6 +204,11 @@ def profile_describe(spark: SparkSession, root: str) -> DataFrame:
     return reports.profile_describe(lake(spark, root))
 
 
+def profile_describe_approx(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Describe the numeric columns of both feeds from summaries kept for each load in ``out``."""
+    return reports.profile_describe_approx(Lake(spark, root, out, RUN_TS))
+
+
 def profile_time_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.profile_time_coverage(lake(spark, root))
 
@@ -388,26 +395,37 @@ def page_fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
 def ingest_occurrence_pages(spark: SparkSession, root: str, load_id: int = LOAD_ID,
                             loaded_at: dt.datetime = RUN_TS) -> DataFrame:
     """Land raw occurrence pages as a Bronze load and set bad pages aside."""
-    return _ingest(spark, root, pages.occurrence_records, "occurrence_bronze", load_id, loaded_at)
+    return _ingest(spark, root, pages.OCCURRENCE_FEED, pages.occurrence_records, load_id, loaded_at)
 
 
 def ingest_checklist_pages(spark: SparkSession, root: str, load_id: int = LOAD_ID,
                            loaded_at: dt.datetime = RUN_TS) -> DataFrame:
     """Land raw per-region checklist pages as a Bronze load, tagged by region."""
-    return _ingest(spark, root, pages.checklist_records, "checklist_bronze", load_id, loaded_at)
+    return _ingest(spark, root, pages.CHECKLIST_FEED, pages.checklist_records, load_id, loaded_at)
 
 
-def _ingest(spark, root, records, feed_table, load_id, loaded_at) -> DataFrame:
+def _ingest(spark, root, feed, records, load_id, loaded_at) -> DataFrame:
     lk = lake(spark, root)
-    raw_pages = lk.raw("api_pages")
+    raw_pages = lk.raw("api_pages").where(F.col("feed") == feed)
     rows = pages.stamp_load(records(raw_pages), load_id, loaded_at)
-    bronze_path = lk.path("bronze", feed_table)
+    bronze_path = lk.path("bronze", f"{feed}_bronze")
     tables.append_bronze(rows, bronze_path)
     tables.append_bronze(pages.stamp_load(pages.quarantine(raw_pages), load_id, loaded_at),
                          lk.path("quarantine", "api_pages"))
     return spark.read.parquet(bronze_path).select(*rows.columns)
 
 
+def api_to_bronze(spark: SparkSession, root: str, out: str | None = None, load_id: int = LOAD_ID,
+                  loaded_at: dt.datetime = RUN_TS) -> DataFrame:
+    """Append every complete fetch of the recorded API answers to Bronze and report on all fetches.
+
+    For the live APIs, give ``fetching.live_answers`` to ``fetching.load_answers``.
+    """
+    answers = spark.read.schema(API_RESPONSES).parquet(raw_path(root, "api_responses"))
+    report = fetching.load_answers(answers, out or new_run_folder(spark, "api_to_bronze"), load_id, loaded_at)
+    return report.drop("reason")
+
+
 # Catalog and the full run.
 
 def register_external_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -435,20 +453,34 @@ def full_refresh(spark: SparkSession, root: str, out: str | None = None) -> Data
     return refresh.refresh(Lake(spark, root, out, RUN_TS))
 
 
+def monthly_trend_revisions(spark: SparkSession, root: str, cutoff: dt.datetime = YEARLY_RUN,
+                            out: str | None = None) -> DataFrame:
+    """Refresh one lake with the loads before ``cutoff`` and again with all, and list the months whose figures changed."""
+    out = out or new_run_folder(spark, "monthly_trend_revisions")
+    refresh.refresh_sightings(Lake(spark, root, out, RUN_TS, loaded_before=cutoff))
+    published = Lake(spark, root, out, RUN_TS).stored_gold("mart_monthly_sighting_trends")
+    # The second refresh replaces the files that the earlier figures are read from.
+    published = published.checkpoint()
+    return gold.trend_revisions(published, refresh.refresh_sightings(Lake(spark, root, out, RUN_TS)))
+
+
 # Incremental and streaming loads.
 
-def upsert_checklists(spark: SparkSession, root: str, merges: int = 4) -> DataFrame:
-    """Merge the checklist Bronze loads, in increasing load order and in
-    ``merges`` groups, into a stored Silver table; then merge the last group
-    again, which the merge log turns into a no-op."""
-    lk = lake(spark, root)
-    bronze_rows = lk.raw("checklist_bronze")
-    loads = [r[0] for r in bronze_rows.select("_load_id").distinct().orderBy("_load_id").collect()]
-    size = max(1, -(-len(loads) // merges))
-    groups = [loads[i:i + size] for i in range(0, len(loads), size)]
-    table = upsert.MonthPartitionedTable(spark, new_run_folder(spark, "upsert_checklists"))
-    upsert.merge_loads_in_place(table, bronze_rows, groups)
-    return upsert.merge_loads_in_place(table, bronze_rows, groups[-1:])
+def upsert_checklists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the checklist loads that the table in ``out`` (default: a fresh folder) lacks, in
+    increasing load order; merging them again changes nothing."""
+    return _merged_checklists(spark, root, out).table()
+
+
+def checklist_upsert_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The same merge, returning what each load changed in each month that it touched."""
+    return _merged_checklists(spark, root, out).changes()
+
+
+def _merged_checklists(spark: SparkSession, root: str, out: str | None) -> upsert.MonthlyChecklists:
+    table = upsert.MonthlyChecklists(spark, out or new_run_folder(spark, "upsert_checklists"))
+    table.merge(lake(spark, root).raw("checklist_bronze"))
+    return table
 
 
 def incremental_checklists(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlake.plans import gold, silver, staging
 from fieldlake.session import new_run_folder
@@ -46,12 +47,13 @@ class Lake:
     """Raw inputs under ``raw_root``; written tables under ``out_root``."""
 
     def __init__(self, spark: SparkSession, raw_root: str, out_root: str | None = None,
-                 run_ts: dt.datetime | None = None):
+                 run_ts: dt.datetime | None = None, loaded_before: dt.datetime | None = None):
         self.spark = spark
         self.raw_root = raw_root
         self._out_root = out_root or new_run_folder(spark, "lake")
         self._lasting = out_root is not None
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+        self.loaded_before = loaded_before
         self._silver: dict[str, DataFrame] = {}
         self.audits: dict[str, dict] = {}
 
@@ -65,7 +67,11 @@ class Lake:
     # Raw inputs and lazy plans.
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_root, name)
+        """A raw input; of the sighting feeds, only the loads before ``loaded_before`` if that is set."""
+        rows = read_raw(self.spark, self.raw_root, name)
+        if self.loaded_before and "_loaded_at" in rows.columns:
+            return rows.where(F.col("_loaded_at") < F.lit(self.loaded_before))
+        return rows
 
     def silver(self, name: str) -> DataFrame:
         """Silver table: the one stored in the output folder, else the lazy plan.
@@ -134,11 +140,15 @@ class Lake:
         """Publish the five staging views over Silver."""
         return {name: publish_view(self.staged(name), name) for name in STAGING}
 
+    def stored_gold(self, name: str) -> DataFrame:
+        """A gold table as the last refresh of this lake left it."""
+        return self.spark.read.parquet(self.path("gold", name))
+
     def write_gold(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a gold catalog table and return the stored rows."""
         path = self.path("gold", name)
         publish_table(df, name, path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self.stored_gold(name).select(*df.columns)
 
 
 def check_color_headers(lines: DataFrame) -> None:

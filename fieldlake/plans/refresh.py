@@ -25,6 +25,13 @@ def write_silver_tables(lake: Lake, names=None) -> dict[str, DataFrame]:
         return dict(zip(names, pool.map(lake.write_silver, names)))
 
 
+def refresh_sightings(lake: Lake) -> DataFrame:
+    """Rebuild Silver of both sighting feeds, the fact table and the monthly trends, which it returns."""
+    write_silver_tables(lake, ["silver_occurrences", "silver_checklists"])
+    fact = lake.write_gold("fct_observations", lake.fact())
+    return lake.write_gold("mart_monthly_sighting_trends", gold.monthly_trends(fact))
+
+
 def refresh(lake: Lake) -> DataFrame:
     """Rebuild everything; one row per written table with its row count and
     the number of failing declared checks on it."""

@@ -17,6 +17,7 @@ from fieldlake.plans.lake import Lake
 from fieldlake.plans.staging import EBIRD, GBIF
 from fieldlake.sources.csvlines import headed_records, headerless_records
 from fieldlake.sources.raw import CSV_TABLES, RAW_TABLES
+from fieldlake.sources.tables import read_or_empty
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -95,6 +96,20 @@ def profile_describe(lake: Lake) -> DataFrame:
     return _union(parts)
 
 
+def profile_describe_approx(lake: Lake) -> DataFrame:
+    """Like ``profile_describe``, from a stored summary of each load; only loads without one are read."""
+    parts = []
+    for t in ["occurrence_bronze", "checklist_bronze"]:
+        rows, path = lake.raw(t), lake.path("summaries", t)
+        cols = profile.numeric_columns(rows, exclude=["_load_id"])
+        schema = profile.column_summaries(rows, cols).schema
+        known = [r[0] for r in read_or_empty(lake.spark, path, schema).select("load_id").distinct().collect()]
+        new = rows.where(~F.col("_load_id").isin(known)) if known else rows
+        profile.column_summaries(new, cols).write.mode("append").parquet(path)
+        parts.append(profile.describe_summaries(read_or_empty(lake.spark, path, schema), cols, t))
+    return _union(parts)
+
+
 def profile_time_coverage(lake: Lake) -> DataFrame:
     return _union([profile.time_coverage(lake.raw("occurrence_bronze"), "occurrence_bronze", "event_date"),
                    profile.time_coverage(lake.raw("checklist_bronze"), "checklist_bronze", "obs_dt")])

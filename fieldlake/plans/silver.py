@@ -178,6 +178,16 @@ def checklist_latest_typed(bronze: DataFrame) -> DataFrame:
     return checklist_typed(latest, ("_load_id",))
 
 
+def checklist_copies(bronze: DataFrame) -> DataFrame:
+    """One row per sub_id and load, typed, with ``_valid`` and ``_load_id``.
+
+    Of differing copies in one load, the one that ``checklist_keys`` would choose counts.
+    """
+    cols = [c for c in _CHK_INPUT if c != "sub_id"]
+    copies = bronze.groupBy("sub_id", "_load_id").agg(F.max(F.struct(*cols)).alias("_copy"))
+    return checklist_typed(copies.select("sub_id", "_load_id", "_copy.*"), ("_load_id",))
+
+
 def silver_checklists(bronze: DataFrame) -> DataFrame:
     """Silver checklists: one row per sub_id whose latest copy is valid."""
     return valid_rows(checklist_keys(bronze), SILVER_CHECKLISTS)

@@ -62,28 +62,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/fieldlake/{job}/{uuid.uuid4().hex}"
-
-
-_SHIPPED: set[tuple[str, str]] = set()
-
-
-def ship_package(spark: SparkSession, package) -> None:
-    """Make a local Python package importable by the executors' Python workers.
-
-    Zips the package into the shared folder and adds it with ``addPyFile``,
-    once per Spark application. Needed only where executors run this
-    library's Python code (the REST data sources); installing the package on
-    the executors makes it unnecessary.
-    """
-    import shutil
-
-    app = spark.sparkContext.applicationId
-    name = package.__name__
-    if (app, name) in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(package.__file__)
-    folder = new_run_folder(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(folder, name), "zip", os.path.dirname(pkg_dir), name)
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add((app, name))

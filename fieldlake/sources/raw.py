@@ -39,6 +39,11 @@ API_PAGES = _schema(
     ("request_params", S), ("request_offset", L), ("page_limit", L), ("http_status", I),
     ("fetched_at", T), ("payload", S))
 
+# Answers of the APIs to the requests of a fetch; loaded into Bronze, not profiled with the other inputs.
+API_RESPONSES = _schema(
+    ("fetch_id", L), ("feed", S), ("endpoint", S), ("request_params", S), ("request_offset", L),
+    ("attempt", L), ("http_status", I), ("payload", S))
+
 CSV_LINES = _schema(("file_name", S), ("line_no", L), ("line", S))
 
 RAW_SCHEMAS = {

@@ -15,6 +15,9 @@ Both return raw pages (status, payload, fetch time) in the shape of the
 apply. Transports are pluggable: HTTP by default; a transport class is named
 as ``module:Class`` and imported on the executors. Secrets are read from an
 environment variable named in the options, never placed in the plan.
+
+The executors run this module, so the package must be installed there or sent
+with ``--py-files``.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = ("request_key string, request_offset long, page_limit long, http_status int, "
@@ -113,6 +117,8 @@ class _OffsetReader(DataSourceReader):
                 count = json.loads(body).get("count")
             except (ValueError, AttributeError):
                 count = None
+        if count is None and self.opts.get("answer_failures") == "true":
+            return [_Requests([("", 0)])]  # the answer itself tells what went wrong
         offsets = plan_offsets(count, page_size, max_offset)
         n = max(1, min(int(self.opts.get("max_partitions", 16)), len(offsets)))
         return [_Requests([("", o) for o in offsets[i::n]]) for i in range(n)]
@@ -175,9 +181,6 @@ class FanoutSource(DataSource):
 
 
 def _register(spark: SparkSession) -> None:
-    import fieldlake
-    from fieldlake.session import ship_package
-    ship_package(spark, fieldlake)
     spark.dataSource.register(OffsetPagesSource)
     spark.dataSource.register(FanoutSource)
 
@@ -212,14 +215,9 @@ def read_fanout(spark: SparkSession, url_template: str, keys: list[str], params:
     return reader.load()
 
 
-def as_api_pages(fetched: DataFrame, feed: str, run_id: int, endpoint: str) -> DataFrame:
-    """Fetched pages in the ``api_pages`` layout, ready for validation and unnesting."""
-    from pyspark.sql import functions as F
-    key = F.col("request_key")
+def as_answers(fetched: DataFrame, feed: str, fetch_id: Column, endpoint: Column) -> DataFrame:
+    """Fetched pages as answers of a fetch, in the layout of ``api_responses``."""
     return fetched.select(
-        F.xxhash64(F.lit(run_id), key, F.col("request_offset")).alias("page_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"), F.lit(feed).alias("feed"),
-        F.lit(endpoint).alias("endpoint"),
-        (F.when(F.lit(feed) == "checklist", key)).alias("region_code"),
-        F.when(F.lit(feed) == "occurrence", key).otherwise(F.lit("{}")).alias("request_params"),
-        "request_offset", "page_limit", "http_status", "fetched_at", "payload")
+        fetch_id.cast("long").alias("fetch_id"), F.lit(feed).alias("feed"), endpoint.alias("endpoint"),
+        F.col("request_key").alias("request_params"), F.coalesce("request_offset", F.lit(0)).alias("request_offset"),
+        F.lit(1).cast("long").alias("attempt"), "http_status", "payload")
