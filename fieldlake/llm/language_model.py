@@ -3,12 +3,14 @@
 The corpus is its own language model: a document is scored with the counts of
 all other documents. A word costs the share of its predecessor's uses that it
 follows; where no other document has the pair, 0.4 times the word's own share.
-
-Words below a share of the corpus count as one unknown word, which bounds the
-vocabulary, so that it can be sent to every task. Pairs of very common words
-are bounded in the same way: there can't be many such words. All other pairs
-are exploded and shuffled by their hash, where each row is joined to its pair's
-count; none of them can be common enough to fill a task.
+A word that no other document has counts as 0.4 uses.
+
+Every word has its own count. Frequent words are numbered and sent to every
+task: a share of the corpus decides, so there is a bounded number of them. All
+others go by a hash; their counts are summed in partitions by that hash and
+joined to the documents that have them. Pairs of very common words are bounded
+too. All other pairs are exploded and shuffled by their hash, where each row is
+joined to its pair's count; none of them can be common enough to fill a task.
 """
 
 from __future__ import annotations
@@ -20,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.llm.common import stored
 
-#: Share of all words below which a word is unknown: a vocabulary has at most 500,000 words.
+#: Share of all words from which a word is frequent: there are at most 500,000.
 RARE = 2e-6
 #: Share from which a word is very common: there are at most 500.
 COMMON = 2e-3
@@ -59,26 +62,49 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class Numbers(dict[str, int]):
+    """Numbers of the frequent words, from 0; any other word gets a negative hash."""
+
+    def __missing__(self, word: str) -> int:
+        return ~(xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1)
+
+
 class Vocabulary:
-    """Words of the corpus by falling count; number 0 is the unknown word."""
+    """Frequent words of the corpus by falling count."""
 
     def __init__(self, counts: DataFrame) -> None:
         self.total = counts.agg(F.sum("n")).first()[0] or 0
         known = sorted(counts.where(F.col("n") >= max(2.0, RARE * self.total)).collect(), key=lambda r: (-r["n"], r["word"]))
-        self.number = {r["word"]: i + 1 for i, r in enumerate(known)}
-        self.count = np.array([self.total - sum(r["n"] for r in known)] + [r["n"] for r in known], np.int64)
-        #: Numbers of very common words: the first ones, and the unknown word.
-        self.common = 1 + int((self.count[1:] >= COMMON * self.total).sum())
+        self.number = Numbers((r["word"], i) for i, r in enumerate(known))
+        self.count = np.array([r["n"] for r in known], np.int64)
+        #: Very common words have the numbers below this one.
+        self.common = int((self.count >= COMMON * self.total).sum())
 
     def numbers(self, text: str | None) -> np.ndarray:
         words = _words(text)
-        return np.fromiter(map(self.number.get, words, itertools.repeat(0)), np.int32, len(words))
-
-
-def _pairs(numbers: np.ndarray) -> np.ndarray:
-    """Each pair of neighbours as one number."""
-    own = numbers.astype(np.int64)
-    return own[:-1] << 32 | own[1:]
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+    def uses_elsewhere(self, words: np.ndarray, rare: np.ndarray | None) -> np.ndarray:
+        """How often other documents have each word; ``rare`` holds hashes and their counts by turns."""
+        word, place, own = np.unique(words, return_inverse=True, return_counts=True)
+        uses = own.copy()
+        first = int(np.searchsorted(word, 0))
+        uses[first:] = self.count[word[first:]]
+        if rare is not None:
+            counted = np.asarray(rare, np.int64).reshape(-1, 2)
+            at = np.searchsorted(word, counted[:, 0])
+            # Rows that repeat a document's id share the list, so it may hold words of another row.
+            here = word[np.minimum(at, len(word) - 1)] == counted[:, 0]
+            uses[at[here]] = counted[here, 1]
+        return (uses - own)[place]
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Each pair of neighbours as one number: exact for two frequent words, else a hash."""
+    left, right = words[:-1], words[1:]
+    mixed = left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ mixed >> np.uint64(32)) + right.view(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.where((left >= 0) & (right >= 0), left << 32 | right, (mixed ^ mixed >> np.uint64(29)).view(np.int64))
 
 
 def scores(docs: DataFrame) -> DataFrame:
@@ -99,16 +125,15 @@ def scores(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"], "words": [shared.value.numbers(t) for t in part["text"]]})
 
     # The texts are split and looked up once; the next steps read numbers.
-    docs = stored(docs.mapInPandas(encode, "doc_id long, words array<int>"), "word-numbers")
+    docs = stored(docs.mapInPandas(encode, "doc_id long, words array<long>"), "word-numbers")
 
     def common_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
         total = np.zeros(own.common ** 2, np.int64)
         for batch in batches:
             for words in batch["words"]:
-                pairs = _pairs(words)
-                left, right = pairs >> 32, pairs & 0xFFFFFFFF
-                both = (left < own.common) & (right < own.common)
+                left, right = words[:-1], words[1:]
+                both = (left >= 0) & (left < own.common) & (right >= 0) & (right < own.common)
                 total += np.bincount(left[both] * own.common + right[both], minlength=len(total)) if both.any() else 0
         pair = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pair, "n": total[pair]})
@@ -118,54 +143,67 @@ def scores(docs: DataFrame) -> DataFrame:
     table[[r["pair"] for r in rows]] = [r["n"] for r in rows]
     common = docs.sparkSession.sparkContext.broadcast(table)
 
-    def log_scores(pair: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Logarithm of each pair's score from how often other documents have it."""
+    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                found = [np.unique(words[words < 0], return_counts=True) for words in part["words"]]
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(word) for word, _ in found]),
+                                    "word": np.concatenate([word for word, _ in found]), "n": np.concatenate([n for _, n in found])})
+
+    # A window joins counts to rows with one shuffle; grouping and joining again would take two.
+    rare = (docs.mapInPandas(rare_words, "doc_id long, word long, n int")
+            .withColumn("whole", F.sum("n").over(Window.partitionBy("word"))).where("whole > n")
+            .groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("word", "whole"))).alias("rare")))
+    docs = docs.join(rare, "doc_id", "left")
+
+    def weighed(words: np.ndarray, rare: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """Each different pair: its number, place among the very common ones or -1, uses, and two logarithms.
+
+        The first is the pair's score if no other document has it; the second
+        is what the logarithm of the others' uses adds to, to get from there to
+        the score of a seen pair. It is NaN if another document can't have it.
+        """
         own = shared.value
-        seen = np.log(np.maximum(others, 1)) - np.log(np.maximum(own.count[pair >> 32], 1))
-        alone = np.log(BACKOFF) + np.log(np.maximum(own.count[pair & 0xFFFFFFFF], 1)) - np.log(max(own.total, 1))
-        return np.where(others > 0, seen, alone)
+        pair, at, n = np.unique(_pairs(words), return_index=True, return_counts=True)
+        uses = own.uses_elsewhere(words, rare)
+        left, right = words[at], words[at + 1]
+        both = (left >= 0) & (left < own.common) & (right >= 0) & (right < own.common)
+        alone = np.log(BACKOFF) + np.log(np.maximum(uses[at + 1], BACKOFF)) - np.log(max(own.total - len(words), 1))
+        seen = np.where((uses[at] > 0) & (uses[at + 1] > 0), -np.log(np.maximum(uses[at], 1)) - alone, np.nan)
+        return pair, np.where(both, left * own.common + right, -1), n, alone, seen
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each document's pairs that aren't two very common words."""
-        own = shared.value
+        """Each document's pairs that aren't two very common words and that another document may have."""
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                ids, pairs, counts = [], [], []
-                for doc_id, words in zip(part["doc_id"], part["words"]):
-                    pair, n = np.unique(_pairs(words), return_counts=True)
-                    rare = (pair >> 32 >= own.common) | (pair & 0xFFFFFFFF >= own.common)
-                    pair, n = pair[rare], n[rare]
-                    ids.append(np.full(len(pair), doc_id, np.int64))
-                    pairs.append(pair)
-                    counts.append(n)
-                if ids:
-                    yield pd.DataFrame({"doc_id": np.concatenate(ids), "pair": np.concatenate(pairs), "n": np.concatenate(counts)})
+                found = []
+                for doc_id, words, rare in batch.iloc[at:at + 256].itertuples(index=False):
+                    if len(words) > 1:
+                        pair, place, n, _, seen = weighed(words, rare)
+                        sent = (place < 0) & ~np.isnan(seen)
+                        found.append((np.full(sent.sum(), doc_id, np.int64), pair[sent], n[sent], seen[sent]))
+                if found:
+                    yield pd.DataFrame(dict(zip(("doc_id", "pair", "n", "seen"), map(np.concatenate, zip(*found)))))
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sum of the scores of each document's very common pairs, which need no shuffle."""
-        own, counted = shared.value, common.value
+        """Each document's sum as if only its very common pairs were seen elsewhere; they need no shuffle."""
         for batch in batches:
             found = []
-            for doc_id, words in zip(batch["doc_id"], batch["words"]):
-                pair, n = np.unique(_pairs(words), return_counts=True)
-                both = (pair >> 32 < own.common) & (pair & 0xFFFFFFFF < own.common)
-                pair, n = pair[both], n[both]
-                others = counted[(pair >> 32) * own.common + (pair & 0xFFFFFFFF)] - n
-                found.append((doc_id, int(n.sum()), float((n * log_scores(pair, others)).sum())))
+            for doc_id, words, rare in batch.itertuples(index=False):
+                total = 0.0
+                if len(words) > 1:
+                    _, place, n, alone, seen = weighed(words, rare)
+                    total = float(n @ alone)
+                    place, n, seen = place[place >= 0], n[place >= 0], seen[place >= 0]
+                    others = common.value[place] - n
+                    total += float((n * (seen + np.log(np.maximum(others, 1))))[others > 0].sum())
+                found.append((doc_id, max(len(words) - 1, 0), total))
             yield pd.DataFrame(found, columns=["doc_id", "n_pairs", "total"])
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            n = batch["n"].to_numpy()
-            total = n * log_scores(batch["pair"].to_numpy(), batch["all"].to_numpy() - n)
-            names, place = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
-            yield pd.DataFrame({"doc_id": names, "n_pairs": np.bincount(place, n).astype(np.int64), "total": np.bincount(place, total)})
-
-    # A window joins counts to rows with one shuffle; grouping and joining again would take two.
-    joined = (docs.mapInPandas(explode, "doc_id long, pair long, n int")
-              .withColumn("all", F.sum("n").over(Window.partitionBy("pair"))))
-    fields = "doc_id long, n_pairs long, total double"
-    return (joined.mapInPandas(scored, fields).union(docs.mapInPandas(summed, fields))
+    joined = (docs.mapInPandas(explode, "doc_id long, pair long, n int, seen float")
+              .withColumn("whole", F.sum("n").over(Window.partitionBy("pair"))).where("whole > n")
+              .select("doc_id", F.lit(0).cast("long").alias("n_pairs"), F.expr("n * (seen + ln(whole - n))").alias("total")))
+    return (joined.union(docs.mapInPandas(summed, "doc_id long, n_pairs long, total double"))
             .groupBy("doc_id").agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total").alias("total"))
             .select("doc_id", "n_pairs", F.expr("total / nullif(n_pairs, 0)").alias("score")))

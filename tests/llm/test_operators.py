@@ -197,22 +197,29 @@ def test_scores_match_brute_force(spark, odd, empty, monkeypatch):
     own = {i: t.split() for i, t in texts.items()}
     counts = Counter(w for t in own.values() for w in t)
     total = sum(counts.values())
-    known = {w for w, n in counts.items() if n >= 2}
-    own = {i: [w if w in known else "?" for w in t] for i, t in own.items()}
-    counts = Counter(w for t in own.values() for w in t)
     pairs = Counter(p for t in own.values() for p in zip(t, t[1:]))
-    found = {r["doc_id"]: r for r in language_model.scores(
-        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    for i, t in own.items():
-        mine = Counter(zip(t, t[1:]))
-        score = [math.log((pairs[p] - mine[p]) / counts[p[0]]) if pairs[p] > mine[p] else math.log(0.4 * counts[p[1]] / total)
-                 for p in zip(t, t[1:])]
-        assert found[i]["n_pairs"] == len(score)
-        assert found[i]["score"] == (pytest.approx(sum(score) / len(score)) if score else None)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for rare in (language_model.RARE, 0.01):  # the second sends most counts by join
+        monkeypatch.setattr(language_model, "RARE", rare)
+        found = {r["doc_id"]: r for r in language_model.scores(rows).collect()}
+        for i, t in own.items():
+            mine, uses = Counter(zip(t, t[1:])), counts - Counter(t)
+            score = [math.log((pairs[p] - mine[p]) / uses[p[0]]) if pairs[p] > mine[p]
+                     else math.log(0.4 * (uses[p[1]] or 0.4) / (total - len(t))) for p in zip(t, t[1:])]
+            assert found[i]["n_pairs"] == len(score)
+            assert found[i]["score"] == (pytest.approx(sum(score) / len(score)) if score else None)
     assert {r["doc_id"] for r in language_model.scores(odd).collect()} == {1, 2, 3, 4, 5, 6}
     assert language_model.scores(empty).count() == 0
 
 
+def test_unknown_words_score_lowest(spark):
+    random = np.random.default_rng(9)
+    texts = [(i, words(random, 200, 50)) for i in range(30)]
+    texts += [(100 + i, " ".join(f"q{i}x{k}" for k in range(200))) for i in range(5)]  # words that no other text has
+    found = {r["doc_id"]: r["score"] for r in language_model.scores(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert max(found[100 + i] for i in range(5)) < min(found[i] for i in range(30)) - 3
+
+
 # --- personal data ---
 
 def test_pattern_spans():
