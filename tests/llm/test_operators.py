@@ -319,6 +319,23 @@ def test_secrets_are_told_from_look_alikes(spark, odd, empty):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_unquoted_settings_are_secrets(spark):
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"  # made up, like all values here
+    texts = [f"api_key={key}", f"see http://example.com/a?token={key}&page=2 there", f"export MY_LONG_ACCESS_TOKEN_V2={key}\nA=1"]
+    found = secrets.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["value"]) for r in found) == [(0, key), (1, key), (2, key)]
+
+
+def test_short_and_digitless_settings_are_secrets(spark):
+    # All passwords and keys are made up.
+    right = [('password = "kX7!pq2@"', "kX7!pq2@"), ("DB_PASSWORD=Rt#9vLm$2w", "Rt#9vLm$2w"), ('secret: "QwZxNvBtRkLpYhGdSmCf"', "QwZxNvBtRkLpYhGdSmCf"),
+             ("password: tR4kp9Wz, then", "tR4kp9Wz")]
+    wrong = ["password: required", 'token = "string"', "author: Someone", "password = getPassword()", "secret: the garden behind", "api_key=${API_KEY}"]
+    texts = [t for t, _ in right] + wrong
+    found = secrets.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["value"]) for r in found) == [(i, v) for i, (_, v) in enumerate(right)]
+
+
 # --- pipeline ---
 
 def test_pipeline_keeps_clean_documents(spark, small_dir):
