@@ -27,15 +27,17 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements around an article, and those around what surrounds it.
 ARTICLE = {"article", "main"}
-AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
-#: Words in class, id or role that mark such surroundings.
+AROUND = {"nav", "footer", "aside", "menu", "dialog", "header"}
+#: Words in class, id or role that may mark such surroundings; a wrapper of the whole page can have them too.
 AROUND_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|"
     r"respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
+#: Names that start like this belong to reader comments, in which each comment may be an article element.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?(?![_-](?:open|closed|on|off|enabled|disabled))|disqus|replies|respond)(?:$|[\s_-])")
 
 #: Labelled blocks: words in the block before, in this one and in the next; percent of words in links for the same three;
-#: place (0 unmarked, 1 in an article, 2 in its surroundings); whether the block is main text.
+#: place (0 unmarked, 1 in an article, 2 in its surroundings, 3 in what only a name calls so); whether the block is main text.
 LABELLED = [
     # In an article: headings, long and short paragraphs, also beside links and adverts, are text; rows of links are not.
     (12, 10, 80, 0, 0, 0, 1, 1), (10, 80, 60, 0, 0, 0, 1, 1), (80, 1, 45, 0, 0, 0, 1, 1), (60, 2, 0, 0, 0, 0, 1, 1),
@@ -53,6 +55,10 @@ LABELLED = [
     (0, 70, 50, 0, 5, 0, 0, 1), (50, 45, 3, 0, 0, 0, 0, 1), (60, 8, 55, 0, 0, 0, 0, 1), (35, 60, 40, 0, 8, 0, 0, 1),
     (0, 25, 0, 0, 0, 0, 0, 1), (0, 1, 1, 0, 100, 100, 0, 0), (1, 1, 12, 100, 100, 0, 0, 0), (45, 3, 4, 0, 0, 100, 0, 0),
     (4, 5, 3, 50, 60, 100, 0, 0), (2, 3, 2, 0, 0, 0, 0, 0), (5, 7, 6, 100, 90, 100, 0, 0), (3, 30, 2, 100, 95, 100, 0, 0),
+    # Where only a name speaks against a block: long ones with few links are text, adverts and rows of links are not.
+    (0, 70, 50, 0, 5, 0, 3, 1), (50, 45, 3, 0, 0, 0, 3, 1), (8, 60, 40, 0, 8, 0, 3, 1), (35, 90, 12, 0, 0, 0, 3, 1),
+    (60, 8, 55, 0, 0, 0, 3, 0), (70, 14, 80, 0, 0, 0, 3, 0), (1, 20, 60, 100, 0, 0, 3, 0), (90, 25, 70, 0, 0, 0, 3, 0),
+    (2, 3, 2, 0, 0, 0, 3, 0), (5, 7, 6, 100, 90, 100, 3, 0), (3, 60, 2, 100, 95, 100, 3, 0), (40, 50, 45, 0, 80, 0, 3, 0),
 ]
 
 
@@ -83,10 +89,13 @@ class _Blocks(HTMLParser):
         place, silent = self.open[-1][1:] if self.open else (0, False)
         named = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag in AROUND and not (tag == "header" and place == 1) or tag not in ("html", "body") and AROUND_WORDS.search(named):
-            place = 2
-        elif tag in ARTICLE and place == 0:
-            place = 1
+        if place != 2 and tag not in ("html", "body"):
+            if tag in AROUND and not (tag == "header" and place == 1) or COMMENTS.search(named):
+                place = 2
+            elif tag in ARTICLE:
+                place = 1
+            elif AROUND_WORDS.search(named) or tag == "form" and place == 1:
+                place = 3
         self.open.append((tag, place, silent or hidden or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:

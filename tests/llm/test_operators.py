@@ -306,6 +306,17 @@ def test_main_text(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def test_articles_in_wrappers_named_like_surroundings():
+    tree = page_text.grow_tree(page_text.LABELLED)
+    article = "<article><h1>A title</h1><p>Short.</p></article>"
+    for start, end in [("<form id='page'>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='no-comments'>", "</div>"),
+                       ("<div class='social-layout'>", "</div>")]:
+        assert page_text.main_text(f"<body>{start}<nav>Home</nav>{article}{end}", tree) == "A title\n\nShort."
+        long = "some words of a long paragraph " * 12
+        assert page_text.main_text(f"<body>{start}<a href='/'>Home</a><p>{long}</p>{end}", tree) == long.strip()
+    assert page_text.main_text(f"<body><div id='comments'>{article}</div>", tree) == ""
+
+
 # --- secrets ---
 
 def test_secrets_are_told_from_look_alikes(spark, odd, empty):
