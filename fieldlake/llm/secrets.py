@@ -39,7 +39,7 @@ DICTIONARY = (
     "service site source src static store style svc system temp test text theme time tmp token tool type update upload user "
     "util version video view web wiki work www xml").split()
 #: Labelled findings: how the text before the candidate ends, the candidate's form, and whether it is a secret.
-#: In a form, x is a hexadecimal digit, m any letter or digit, z any letter, 9 a digit, a a small letter; the rest stands for itself.
+#: In a form, x is a hexadecimal digit, m any letter or digit, z any letter, 9 a digit, a a small letter, E a capital; the rest stands for itself.
 LABELLED = [
     ('token = "', "x" * 40, 1), ("api_key=", "m" * 32, 1), ('secret: "', "m" * 40, 1), ("password = '", "m" * 20, 1),
     ("Authorization: Bearer ", "m" * 48, 1), ('"access_key": "', "AKIA" + "m" * 16, 1), ("TOKEN=", "x" * 32, 1),
@@ -87,7 +87,7 @@ def with_features(found: DataFrame) -> DataFrame:
 def labelled_findings(spark: SparkSession, copies: int = 40) -> DataFrame:
     """``before``, ``value`` and ``label``: each labelled form, filled in ``copies`` times."""
     forms = spark.createDataFrame([(i, *row) for i, row in enumerate(LABELLED)], "form int, before string, shape string, label int")
-    letters = {"x": "0123456789abcdef", "z": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "9": "0123456789", "a": "etaoinshrdlucmfy",
+    letters = {"x": "0123456789abcdef", "z": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "9": "0123456789", "E": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "a": "etaoinshrdlucmfy",
                "m": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"}
     filled = "case c " + " ".join(
         f"when '{sign}' then substr('{own}', 1 + cast(pmod(xxhash64(form, copy, i), {len(own)}) as int), 1)"
