@@ -100,7 +100,8 @@ def labelled_findings(spark: SparkSession, copies: int = 40) -> DataFrame:
 def fit_forest(findings: DataFrame, trees: int = 30) -> RandomForestClassificationModel:
     """Train on ``before``, ``value`` and ``label`` (1 for a secret)."""
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(findings))
-    return RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=6, seed=11).fit(rows)
+    # A copy has no training summary, which would hold the session and go to the executors with the trees.
+    return RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=6, seed=11).fit(rows).copy({})
 
 
 def candidates(docs: DataFrame) -> DataFrame:

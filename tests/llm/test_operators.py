@@ -330,6 +330,16 @@ def test_secrets_are_told_from_look_alikes(spark, odd, empty):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_forest_goes_to_tasks_after_an_observed_write(spark):
+    from pyspark.sql import Observation, functions as F
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 3}
+    docs = spark.createDataFrame([(1, 'token = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"')], "doc_id long, text string")  # made up
+    assert secrets.find(docs).count() == 1
+
+
 def test_unquoted_settings_are_secrets(spark):
     key = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"  # made up, like all values here
     texts = [f"api_key={key}", f"see http://example.com/a?token={key}&page=2 there", f"export MY_LONG_ACCESS_TOKEN_V2={key}\nA=1"]
