@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.llm import (
-    decontaminate, language_model, packing, page_text, personal_data, quality, secrets, simhash, toxicity, vector_search)
+    decontaminate, language_model, packing, page_text, personal_data, quality, secrets, simhash, substrings,
+    toxicity, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +74,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its fingerprint in hexadecimal and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those removed as repeats of earlier windows of 20 words, and a digest of the rest."""
+    kept = substrings.without_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
