@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.llm import (
-    decontaminate, language_model, packing, page_text, personal_data, quality, secrets, simhash, substrings,
-    toxicity, vector_search)
+    decontaminate, divergence, language_model, packing, page_text, personal_data, quality, secrets, simhash,
+    substrings, toxicity, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, those removed as repeats of earlier windows of 20 words, and a digest of the rest."""
     kept = substrings.without_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the 50 terms that mark each source most."""
+    return divergence.divergence(table(spark, folder, "documents"))
