@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.llm import (
-    decontaminate, divergence, language_model, packing, page_text, personal_data, quality, secrets, simhash,
-    substrings, toxicity, vector_search)
+    collocations, decontaminate, divergence, language_model, packing, page_text, personal_data, quality, secrets,
+    simhash, substrings, toxicity, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far apart the sources of each language are, and the 50 terms that mark each source most."""
     return divergence.divergence(table(spark, folder, "documents"))
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(table(spark, folder, "documents"))
