@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.llm.common import stored
 
-#: Terms under one perfect hash, about.
+#: Terms under one perfect hash, at most about.
 SHARD = 250_000
 #: Terms whose hashes are sent to the tasks together, about; further ones take another pass over the texts.
 SENT = 2_000_000
@@ -119,26 +119,24 @@ def frequent_terms(docs: DataFrame, least: int) -> DataFrame:
             .groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "term"))
 
 
-def perfect_hashes(terms: DataFrame) -> DataFrame:
-    """One perfect hash a row, for each ``shard`` of the ``shards`` of a language; ``terms`` by their slots."""
-    shards = terms.groupBy("lang").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
+def perfect_hashes(terms: DataFrame, shards: int) -> DataFrame:
+    """One perfect hash a row, for each ``shard`` of a language; ``terms`` by their slots."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         own = PerfectHash.build([t.encode("utf-8", "surrogatepass") for t in rows["term"]])
         ordered = [t.decode("utf-8", "surrogatepass") for t in own.terms[:-1]]
-        return rows.iloc[:1][["lang", "shard", "shards"]].assign(sizes=[own.sizes], bits=[own.bits.tobytes()], terms=[ordered])
+        return rows.iloc[:1][["lang", "shard"]].assign(sizes=[own.sizes], bits=[own.bits.tobytes()], terms=[ordered])
 
-    return (terms.join(shards, "lang").withColumn("shard", F.expr("cast(pmod(xxhash64(term), shards) as int)"))
-            .groupBy("lang", "shard").applyInPandas(
-                build, "lang string, shard int, shards int, sizes array<int>, bits binary, terms array<string>"))
+    return (terms.withColumn("shard", F.expr(f"cast(pmod(xxhash64(term), {shards}) as int)")).groupBy("lang", "shard")
+            .applyInPandas(build, "lang string, shard int, sizes array<int>, bits binary, terms array<string>"))
 
 
-def _counts(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+def _counts(docs: DataFrame, hashes: DataFrame, shards: int) -> DataFrame:
     """Uses of the terms of some ``hashes`` by group: ``counts`` of each block of slots that has any, several rows a block."""
-    sent: dict[str, tuple[int, dict[int, PerfectHash]]] = {}
+    sent: dict[str, dict[int, PerfectHash]] = {}
     for r in hashes.collect():
         own = PerfectHash(r["sizes"], bytes(r["bits"]), [t.encode("utf-8", "surrogatepass") for t in r["terms"]])
-        sent.setdefault(r["lang"], (r["shards"], {}))[1][r["shard"]] = own
+        sent.setdefault(r["lang"], {})[r["shard"]] = own
     shared = docs.sparkSession.sparkContext.broadcast(sent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,13 +153,12 @@ def _counts(docs: DataFrame, hashes: DataFrame) -> DataFrame:
             for (lang, source), texts in batch.groupby(["lang", "source"])["text"]:
                 if lang not in shared.value:
                     continue
-                shards, own = shared.value[lang]
                 uses: Counter[bytes] = Counter()
                 for text in texts:
                     uses.update(_terms(text))
                 terms, n = np.array([*uses, None], object)[:-1], np.fromiter(uses.values(), np.int64, len(uses))
                 home = np.fromiter((xxhash.xxh64_intdigest(t, 42) for t in terms), np.uint64, len(terms)).view(np.int64) % shards
-                for shard, perfect in own.items():
+                for shard, perfect in shared.value[lang].items():
                     here = home == shard
                     slot = perfect.numbers(terms[here])
                     dense = slots.setdefault((lang, source, shard), np.zeros(len(perfect.terms) - 1, np.int64))
@@ -238,12 +235,14 @@ def divergence(docs: DataFrame, least: int = 30, top: int = 50) -> DataFrame:
     of terms for all sources of a language.
     """
     docs = _groups(docs)
-    hashes = stored(perfect_hashes(frequent_terms(docs, least)), "perfect-hashes")
-    passes = math.ceil((hashes.agg(F.sum(F.size("terms"))).first()[0] or 1) / SENT)
+    terms = stored(frequent_terms(docs, least), "frequent-terms")
+    n = terms.count() or 1
+    shards, passes = math.ceil(n / SHARD), math.ceil(n / SENT)
+    hashes = stored(perfect_hashes(terms, shards), "perfect-hashes")
     part = F.expr(f"pmod(xxhash64(lang, shard), {passes})")
-    counts = _counts(docs, hashes.where(part == 0))
+    counts = _counts(docs, hashes.where(part == 0), shards)
     for i in range(1, passes):
-        counts = counts.union(_counts(docs, hashes.where(part == i)))
+        counts = counts.union(_counts(docs, hashes.where(part == i), shards))
     counts = stored(counts.groupBy("lang", "source", "shard", "block").applyInPandas(_added, counts.schema), "term-counts")
 
     totals = (docs.select("lang", "source", F.lit(0).cast("long").alias("n"))
