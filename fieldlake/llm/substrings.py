@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +28,8 @@ SHARD = 2_000_000
 BUCKET = 1 << 25
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SHARD_SCHEMA = ("bucket int, docs array<long>, keys array<long>, hashes binary, which binary, starts binary, "
-                 "runs array<int>")
-_MARK_SCHEMA = "doc long, key long, starts array<int>, runs array<int>"
+#: Documents are given by their order (``docs`` and ``keys``) and the place of their first window in the shard.
+_SHARD = "shard long, docs array<long>, keys array<long>, firsts array<int>, places binary"
 
 
 class WordHashes(dict[bytes, int]):
@@ -75,57 +75,62 @@ def _runs(starts: np.ndarray) -> np.ndarray:
     return np.stack((starts[np.concatenate(([0], cuts + 1))], starts[np.concatenate((cuts, [len(starts) - 1]))]), 1).ravel()
 
 
-def _shard(docs: list[tuple[int, int, np.ndarray]], window: int, buckets: int) -> pd.DataFrame:
-    """The different windows of some documents by bucket, and runs of those that repeat among these documents."""
+def _shard(number: int, docs: list[tuple[int, int, np.ndarray]], window: int, buckets: int) -> pd.DataFrame:
+    """The different windows of some documents, one row for each bucket; then one row with those that repeat among these documents."""
     # Rows that repeat an id and a text are one document: their windows are no repeats of each other.
     docs = [row for _, row in sorted({row[:2]: row for row in docs}.items())]
     ids, keys = (np.array([row[i] for row in docs], np.int64) for i in (0, 1))
-    sizes = np.array([max(len(row[2]) - window + 1, 0) for row in docs])
-    first = np.concatenate(([0], np.cumsum(sizes)))
+    first = np.cumsum([0, *(len(row[2]) - window + 1 for row in docs)], dtype=np.int32)
     hashes, place = np.unique(np.concatenate([window_hashes(row[2], window) for row in docs]), return_index=True)
-    repeated = np.ones(first[-1], bool)
-    repeated[place] = False
     rows = []
-    again = np.flatnonzero(repeated)
-    owner = np.searchsorted(first, again, "right") - 1
-    for at in np.split(np.arange(len(again)), np.flatnonzero(np.diff(owner)) + 1) if len(again) else []:
-        doc = owner[at[0]]
-        rows.append((int(doc % buckets), [ids[doc]], [keys[doc]], None, None, None, _runs(again[at] - first[doc]).astype(np.int32)))
     edges = np.searchsorted(hashes, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
     for bucket, (low, high) in enumerate(zip(np.concatenate(([0], edges)), np.concatenate((edges, [len(hashes)])))):
         if low < high:
-            own = np.searchsorted(first, place[low:high], "right") - 1
-            doc, which = np.unique(own, return_inverse=True)
-            rows.append((bucket, ids[doc], keys[doc], _packed(np.diff(hashes[low:high], prepend=np.uint64(0))),
-                         _packed(which.astype(np.uint32)), _packed((place[low:high] - first[own]).astype(np.uint32)), None))
-    return pd.DataFrame(rows, columns=["bucket", "docs", "keys", "hashes", "which", "starts", "runs"])
+            doc = np.unique(np.searchsorted(first, place[low:high], "right") - 1)
+            rows.append((bucket, number, ids[doc], keys[doc], first[doc], _packed(place[low:high].astype(np.uint32)),
+                         _packed(np.diff(hashes[low:high], prepend=np.uint64(0)))))
+    repeated = np.ones(first[-1], bool)
+    repeated[place] = False
+    rows.append((number % buckets, number, ids, keys, first[:-1], _packed(np.flatnonzero(repeated).astype(np.uint32)), None))
+    return pd.DataFrame(rows, columns=["bucket", "shard", "docs", "keys", "firsts", "places", "hashes"])
 
 
 def _later(rows: pd.DataFrame) -> pd.DataFrame:
-    """Windows of one bucket that start earlier elsewhere, by document."""
-    local = rows[rows["hashes"].isna()]
-    found = [pd.DataFrame({"doc": local["docs"].str[0], "key": local["keys"].str[0], "starts": [[]] * len(local), "runs": local["runs"]})]
-    rows = rows[rows["hashes"].notna()]
-    if len(rows):
-        hashes = np.concatenate([np.cumsum(_unpacked(h, np.uint64), dtype=np.uint64) for h in rows["hashes"]])
-        order = np.argsort(hashes)
-        same = np.diff(hashes[order]) == 0
-        order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        before = np.cumsum([0, *map(len, rows["docs"])])
-        which = np.concatenate([_unpacked(w, np.uint32) + np.uint64(b) for w, b in zip(rows["which"], before)])[order]
-        doc, key = np.concatenate(rows["docs"].to_list())[which], np.concatenate(rows["keys"].to_list())[which]
-        start = np.concatenate([_unpacked(s, np.uint32) for s in rows["starts"]])[order].astype(np.int32)
-        hashes = hashes[order]
-        order = np.lexsort((start, key, doc, hashes))
-        hashes, doc, key, start = hashes[order], doc[order], key[order], start[order]
-        origin = np.maximum.accumulate(np.where(np.diff(hashes, prepend=~hashes[:1]) != 0, np.arange(len(hashes)), 0))
-        later = np.flatnonzero((doc != doc[origin]) | (key != key[origin]) | (start != start[origin]))
-        later = later[np.lexsort((key[later], doc[later]))]
-        cuts = np.flatnonzero((np.diff(doc[later]) != 0) | (np.diff(key[later]) != 0)) + 1
-        if len(later):
-            head = later[np.concatenate(([0], cuts))]
-            found.append(pd.DataFrame({"doc": doc[head], "key": key[head], "starts": np.split(start[later], cuts), "runs": [[]] * len(head)}))
-    return pd.concat(found)
+    """The windows of one bucket that start earlier elsewhere, by shard; rows without hashes pass as they are."""
+    columns = ["shard", "docs", "keys", "firsts", "places"]
+    passed, rows = rows.loc[rows["hashes"].isna(), columns], rows[rows["hashes"].notna()]
+    if rows.empty:
+        return passed
+    hashes = np.concatenate([np.cumsum(_unpacked(h, np.uint64), dtype=np.uint64) for h in rows["hashes"]])
+    places = [_unpacked(p, np.uint32) for p in rows["places"]]
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), list(map(len, places)))
+    place = np.concatenate(places).astype(np.int32)
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
+    order = order[np.argsort(row[order], kind="stable")]
+    hashes, place, parts = hashes[order], place[order], np.searchsorted(row[order], np.arange(len(rows) + 1))
+    doc, key, start = np.empty(len(order), np.int64), np.empty(len(order), np.int64), np.empty(len(order), np.int32)
+    for low, high, docs, keys, firsts in zip(parts, parts[1:], rows["docs"], rows["keys"], rows["firsts"]):
+        own = slice(low, high)
+        at = np.searchsorted(firsts, place[own], "right") - 1
+        doc[own], key[own], start[own] = docs[at], keys[at], place[own] - firsts[at]
+    order = np.lexsort((start, key, doc, hashes))
+    origin = order[np.maximum.accumulate(np.where(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0, np.arange(len(order)), 0))]
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[order] != doc[origin]) | (key[order] != key[origin]) | (start[order] != start[origin])
+    found = [(shard, None, None, None, _packed(np.sort(place[low:high][later[low:high]]).astype(np.uint32)))
+             for low, high, shard in zip(parts, parts[1:], rows["shard"])]
+    return pd.concat([passed, pd.DataFrame(found, columns=columns)])
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """All marked windows of one shard as runs of each of its documents."""
+    places = np.sort(np.concatenate([_unpacked(p, np.uint32) for p in rows["places"]]).astype(np.int32))
+    docs, keys, firsts = rows.loc[rows["docs"].notna(), ["docs", "keys", "firsts"]].iloc[0]
+    ends = np.searchsorted(places, np.append(firsts[1:], np.iinfo(np.int32).max))
+    found = [(doc, key, _runs(own - first)) for doc, key, first, own in zip(docs, keys, firsts, np.split(places, ends[:-1])) if len(own)]
+    return pd.DataFrame(found, columns=["doc", "key", "runs"])
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -135,12 +140,13 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def marked_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Windows that start earlier elsewhere: ``doc`` and ``key`` of a document, single ``starts``, and ``runs`` of them."""
+    """Windows that start earlier elsewhere: ``doc`` and ``key`` of a document, and first and last of each of its ``runs``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil((size + 1) / BUCKET)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, some, n = WordHashes(), [], 0
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc, key, text in zip(batch["doc"], batch["key"], batch["text"]):
                 words = known.of(_words(text))
@@ -148,21 +154,21 @@ def marked_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     some.append((doc, key, words))
                     n += len(words)
                 if n >= SHARD:
-                    yield _shard(some, window, buckets)
-                    some, n = [], 0
+                    yield _shard(number, some, window, buckets)
+                    some, n, number = [], 0, number + 1
         if some:
-            yield _shard(some, window, buckets)
+            yield _shard(number, some, window, buckets)
 
-    shards = docs.select("doc", "key", "text").mapInPandas(run, _SHARD_SCHEMA)
-    marks = shards.groupBy("bucket").applyInPandas(_later, _MARK_SCHEMA)
-    return marks.groupBy("doc", "key").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "runs")))
+    return (docs.select("doc", "key", "text").mapInPandas(run, f"bucket int, {_SHARD}, hashes binary")
+            .groupBy("bucket").applyInPandas(_later, _SHARD)
+            .groupBy("shard").applyInPandas(_by_document, "doc long, key long, runs array<int>")
+            .groupBy("doc", "key").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
-def removal_intervals(n_words: int, starts: np.ndarray, runs: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """The longest intervals of words that marked windows cover: one row each, with start and exclusive end."""
+def removal_intervals(n_words: int, runs: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """The longest intervals of words that runs of windows cover: one row each, with start and exclusive end."""
     runs = np.asarray(runs, np.int64).reshape(-1, 2)
-    edges = np.bincount(np.concatenate((np.asarray(starts, np.int64), runs[:, 0])), minlength=n_words + 1)
-    edges -= np.bincount(np.concatenate((np.asarray(starts, np.int64), runs[:, 1])) + window, minlength=n_words + 1)
+    edges = np.bincount(runs[:, 0], minlength=n_words + 1) - np.bincount(runs[:, 1] + window, minlength=n_words + 1)
     covered = np.cumsum(edges) > 0
     return np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2)
 
@@ -188,15 +194,15 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = []
-                for doc, known, text, starts, runs in batch.iloc[at:at + 1000].itertuples(index=False):
+                for doc, known, text, runs in batch.iloc[at:at + 1000].itertuples(index=False):
                     words = _words(text)
-                    gone = removal_intervals(len(words), starts, runs, window) if starts is not None else np.zeros((0, 2), int)
+                    gone = removal_intervals(len(words), runs, window) if runs is not None else np.zeros((0, 2), int)
                     ends = np.concatenate(([0], gone.ravel(), [len(words)])).reshape(-1, 2)
                     kept = [word for start, end in ends for word in words[start:end]] if len(gone) else words
                     rows.append((doc, known, b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), len(words) - len(kept), gone.tolist()))
                 yield pd.DataFrame(rows, columns=["doc", "known", "text", "n_words", "n_removed", "removed"])
 
     return (docs.join(marked_windows(docs, window), ["doc", "key"], "left")
-            .select("doc", F.col("doc_id").isNotNull().alias("known"), "text", "starts", "runs")
+            .select("doc", F.col("doc_id").isNotNull().alias("known"), "text", "runs")
             .mapInPandas(run, "doc long, known boolean, text string, n_words long, n_removed long, removed array<array<long>>")
             .select(F.when(F.col("known"), F.col("doc")).alias("doc_id"), "text", "n_words", "n_removed", "removed"))

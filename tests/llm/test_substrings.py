@@ -55,5 +55,5 @@ def test_odd_rows(spark):
 
 
 def test_removal_intervals_are_maximal():
-    assert substrings.removal_intervals(30, np.array([3, 12, 4]), np.array([5, 7]), 5).tolist() == [[3, 17]]
-    assert substrings.removal_intervals(30, np.array([0, 25]), np.array([]), 5).tolist() == [[0, 5], [25, 30]]
+    assert substrings.removal_intervals(30, np.array([12, 12, 3, 4, 5, 7]), 5).tolist() == [[3, 17]]
+    assert substrings.removal_intervals(30, np.array([0, 0, 25, 25]), 5).tolist() == [[0, 5], [25, 30]]
