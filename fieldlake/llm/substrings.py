@@ -160,7 +160,7 @@ def marked_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield _shard(number, some, window, buckets)
 
     return (docs.select("doc", "key", "text").mapInPandas(run, f"bucket int, {_SHARD}, hashes binary")
-            .groupBy("bucket").applyInPandas(_later, _SHARD)
+            .repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_later, _SHARD)
             .groupBy("shard").applyInPandas(_by_document, "doc long, key long, runs array<int>")
             .groupBy("doc", "key").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
