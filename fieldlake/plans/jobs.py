@@ -21,7 +21,7 @@ from fieldlake.plans import bronze, fetching, gold, movement, refresh, reports,
 from fieldlake.plans.lake import SILVER_JOBS, Lake
 from fieldlake.plans.staging import EBIRD, GBIF
 from fieldlake.session import new_run_folder
-from fieldlake.sources import csvlines, pages, tables
+from fieldlake.sources import csvlines, inferred, pages, tables
 from fieldlake.sources.raw import API_RESPONSES, raw_path
 from fieldlake.streaming import incremental
 from fieldlake.streaming import monthly as monthly_stream
@@ -415,6 +415,17 @@ def _ingest(spark, root, feed, records, load_id, loaded_at) -> DataFrame:
     return spark.read.parquet(bronze_path).select(*rows.columns)
 
 
+def ingest_inferred_schema(spark: SparkSession, root: str, out: str | None = None, depth: int = 0) -> DataFrame:
+    """Load the API pages of both feeds with all fields of their records, and list each run's new and changed column types."""
+    out = out or new_run_folder(spark, "ingest_inferred_schema")
+    changes = []
+    for feed in (pages.OCCURRENCE_FEED, pages.CHECKLIST_FEED):
+        bronze_table = inferred.InferredBronze(spark, out, feed, depth)
+        bronze_table.load(lake(spark, root).raw("api_pages"))
+        changes.append(bronze_table.changes())
+    return changes[0].unionByName(changes[1])
+
+
 def api_to_bronze(spark: SparkSession, root: str, out: str | None = None, load_id: int = LOAD_ID,
                   loaded_at: dt.datetime = RUN_TS) -> DataFrame:
     """Append every complete fetch of the recorded API answers to Bronze and report on all fetches.
