@@ -243,7 +243,7 @@ def test_csv_files_match_line_tables(spark, tmp_path):
     assert sorted(map(tuple, from_files.collect()), key=str) == \
         sorted(map(tuple, jobs.silver_water_tube(spark, root).collect()), key=str)
     from_files = silver.silver_from_rows(silver.type_interaction(
-        read_csv_header(spark, str(tmp_path / "in.csv"), INTERACTION_HEADER.split(","))), silver.SILVER_INTERACTION)
+        read_csv_header(spark, str(tmp_path / "in.csv"))), silver.SILVER_INTERACTION)
     assert sorted(map(tuple, from_files.collect()), key=str) == \
         sorted(map(tuple, jobs.silver_interaction(spark, root).collect()), key=str)
 
