@@ -37,7 +37,7 @@ def fact_observations(staged_occurrences: DataFrame, staged_checklists: DataFram
     return unioned.select(surrogate_key("data_source", "sighting_id").alias("observation_id"), *shared)
 
 
-def _month_columns(df: DataFrame) -> DataFrame:
+def with_month_columns(df: DataFrame) -> DataFrame:
     """Month date and labels, derived after aggregation from year and month."""
     d = month_start("year", "month")
     return df.withColumns({"month_date": d, "month_name": month_name(d), "month_label": month_label(d)})
@@ -63,7 +63,7 @@ def monthly_trends(fact: DataFrame, approximate: bool = False, rsd: float = 0.01
         F.sum("individual_count").alias("total_individuals"),
         mean_half_away(F.sum("individual_count"), F.count("individual_count"), 2).alias("avg_flock_size"),
         states.alias("states_covered"))
-    out = _month_columns(agg)
+    out = with_month_columns(agg)
     return out.select(*[F.col(c).cast("bigint") if c in ("unique_sightings", "states_covered") else F.col(c)
                         for c in MONTHLY_COLUMNS])
 

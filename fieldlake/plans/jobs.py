@@ -518,6 +518,5 @@ def streaming_monthly_checklist_trends(spark: SparkSession, root: str) -> DataFr
     """The eBird monthly rows, kept current by a stream of checklist loads."""
     folder = new_run_folder(spark, "streaming_monthly_checklist_trends")
     for _ in range(2):
-        monthly_stream.run_monthly_stream(spark, raw_path(root, "checklist_bronze"), folder,
-                                          f"{folder}/checkpoint", RUN_TS)
+        monthly_stream.run_monthly_stream(spark, raw_path(root, "checklist_bronze"), folder, f"{folder}/checkpoint")
     return monthly_stream.read_monthly(spark, folder)

@@ -1,84 +1,14 @@
-"""Keep Silver checklists current by merging Bronze loads by checklist key.
-
-``MonthlyChecklists`` serves the batch jobs: whole loads, in order, with a log
-of what each one changed. ``MonthPartitionedTable`` serves streams, whose
-micro-batches may hold parts of loads in any order.
-"""
+"""Keep Silver checklists current by merging Bronze loads by checklist key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from fieldlake.functions.dates import utc_date
-from fieldlake.operators.clean import latest_per_key
-from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_copies, checklist_latest_typed
+from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_copies
 from fieldlake.sources.tables import read_or_empty, write_table
-from fieldlake.sources.versioned import VersionedTable
 
 SILVER_COLUMNS = [f.name for f in SILVER_CHECKLISTS.fields]
-STATE_SCHEMA = StructType(SILVER_CHECKLISTS.fields + [StructField("_load_id", LongType(), True)])
-PARTITIONED_SCHEMA = StructType(STATE_SCHEMA.fields + [StructField("_valid", BooleanType(), True),
-                                                        StructField("_part", IntegerType(), True)])
-
-
-class MonthPartitionedTable:
-    """Silver checklists merged in place, rewriting only touched partitions.
-
-    Rows are partitioned by ``_part``, the year and month (yyyymm, UTC) in
-    which their key first arrived; a key never changes partition, so a load
-    touches only the partitions of the keys it carries, which for daily
-    loads of recent checklists are the last few months. A key whose newest
-    copy is invalid stays as a tombstone row (``_valid`` false) and is
-    hidden on read, so a touched partition is never empty and its dynamic
-    overwrite always replaces it. Merging a load again rewrites the same
-    rows (the newest copy wins), so a retried merge is harmless; merged loads
-    are recorded in a log and skipped.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.path = f"{self.root}/table"
-        self.log = VersionedTable(spark, f"{self.root}/merges", PARTITIONED_SCHEMA)
-
-    def state(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, PARTITIONED_SCHEMA)
-
-    def table(self) -> DataFrame:
-        """The current Silver checklists."""
-        return self.state().where("_valid").select(*SILVER_COLUMNS)
-
-    def merged_loads(self) -> set[int]:
-        return self.log.tags()
-
-    def merge(self, rows: DataFrame, load_ids: Sequence[int] = ()) -> list[int]:
-        """Merge Bronze ``rows``; returns the partitions rewritten."""
-        state = self.state()
-        first_seen = rows.groupBy("sub_id").agg(F.min("_loaded_at").alias("_first"))
-        arrival = (F.year(utc_date("_first")) * 100 + F.month(utc_date("_first"))).cast("int")
-        new = checklist_latest_typed(rows).join(
-            first_seen.select(F.col("sub_id").alias("checklist_id"), arrival.alias("_arrival")), "checklist_id")
-        known = state.select("checklist_id", "_part").join(new.select("checklist_id"), "checklist_id", "left_semi")
-        assigned = (new.join(known, "checklist_id", "left")
-                    .withColumn("_part", F.coalesce("_part", "_arrival")).drop("_arrival"))
-        assigned = assigned.persist()
-        touched = sorted(r[0] for r in assigned.select("_part").distinct().collect())
-        old = state.where(F.col("_part").isin(touched))
-        cols = [f.name for f in PARTITIONED_SCHEMA.fields]
-        winners = latest_per_key(old.select(*cols).unionByName(assigned.select(*cols)), "checklist_id", "_load_id",
-                                 [c for c in cols if c not in ("checklist_id", "_load_id")])
-        # Cut the lineage to the files being replaced before overwriting them.
-        winners = winners.select(*cols).checkpoint()
-        (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_part").parquet(self.path))
-        assigned.unpersist()
-        version = (self.log.latest() or 0) + 1
-        self.log.commit(version, load_ids)
-        return touched
 
 
 class MonthlyChecklists:

@@ -8,12 +8,13 @@ loads. Every micro-batch of new Bronze rows is handled with set operations:
 2. it is joined to the stored period starts: a key without an open period,
    or whose copy comes more than the horizon after its period start, opens
    a period and its copy is emitted if valid (converted as in Silver);
-3. the period starts are updated and those older than the watermark (the
-   latest load time minus the horizon) are dropped, so the state follows the
-   keys of the last horizon, not the whole feed.
+3. the opened periods are appended to the state, so a batch writes in
+   proportion to its new keys. Now and then the state is written in full
+   without periods older than two horizons, so it follows the keys of the last
+   loads, not the whole feed.
 
-Outputs and state are written per batch id with overwrite and the state is
-committed last, so a batch replayed after a failure rewrites the same files.
+Outputs and state are written per batch id and the state is committed last,
+so a batch replayed after a failure rewrites the same files.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from fieldlake.plans.silver import SILVER_CHECKLISTS, checklist_typed
 from fieldlake.sources.raw import CHECKLIST_BRONZE, read_stream
 from fieldlake.sources.tables import read_or_empty
-from fieldlake.sources.versioned import VersionedTable
+from fieldlake.sources.versioned import ChangeLog
 
 PERIODS = StructType([StructField("sub_id", StringType(), True),
                       StructField("period_start", TimestampType(), True)])
@@ -53,22 +54,21 @@ def run_incremental(spark: SparkSession, bronze_path: str, out_path: str, checkp
                     horizon_days: int = 31, max_files_per_trigger: int | None = None) -> None:
     """Process the Bronze files that are new since the last run, then stop."""
     horizon = dt.timedelta(days=horizon_days)
-    periods = VersionedTable(spark, f"{checkpoint}/periods", PERIODS)
+
+    def newest(changes: DataFrame) -> DataFrame:
+        """Each key's newest period, without those that no later copy can fall into."""
+        last = changes.agg(F.max("period_start")).scalar()
+        return (changes.where(F.col("period_start") >= last - F.expr(f"INTERVAL {2 * horizon_days} DAYS"))
+                .groupBy("sub_id").agg(F.max("period_start").alias("period_start")))
+
+    periods = ChangeLog(spark, f"{checkpoint}/periods", PERIODS, newest)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        previous = periods.read(periods.latest(before=version))
-        opened = open_periods(first_copies(batch), previous, horizon).persist()
+        opened = open_periods(first_copies(batch), periods.read(before=version), horizon).persist()
         emitted = checklist_typed(opened).where("_valid").select(*[f.name for f in SILVER_CHECKLISTS.fields])
         emitted.write.mode("overwrite").parquet(f"{out_path}/{BATCH_COLUMN}={batch_id}")
-        seen = previous.select(F.col("period_start").alias("t")).unionByName(
-            batch.select(F.col("_loaded_at").alias("t")))
-        keep_after = seen.agg(F.max("t")).scalar() - F.expr(f"INTERVAL {2 * horizon_days} DAYS")
-        merged = (previous.unionByName(opened.select("sub_id", F.col("_loaded_at").alias("period_start")))
-                  .groupBy("sub_id").agg(F.max("period_start").alias("period_start"))
-                  .where(F.col("period_start") >= keep_after))
-        periods.write(merged, version)
-        periods.commit(version)
+        periods.append(opened.select("sub_id", F.col("_loaded_at").alias("period_start")), version)
         opened.unpersist()
 
     stream = read_stream(spark, bronze_path, CHECKLIST_BRONZE, max_files_per_trigger)

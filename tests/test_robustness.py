@@ -16,7 +16,7 @@ from fieldlake.functions import dates, text
 from fieldlake.operators import checks
 from fieldlake.plans import gold, jobs, silver
 from fieldlake.plans.lake import Lake
-from fieldlake.plans.upsert import MonthPartitionedTable
+from fieldlake.plans.upsert import MonthlyChecklists
 from fieldlake.sources import pages, rest
 from fieldlake.sources.raw import API_PAGES, CHECKLIST_BRONZE
 from fieldlake.sources.tables import read_or_empty
@@ -77,19 +77,17 @@ def test_times_don_t_follow_the_session_zone(spark):
 def test_failed_read_is_not_an_empty_table(spark):
     root = tempfile.mkdtemp(prefix="fieldlake-broken-")
     assert read_or_empty(spark, f"{root}/none", "a int").count() == 0
-    table = MonthPartitionedTable(spark, root)
+    table = MonthlyChecklists(spark, root)
     row = {"sub_id": "S1", "obs_dt": "2026-03-01", "lat": 1.0, "lng": 1.0, "_load_id": 1, "_loaded_at": dt.datetime(2026, 3, 2)}
     load = lambda key, number: spark.createDataFrame(
         [tuple({**row, "sub_id": key, "_load_id": number}.get(f.name) for f in CHECKLIST_BRONZE.fields)], CHECKLIST_BRONZE)
-    table.merge(load("S1", 1), [1])
+    table.merge(load("S1", 1))
     assert table.table().count() == 1
-    with open(f"{root}/table/_part=202603/part-damaged.parquet", "w") as file:
+    with open(f"{root}/months/version=1/year=2026/month=3/part-damaged.parquet", "w") as file:
         file.write("this is no Parquet file")
     with pytest.raises(Exception):
-        table.merge(load("S2", 2), [2])
-    assert table.merged_loads() == {1}
-    kept = spark.read.option("ignoreCorruptFiles", "true").schema(table.state().schema).parquet(table.path)
-    assert [r["checklist_id"] for r in kept.collect()] == ["S1"]
+        table.merge(load("S2", 2))
+    assert [r["load_id"] for r in table.changes().collect()] == [1]
 
 
 def test_counts_beyond_the_integer_range(spark):

@@ -61,7 +61,7 @@ def test_monthly_stream_in_two_arrivals(spark, split):
     folder, work, parts = split
     root = f"{work}/monthly"
     _feed(*parts["bronze"], f"{root}/bronze",
-          lambda: monthly.run_monthly_stream(spark, f"{root}/bronze", root, f"{root}/ckpt", jobs.RUN_TS))
+          lambda: monthly.run_monthly_stream(spark, f"{root}/bronze", root, f"{root}/ckpt"))
     batch = gold.monthly_trends(Lake(spark, folder, run_ts=jobs.RUN_TS).fact()).where("data_source = 'eBird'")
     assert row_multiset(monthly.read_monthly(spark, root).collect()) == row_multiset(batch.collect())
 
