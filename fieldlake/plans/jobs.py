@@ -47,8 +47,9 @@ COLOR_TEST_HEADER = ("Bird,Experiment,Batch,Date,Trial,ColorOnLeft,CorrectChoice
 INTERACTION_HEADER = "Bird,Interaction,Trial,Date,OptionOnLeft,ApproachedFirst,PutMoreFoodOn"
 
 
-def lake(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root, run_ts=RUN_TS)
+def lake(spark: SparkSession, root: str, out: str | None = None) -> Lake:
+    """The lake over the raw inputs in ``root``; Silver tables stored in ``out`` are read from there."""
+    return Lake(spark, root, out, RUN_TS)
 
 
 # Silver.
@@ -96,34 +97,34 @@ def audit_row_loss(spark: SparkSession, root: str) -> DataFrame:
 
 # Staging views.
 
-def stage_occurrences(spark: SparkSession, root: str) -> DataFrame:
+def stage_occurrences(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Silver occurrences in the shared sighting vocabulary, as a view."""
-    return lake(spark, root).publish_staging()["stg_occurrences"]
+    return lake(spark, root, out).publish_stage("stg_occurrences")
 
 
-def stage_checklists(spark: SparkSession, root: str) -> DataFrame:
+def stage_checklists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Silver checklists in the shared sighting vocabulary, as a view."""
-    return lake(spark, root).publish_staging()["stg_checklists"]
+    return lake(spark, root, out).publish_stage("stg_checklists")
 
 
-def stage_water_tube(spark: SparkSession, root: str) -> DataFrame:
-    return lake(spark, root).publish_staging()["stg_water_tube"]
+def stage_water_tube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return lake(spark, root, out).publish_stage("stg_water_tube")
 
 
-def stage_color_test(spark: SparkSession, root: str) -> DataFrame:
-    return lake(spark, root).publish_staging()["stg_color_test"]
+def stage_color_test(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return lake(spark, root, out).publish_stage("stg_color_test")
 
 
-def stage_interaction(spark: SparkSession, root: str) -> DataFrame:
-    return lake(spark, root).publish_staging()["stg_interaction"]
+def stage_interaction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return lake(spark, root, out).publish_stage("stg_interaction")
 
 
 # Gold.
 
-def fact_observations(spark: SparkSession, root: str) -> DataFrame:
+def fact_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Both sighting feeds unified under a hashed key, stored as a catalog
     table, with the fact checks run after the build."""
-    lk = lake(spark, root)
+    lk = lake(spark, root, out)
     return _checked("fct_observations", lk.write_gold("fct_observations", lk.fact()))
 
 
@@ -136,50 +137,50 @@ def _checked(table: str, stored: DataFrame) -> DataFrame:
     return stored
 
 
-def monthly_sighting_trends(spark: SparkSession, root: str) -> DataFrame:
+def monthly_sighting_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sightings, individuals, mean flock size and states per year, month and source."""
-    lk = lake(spark, root)
+    lk = lake(spark, root, out)
     stored = lk.write_gold("mart_monthly_sighting_trends", gold.monthly_trends(lk.fact()))
     return gold.monthly_order(stored)
 
 
-def subject_learning_curves(spark: SparkSession, root: str) -> DataFrame:
+def subject_learning_curves(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-trial success rates and their running mean per bird and experiment type."""
-    lk = lake(spark, root)
+    lk = lake(spark, root, out)
     return _checked("mart_subject_learning_curves", lk.write_gold("mart_subject_learning_curves", lk.learning_curves()))
 
 
-def spatial_preference(spark: SparkSession, root: str) -> DataFrame:
+def spatial_preference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Approach-direction counts and bias against chance per bird."""
-    lk = lake(spark, root)
+    lk = lake(spark, root, out)
     return lk.write_gold("mart_spatial_preference", lk.spatial_preference())
 
 
 # Checks.
 
-def gold_check_suite(spark: SparkSession, root: str) -> DataFrame:
+def gold_check_suite(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The seven declared checks on the fact table and learning-curve mart."""
-    return reports.gold_check_suite(lake(spark, root))
+    return reports.gold_check_suite(lake(spark, root, out))
 
 
-def check_unique_observation_id(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unique_observation_ids(lake(spark, root))
+def check_unique_observation_id(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.unique_observation_ids(lake(spark, root, out))
 
 
-def check_not_null_fact(spark: SparkSession, root: str) -> DataFrame:
-    return reports.not_null_fact(lake(spark, root))
+def check_not_null_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.not_null_fact(lake(spark, root, out))
 
 
-def check_accepted_sources(spark: SparkSession, root: str) -> DataFrame:
-    return reports.accepted_sources(lake(spark, root))
+def check_accepted_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.accepted_sources(lake(spark, root, out))
 
 
-def check_cumulative_rate_range(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cumulative_rate_range(lake(spark, root))
+def check_cumulative_rate_range(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.cumulative_rate_range(lake(spark, root, out))
 
 
-def coordinate_range_check(spark: SparkSession, root: str) -> DataFrame:
-    return reports.coordinate_problems(lake(spark, root))
+def coordinate_range_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.coordinate_problems(lake(spark, root, out))
 
 
 # Profiles.
@@ -219,134 +220,134 @@ def profile_uniformity(spark: SparkSession, root: str) -> DataFrame:
 
 # Sighting reports.
 
-def state_record_counts(spark: SparkSession, root: str) -> DataFrame:
+def state_record_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """State values of Silver occurrences, most frequent first."""
-    return reports.state_record_counts(lake(spark, root)).orderBy(
+    return reports.state_record_counts(lake(spark, root, out)).orderBy(
         F.col("records").desc(), F.col("state").asc_nulls_last())
 
 
-def record_type_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.record_type_share(lake(spark, root))
+def record_type_share(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.record_type_share(lake(spark, root, out))
 
 
-def top_states(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_states(lake(spark, root))
+def top_states(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.top_states(lake(spark, root, out))
 
 
 def occurrences_species_year(spark: SparkSession, root: str, species: str = DEFAULT_SPECIES,
-                             year: int | None = None, as_of: dt.date | None = None) -> DataFrame:
+                             year: int | None = None, as_of: dt.date | None = None, out: str | None = None) -> DataFrame:
     """One species and year of Silver occurrences; by default the year before
     the run date, as the scheduled yearly load takes."""
     if year is None and as_of is None:
         as_of = RUN_TS.date()
-    return reports.occurrences_species_year(lake(spark, root), species, year=year, as_of=as_of)
+    return reports.occurrences_species_year(lake(spark, root, out), species, year=year, as_of=as_of)
 
 
-def checklists_per_month(spark: SparkSession, root: str) -> DataFrame:
+def checklists_per_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Silver checklists per year and month, oldest first."""
-    return reports.checklists_per_month(lake(spark, root)).orderBy("year", "month")
+    return reports.checklists_per_month(lake(spark, root, out)).orderBy("year", "month")
 
 
-def top_flock_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_flock_sizes(lake(spark, root))
+def top_flock_sizes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.top_flock_sizes(lake(spark, root, out))
 
 
-def lowest_flock_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.lowest_flock_sizes(lake(spark, root))
+def lowest_flock_sizes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.lowest_flock_sizes(lake(spark, root, out))
 
 
-def preview_checklists(spark: SparkSession, root: str) -> DataFrame:
-    return reports.preview_checklists(lake(spark, root))
+def preview_checklists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.preview_checklists(lake(spark, root, out))
 
 
 def checklists_trailing_days(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
-                             back: int = 30) -> DataFrame:
-    return reports.checklists_trailing_days(lake(spark, root), as_of, back)
+                             back: int = 30, out: str | None = None) -> DataFrame:
+    return reports.checklists_trailing_days(lake(spark, root, out), as_of, back)
 
 
-def checklist_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.checklist_distinct_counts(lake(spark, root))
+def checklist_distinct_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.checklist_distinct_counts(lake(spark, root, out))
 
 
-def hotspot_locations(spark: SparkSession, root: str) -> DataFrame:
-    return reports.hotspot_locations(lake(spark, root))
+def hotspot_locations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.hotspot_locations(lake(spark, root, out))
 
 
-def location_privacy_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.location_privacy_share(lake(spark, root))
+def location_privacy_share(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.location_privacy_share(lake(spark, root, out))
 
 
-def region_daily_checklists(spark: SparkSession, root: str) -> DataFrame:
-    return reports.region_daily_checklists(lake(spark, root))
+def region_daily_checklists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.region_daily_checklists(lake(spark, root, out))
 
 
-def state_monthly_sightings(spark: SparkSession, root: str) -> DataFrame:
-    return reports.state_monthly_sightings(lake(spark, root))
+def state_monthly_sightings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.state_monthly_sightings(lake(spark, root, out))
 
 
-def approx_flock_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_flock_quantiles(lake(spark, root))
+def approx_flock_quantiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.approx_flock_quantiles(lake(spark, root, out))
 
 
-def approx_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_monthly_trends(lake(spark, root))
+def approx_monthly_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.approx_monthly_trends(lake(spark, root, out))
 
 
-def approx_distinct_per_region(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_per_region(lake(spark, root))
+def approx_distinct_per_region(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.approx_distinct_per_region(lake(spark, root, out))
 
 
-def range_spread_map(spark: SparkSession, root: str) -> DataFrame:
+def range_spread_map(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """First and last year of each one-degree cell, and how the species got there."""
-    return movement.range_spread(lake(spark, root))
+    return movement.range_spread(lake(spark, root, out))
 
 
-def cross_source_matches(spark: SparkSession, root: str, radius_km: float = 5.0) -> DataFrame:
+def cross_source_matches(spark: SparkSession, root: str, radius_km: float = 5.0, out: str | None = None) -> DataFrame:
     """Checklists that the occurrence feed may hold too: same day, nearby point."""
-    return movement.cross_source_matches(lake(spark, root), radius_km)
+    return movement.cross_source_matches(lake(spark, root, out), radius_km)
 
 
 # Trial reports.
 
-def bird_session_history(spark: SparkSession, root: str) -> DataFrame:
+def bird_session_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each bird's days of trials, with its success and the break before."""
-    return movement.bird_sessions(lake(spark, root))
+    return movement.bird_sessions(lake(spark, root, out))
 
 
-def water_tube_success_by_trial(spark: SparkSession, root: str) -> DataFrame:
-    return reports.water_tube_success_by_trial(lake(spark, root))
+def water_tube_success_by_trial(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.water_tube_success_by_trial(lake(spark, root, out))
 
 
-def color_rolling_success(spark: SparkSession, root: str) -> DataFrame:
-    return reports.color_rolling_success(lake(spark, root))
+def color_rolling_success(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.color_rolling_success(lake(spark, root, out))
 
 
-def interaction_share_by_bird(spark: SparkSession, root: str) -> DataFrame:
-    return reports.interaction_share_by_bird(lake(spark, root))
+def interaction_share_by_bird(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.interaction_share_by_bird(lake(spark, root, out))
 
 
-def choice_food_crosstab(spark: SparkSession, root: str) -> DataFrame:
-    return reports.choice_food_crosstab(lake(spark, root))
+def choice_food_crosstab(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.choice_food_crosstab(lake(spark, root, out))
 
 
-def bird_roster(spark: SparkSession, root: str) -> DataFrame:
-    return reports.bird_roster(lake(spark, root))
+def bird_roster(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.bird_roster(lake(spark, root, out))
 
 
-def birds_in_all_experiments(spark: SparkSession, root: str) -> DataFrame:
-    return reports.birds_in_all_experiments(lake(spark, root))
+def birds_in_all_experiments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.birds_in_all_experiments(lake(spark, root, out))
 
 
-def birds_exclusive_to_experiment(spark: SparkSession, root: str) -> DataFrame:
-    return reports.birds_exclusive_to_experiment(lake(spark, root))
+def birds_exclusive_to_experiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.birds_exclusive_to_experiment(lake(spark, root, out))
 
 
-def subject_trials_filter(spark: SparkSession, root: str, names=DEFAULT_SUBJECTS) -> DataFrame:
-    return reports.subject_trials(lake(spark, root), names)
+def subject_trials_filter(spark: SparkSession, root: str, names=DEFAULT_SUBJECTS, out: str | None = None) -> DataFrame:
+    return reports.subject_trials(lake(spark, root, out), names)
 
 
-def bird_final_success(spark: SparkSession, root: str) -> DataFrame:
-    return reports.bird_final_success(lake(spark, root))
+def bird_final_success(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.bird_final_success(lake(spark, root, out))
 
 
 # Bronze monitoring.
@@ -470,8 +471,6 @@ def monthly_trend_revisions(spark: SparkSession, root: str, cutoff: dt.datetime
     out = out or new_run_folder(spark, "monthly_trend_revisions")
     refresh.refresh_sightings(Lake(spark, root, out, RUN_TS, loaded_before=cutoff))
     published = Lake(spark, root, out, RUN_TS).stored_gold("mart_monthly_sighting_trends")
-    # The second refresh replaces the files that the earlier figures are read from.
-    published = published.checkpoint()
     return gold.trend_revisions(published, refresh.refresh_sightings(Lake(spark, root, out, RUN_TS)))
 
 

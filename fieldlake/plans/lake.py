@@ -5,12 +5,18 @@ exposes each table both lazily (a DataFrame plan) and as a job that writes
 it. Lazy plans compose: a mart built from a lazy fact table is one plan that
 Catalyst optimises end to end. Jobs write, then read back, so what they
 return is exactly what was stored.
+
+Every refresh writes its tables to a folder of its own. A log, written last,
+tells which refresh holds each table: later reads see all tables of a refresh
+or none, and one that is cut off leaves the lake as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +24,7 @@ from pyspark.sql import functions as F
 from fieldlake.plans import gold, silver, staging
 from fieldlake.session import new_run_folder
 from fieldlake.sources.raw import read_raw
-from fieldlake.sources.tables import publish_table, publish_view, read_if_written, read_table, write_table
+from fieldlake.sources.tables import publish_view, read_if_written, read_or_empty, read_table, register_external, write_table
 
 log = logging.getLogger(__name__)
 
@@ -55,14 +61,54 @@ class Lake:
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
         self.loaded_before = loaded_before
         self._silver: dict[str, DataFrame] = {}
+        self._stored: dict[str, int] | None = None if self._lasting else {}
+        self._refresh: dict[str, int] | None = None
+        self._version = 0
         self.audits: dict[str, dict] = {}
 
     @property
     def out_root(self) -> str:
         return self._out_root
 
+    LOG = "version long, table string"
+
     def path(self, layer: str, name: str) -> str:
-        return f"{self.out_root}/{layer}/{name}"
+        """Where a table is stored; of Silver and gold tables, the one of their last finished refresh."""
+        if self._stored is None:
+            log = read_or_empty(self.spark, f"{self.out_root}/refreshes", self.LOG).groupBy("table").agg(F.max("version"))
+            self._stored = dict(tuple(r) for r in log.collect())
+        version = self._stored.get(f"{layer}/{name}")
+        return f"{self.out_root}/{layer}/{name}" if version is None else f"{self.out_root}/refresh={version}/{layer}/{name}"
+
+    @contextmanager
+    def refreshing(self) -> Iterator[None]:
+        """Replace all tables that are written inside together, once the block has ended without an error."""
+        if self._refresh is not None:
+            yield
+            return
+        self.path("silver", "")
+        before, self._refresh = dict(self._silver), {}
+        self._version = max(self._stored.values(), default=0) + 1
+        try:
+            yield
+            written = [(version, table) for table, version in self._refresh.items()]
+            if self._lasting and written:
+                self.spark.createDataFrame(written, self.LOG).coalesce(1).write.mode("append").parquet(f"{self.out_root}/refreshes")
+            self._stored |= self._refresh
+        except BaseException:
+            self._silver = before
+            raise
+        finally:
+            self._refresh = None
+        for _, table in written:
+            layer, name = table.split("/")
+            if layer == "gold":
+                register_external(self.spark, name, self.path(layer, name), self.stored_gold(name).schema)
+
+    def _new_path(self, layer: str, name: str) -> str:
+        """Where the present refresh writes a table."""
+        self._refresh[f"{layer}/{name}"] = self._version
+        return f"{self.out_root}/refresh={self._version}/{layer}/{name}"
 
     # Raw inputs and lazy plans.
 
@@ -119,12 +165,14 @@ class Lake:
         ``self.audits``.
         """
         raw_name, _, keys, partitions = SILVER_JOBS[name]
-        path = self.path("silver", name)
         if name == "silver_color_test":
             check_color_headers(self.raw(raw_name))
         observation = Observation(f"audit_{name}")
         observed = keys(self.raw(raw_name)).observe(observation, *silver.audit_metrics())
-        write_table(silver.valid_rows(observed, silver.SILVER_SCHEMAS[name]), path, partitions)
+        with self.refreshing():
+            path = self._new_path("silver", name)
+            write_table(silver.valid_rows(observed, silver.SILVER_SCHEMAS[name]), path, partitions)
+            stored = self._silver[name] = read_table(self.spark, path, silver.SILVER_SCHEMAS[name])
         counts = observation.get
         self.audits[name] = {
             "rows_read": counts.get("rows_read") or 0,
@@ -132,10 +180,16 @@ class Lake:
             "invalid_removed": counts.get("keys", 0) - counts.get("rows_kept", 0),
             "rows_kept": counts.get("rows_kept", 0)}
         log.info("%s: %s", name, self.audits[name])
-        stored = read_table(self.spark, path, silver.SILVER_SCHEMAS[name])
-        self._silver[name] = stored
         return stored
 
+    def publish_stage(self, name: str) -> DataFrame:
+        """Publish one staging view over stored Silver, which is written first if it isn't there yet."""
+        silver_name = STAGING[name][0]
+        self.silver(silver_name)
+        if silver_name not in self._silver:
+            self.write_silver(silver_name)
+        return publish_view(self.staged(name), name)
+
     def publish_staging(self) -> dict[str, DataFrame]:
         """Publish the five staging views over Silver."""
         return {name: publish_view(self.staged(name), name) for name in STAGING}
@@ -146,9 +200,10 @@ class Lake:
 
     def write_gold(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a gold catalog table and return the stored rows."""
-        path = self.path("gold", name)
-        publish_table(df, name, path)
-        return self.stored_gold(name).select(*df.columns)
+        with self.refreshing():
+            path = self._new_path("gold", name)
+            write_table(df, path)
+        return self.spark.read.parquet(path).select(*df.columns)
 
 
 def check_color_headers(lines: DataFrame) -> None:

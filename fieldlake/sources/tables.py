@@ -78,8 +78,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a lazy model as a temporary view and return the view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def publish_table(df: DataFrame, name: str, path: str) -> None:
-    """Rebuild a model as a catalog table stored at ``path``."""
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)

@@ -146,3 +146,39 @@ def test_stored_lake_is_replaced_and_reused(spark, small_dir):
     plan = stored.where(F.col("year") == 2020)._jdf.queryExecution().toString()
     assert "year=2020" in plan.replace(" ", "") or "(year" in plan.split("PartitionFilters")[1][:200]
     assert "occurrence_bronze" not in plan
+
+
+def test_refresh_that_is_cut_off_leaves_the_old_lake(spark, small_dir, monkeypatch):
+    out = tempfile.mkdtemp(prefix="fieldlake-cut-")
+    jobs.full_refresh(spark, small_dir, out)
+    tables = ["fct_observations", "mart_monthly_sighting_trends"]
+    before = {name: Lake(spark, small_dir, out).path("gold", name) for name in tables}
+    rows = spark.table(tables[1]).count()
+    write, written = Lake.write_gold, []
+
+    def cut_off(self, name, df):
+        if name == tables[1]:
+            raise RuntimeError("cut off")
+        written.append(name)
+        return write(self, name, df)
+
+    monkeypatch.setattr(Lake, "write_gold", cut_off)
+    with pytest.raises(RuntimeError, match="cut off"):
+        jobs.full_refresh(spark, small_dir, out)
+    assert tables[0] in written
+    left = Lake(spark, small_dir, out)
+    assert {name: left.path("gold", name) for name in tables} == before
+    assert left.silver("silver_occurrences").count() == left.stored_gold(tables[0]).where("data_source = 'GBIF'").count()
+    assert spark.table(tables[1]).count() == rows
+
+
+def test_jobs_read_the_stored_lake(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="fieldlake-reports-")
+    jobs.full_refresh(spark, small_dir, out)
+    plan = lambda df: df._jdf.queryExecution().toString()
+    one_year = plan(jobs.occurrences_species_year(spark, small_dir, year=2020, out=out))
+    assert "occurrence_bronze" not in one_year and "2020" in one_year.split("PartitionFilters")[1][:200]
+    for job in (jobs.stage_occurrences, jobs.gold_check_suite, jobs.checklists_trailing_days, jobs.bird_roster):
+        stored = job(spark, small_dir, out=out)
+        assert "_bronze" not in plan(stored) and "_csv" not in plan(stored)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, job(spark, small_dir).collect()))
