@@ -7,14 +7,15 @@ rows to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
 
 from fieldlake.functions.dates import mixed_timestamp
-from fieldlake.session import shared_root
 
 NUMERIC_TYPES = (IntegerType, LongType, ShortType, DoubleType, FloatType)
 QUARTILES = [0.25, 0.5, 0.75]
@@ -66,72 +67,102 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
 
-def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float],
-                    partitions: int | None = None) -> DataFrame:
-    """Exact quantiles per group with linear interpolation at (n - 1) * p.
-
-    Distributed selection, so no task holds a group's values: distinct
-    values are counted, range-partitioned into global order (checkpointed so
-    the partitioning is fixed), given their rank span from per-partition
-    prefix sums, and joined to the few target ranks. Returns one row per
-    (group, p) with the quantile as ``q``.
+#: Size of the quantile summaries: ranks are off by under 0.3% of the rows, at 99% confidence.
+SUMMARY_SIZE = 1600
+#: Different values of a column between two bounds from which they are counted one by one.
+FEW_VALUES = 20_000
+#: Share of the values on either side of a rank that its first bounds take in; well above the error of the summaries.
+MARGIN = 0.01
+
+
+@dataclass(frozen=True)
+class _Bounds:
+    """Two values of a column with the wanted ranks between them, and what lies below and between them."""
+    low: float
+    high: float
+    below: int
+    inside: int
+    different: int
+    quantiles: bytes | None
+
+
+def _described(value: Column, below: Column) -> list[Column]:
+    """The fields of ``_Bounds`` after the two values."""
+    return [below.cast("long").alias("below"), F.count(value).alias("inside"), F.approx_count_distinct(value).alias("different"),
+            F.kll_sketch_agg_double(value, SUMMARY_SIZE).alias("quantiles")]
+
+
+def _inside(value: Column, low: float, high: float) -> Column:
+    return F.when(value.between(low, high), value)
+
+
+def _narrowed(values: DataFrame, wanted: dict[tuple[str, float], _Bounds], first: dict, last: dict) -> dict[tuple[str, float], _Bounds]:
+    """Closer bounds around the same ranks, from the summaries of the values between the old ones."""
+    edges = []
+    for key, b in wanted.items():
+        ways = ((first[key] - b.below) / b.inside - MARGIN, (last[key] - b.below) / b.inside + MARGIN)
+        edges.append(F.array(*(F.kll_sketch_get_quantile_double(F.lit(bytes(b.quantiles)), F.lit(min(max(share, 0.0), 1.0))) for share in ways)))
+    edges = values.sparkSession.range(1).select(F.array(*edges)).first()[0]
+    stats = []
+    for i, (column, _) in enumerate(wanted):
+        value = _inside(F.col(column), *edges[i])
+        stats.append(F.struct(*_described(value, F.count_if(F.col(column) < edges[i][0]))))
+    found = values.agg(F.array(*stats)).first()[0]
+    closer = {key: _Bounds(*edges[i], *found[i]) for i, key in enumerate(wanted)}
+    # Should a summary be further off than its margin, the old bounds stay.
+    return {key: b if b.below <= first[key] and last[key] < b.below + b.inside else wanted[key] for key, b in closer.items()}
+
+
+def exact_quantiles(values: DataFrame, probs: Sequence[float], passes: int = 8) -> dict[tuple[str, float], float]:
+    """Exact quantiles of every column, with linear interpolation at (n - 1) * p; none for a column without values.
+
+    Quantile summaries bound the values at each wanted rank; what lies between
+    the bounds is summarised again until few different values are left, which
+    are then counted. Each pass is one aggregation over all columns and cuts
+    the rows in question to about a fiftieth, so nothing is sorted but the last
+    few values. Nulls are left out; columns are doubles without NaN.
     """
-    spark = long.sparkSession
-    shared_root(spark)  # checkpoints go to the shared folder
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    freq = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (freq.repartitionByRange(partitions, group, value)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    per_part = ranged.groupBy(group, "_pid").agg(F.sum("_n").alias("_pn"))
-    w_parts = Window.partitionBy(group).orderBy("_pid")
-    offsets = per_part.select(
-        group, "_pid", F.coalesce(F.sum("_pn").over(w_parts.rowsBetween(Window.unboundedPreceding, -1)),
-                                  F.lit(0)).alias("_before"),
-        F.sum("_pn").over(w_parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"))
-    w_vals = Window.partitionBy(group, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    spans = ranged.withColumn("_within", F.coalesce(F.sum("_n").over(w_vals), F.lit(0))).join(
-        offsets, [group, "_pid"])
-    spans = spans.select(group, value, (F.col("_before") + F.col("_within")).alias("_first"),
-                         (F.col("_before") + F.col("_within") + F.col("_n") - 1).alias("_last"), "_total")
-    targets = offsets.select(group, "_total").distinct().select(
-        group, "_total", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"))
-    targets = targets.select(group, "p", (F.col("p") * (F.col("_total") - 1)).alias("_h"))
-    targets = targets.select(group, "p", "_h", F.floor("_h").cast("long").alias("_lo"),
-                             F.ceil("_h").cast("long").alias("_hi"))
-    ranks = targets.select(group, "p", F.col("_lo").alias("_r")).union(
-        targets.select(group, "p", F.col("_hi").alias("_r"))).distinct()
-    picked = ranks.join(spans, [group]).where(F.col("_r").between(F.col("_first"), F.col("_last")))
-    picked = picked.select(group, "p", "_r", F.col(value).alias("_v"))
-    lo = targets.join(picked.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo"), [group, "p", "_lo"])
-    both = lo.join(picked.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi"), [group, "p", "_hi"])
-    frac = F.col("_h") - F.col("_lo")
-    return both.select(group, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("q"))
+    names = values.columns
+    stats = [F.struct(F.min(c).alias("low"), F.max(c).alias("high"), *_described(F.col(c), F.lit(0))) for c in names]
+    whole = {c: _Bounds(*row) for c, row in zip(names, values.agg(F.array(*stats)).first()[0] if names else [])}
+    place = {(c, p): (b.inside - 1) * p for c, b in whole.items() if b.inside for p in probs}
+    first, last = ({key: int(way(at)) for key, at in place.items()} for way in (math.floor, math.ceil))
+    bounds = {(c, p): whole[c] for c, p in place}
+    for _ in range(passes):
+        wide = {key: b for key, b in bounds.items() if b.different > FEW_VALUES}
+        if not wide:
+            break
+        bounds |= _narrowed(values, wide, first, last)
+    if not bounds:
+        return {}
+    keys = list(bounds)
+    counted = (values.select(F.inline(F.array(*(F.struct(F.lit(i).alias("i"), _inside(F.col(c), bounds[c, p].low, bounds[c, p].high).alias("v"))
+                                                for i, (c, p) in enumerate(keys))))).where("v is not null")
+               .groupBy("i", "v").agg(F.count("*").alias("n"))
+               .withColumn("end", F.sum("n").over(Window.partitionBy("i").orderBy("v"))))
+    ranks = values.sparkSession.createDataFrame(
+        [(i, first[key] - bounds[key].below, last[key] - bounds[key].below) for i, key in enumerate(keys)], "i int, first long, last long")
+    at = lambda rank: F.max(F.when((F.col(rank) < F.col("end")) & (F.col(rank) >= F.col("end") - F.col("n")), F.col("v")))
+    rows = counted.join(F.broadcast(ranks), "i").groupBy("i").agg(at("first"), at("last")).collect()
+    return {keys[i]: low + (high - low) * (place[keys[i]] - first[keys[i]]) for i, low, high in rows}
 
 
 def describe(df: DataFrame, table_name: str, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample deviation, min, exact quartiles and max per column.
 
-    NULL and NaN are missing. The columns are unpivoted into (column, value)
-    rows; moments are one grouped aggregation and the quartiles come from a
-    distributed exact selection (``exact_quantiles``), so no task holds all
+    NULL and NaN are missing. Moments are one aggregation over all columns; the
+    quartiles come from ``exact_quantiles``, so no task holds or sorts all
     values of a column.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                        for c in cols])
-    long = df.select(F.inline(entries)).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quartiles = (exact_quantiles(long, "column_name", "value", QUARTILES)
-                 .groupBy("column_name").pivot("p", QUARTILES).agg(F.first("q")))
-    quartiles = quartiles.toDF("column_name", "q1", "median", "q3")
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(stats, "column_name", "left").join(quartiles, "column_name", "left")
-    return out.select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean", "stddev", "min",
-        "q1", "median", "q3", "max")
+    plain = [f"c{i}" for i in range(len(cols))]
+    values = df.select(*(F.col(c).cast("double").alias(name) for c, name in zip(cols, plain)))
+    values = values.select(*(F.when(~F.isnan(c), F.col(c)).alias(c) for c in plain))
+    found = exact_quantiles(values, QUARTILES)
+    entries = [F.struct(F.lit(column).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
+                        F.min(c).alias("min"), *(F.lit(found.get((c, p))).cast("double").alias(name) for p, name in zip(QUARTILES, ("q1", "median", "q3"))),
+                        F.max(c).alias("max")) for column, c in zip(cols, plain)]
+    return values.agg(F.array(*entries).alias("columns")).select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
 
 def time_coverage(df: DataFrame, table_name: str, col: str) -> DataFrame:
@@ -171,10 +202,6 @@ def uniformity(df: DataFrame) -> DataFrame:
                       (dv <= 1).alias("uniform"))
 
 
-#: Size of the quantile summaries: ranks are off by under 0.3% of the rows, at 99% confidence.
-SUMMARY_SIZE = 1600
-
-
 def column_summaries(df: DataFrame, cols: Sequence[str], load: str = "_load_id") -> DataFrame:
     """Per load and column, counts, moments, extremes and a quantile summary that can be merged.
 

@@ -211,21 +211,20 @@ def test_keys_and_points(spark):
     assert tuple(got[1]) == (None, None)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_quantiles_match_numpy(spark, seed):
+@pytest.mark.parametrize("seed, few", [(1, 20_000), (2, 3), (3, 50)])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, seed, few):
     import numpy as np
+    monkeypatch.setattr(profile, "FEW_VALUES", few)
     rng = np.random.default_rng(seed)
-    groups = {"hot": rng.integers(0, 5, 400).astype(float),           # heavy ties
-              "wide": rng.normal(size=137),
-              "one": np.array([7.0]),
-              "two": np.array([1.0, 10.0])}
-    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.p): r.q for r in profile.exact_quantiles(df, "g", "v", [0.0, 0.25, 0.5, 0.75, 1.0],
-                                                              partitions=3).collect()}
-    for g, vals in groups.items():
-        for p in [0.0, 0.25, 0.5, 0.75, 1.0]:
-            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)))
+    columns = {"hot": rng.integers(0, 5, 4000).astype(float),           # heavy ties
+               "mixed": np.concatenate([np.full(3000, 2.0), rng.normal(size=3000)]),
+               "wide": rng.normal(size=5137), "one": np.array([7.0]), "two": np.array([1.0, 10.0]), "none": np.array([])}
+    rows = [[float(v[i]) if i < len(v) else None for v in columns.values()] for i in range(6000)]
+    df = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in columns))
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = profile.exact_quantiles(df, probs)
+    expected = {(name, p): float(np.quantile(values, p)) for name, values in columns.items() for p in probs if len(values)}
+    assert got == pytest.approx(expected)
 
 
 def test_csv_files_match_line_tables(spark, tmp_path):
