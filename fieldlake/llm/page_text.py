@@ -9,6 +9,7 @@ article text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -61,6 +62,16 @@ LABELLED = [
     (2, 3, 2, 0, 0, 0, 3, 0), (5, 7, 6, 100, 90, 100, 3, 0), (3, 60, 2, 100, 95, 100, 3, 0), (40, 50, 45, 0, 80, 0, 3, 0),
 ]
 
+#: Elements that may stand in a page's head; any other one, and text, ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+#: What ends a paragraph that is still open.
+AFTER_P = set("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+              "hgroup hr main menu nav ol p pre search section table ul".split())
+#: Elements without an end tag end where one of these starts, unless another list or table lies between.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "option": ({"option", "optgroup"}, {"select", "datalist"}), "td": ({"td", "th", "tr", "tbody", "tfoot"}, {"table"}),
+            "th": ({"td", "th", "tr", "tbody", "tfoot"}, {"table"}), "tr": ({"tr", "tbody", "tfoot"}, {"table"})}
+
 
 class _Blocks(HTMLParser):
     """Collects (text, words, percent of words in links, place) of each block, in page order."""
@@ -69,6 +80,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, float, int]] = []
         self.open: list[tuple[str, int, bool]] = []
+        self.names: Counter[str] = Counter()
         self.text: list[str] = []
         self.links = 0
 
@@ -79,11 +91,34 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, words, 100 * min(1.0, self.links / words), self.open[-1][1] if self.open else 0))
         self.text, self.links = [], 0
 
+    def end_element(self, tag: str, within: set[str] = frozenset()) -> None:
+        """End the last open ``tag`` and all that is open in it, unless it lies outside one of ``within``."""
+        if not self.names[tag]:
+            return
+        at = len(self.open) - 1
+        while self.open[at][0] != tag:
+            if self.open[at][0] in within:
+                return
+            at -= 1
+        self.names.subtract(name for name, _, _ in self.open[at:])
+        del self.open[at:]
+
+    def end_implied(self, tag: str) -> None:
+        """End what HTML ends without an end tag where ``tag`` starts."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_element("head")
+        if tag in AFTER_P:
+            self.end_element("p", {"button", "table", "td", "th", "caption", "object", "template"})
+        for name, (after, within) in ENDED_BY.items():
+            if tag in after:
+                self.end_element(name, within)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
             self.end_block()
+        self.end_implied(tag)
         if tag in EMPTY:
             return
         place, silent = self.open[-1][1:] if self.open else (0, False)
@@ -97,16 +132,16 @@ class _Blocks(HTMLParser):
             elif AROUND_WORDS.search(named) or tag == "form" and place == 1:
                 place = 3
         self.open.append((tag, place, silent or hidden or tag in SILENT))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        self.end_element(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_element("head")
         if self.open and self.open[-1][2]:
             return
         self.text.append(data)

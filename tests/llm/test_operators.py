@@ -317,6 +317,20 @@ def test_articles_in_wrappers_named_like_surroundings():
     assert page_text.main_text(f"<body><div id='comments'>{article}</div>", tree) == ""
 
 
+def test_elements_without_end_tags():
+    tree = page_text.grow_tree(page_text.LABELLED)
+    long = "some words of a long paragraph " * 12
+    for page, expected in [
+            (f"<html><head><title>T</title><meta name=a><body><article><p>{long}</article>", long.strip()),
+            (f"<head><script>x()</script><article><p>{long}</article>", long.strip()),
+            (f"<article><p hidden>no<p>{long}<p>Short.</article>", f"{long.strip()}\n\nShort."),
+            (f"<article><ul><li hidden>no<li>one<li>two</ul><p>{long}</article>", f"one\n\ntwo\n\n{long.strip()}"),
+            (f"<article><table><tr hidden><td>no<tr><td>one<td hidden>no<td>two</table><p>{long}</article>", f"one\n\ntwo\n\n{long.strip()}"),
+            (f"<article><ul><li>one<ul><li hidden>no</ul>more</ul>{long}</article>", f"one\n\nmore\n\n{long.strip()}")]:
+        assert page_text.main_text(page, tree) == expected
+    assert page_text.main_text("<div><b></i>" * 100_000, tree) == ""
+
+
 # --- secrets ---
 
 def test_secrets_are_told_from_look_alikes(spark, odd, empty):
