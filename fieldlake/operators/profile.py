@@ -237,3 +237,24 @@ def describe_summaries(summaries: DataFrame, cols: Sequence[str], table_name: st
         F.lit(table_name).alias("table_name"), "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean", F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("stddev"),
         "min", *quartiles, "max")
+
+
+#: Binary logarithm of the values that a distinct summary keeps: counts up to it are exact, larger ones off by under 3% at 99.9% confidence.
+DISTINCT_BITS = 14
+
+
+def distinct_summaries(df: DataFrame, group: str, value: str, load: str = "_load_id") -> DataFrame:
+    """Per load and group, a summary of the different values, of fixed size, that can be merged and intersected."""
+    return df.groupBy(F.col(load).alias("load_id"), group).agg(F.theta_sketch_agg(value, DISTINCT_BITS).alias("distinct"))
+
+
+def shared_values(summaries: DataFrame, group: str, chosen: str) -> DataFrame:
+    """For each group, about how many different values it has (``total``) and shares with the ``chosen`` group (``shared``).
+
+    Takes the summaries of any set of loads; no row is read again. An overlap is
+    off by the same share of both groups' values together as their count is.
+    """
+    merged = summaries.groupBy(group).agg(F.theta_union_agg("distinct", DISTINCT_BITS).alias("distinct"))
+    other = merged.where(F.col(group) == chosen).select("distinct").scalar()
+    return merged.select(group, F.theta_sketch_estimate("distinct").alias("total"),
+                         F.coalesce(F.theta_sketch_estimate(F.theta_intersection("distinct", other)), F.lit(0).cast("long")).alias("shared"))

@@ -35,6 +35,8 @@ RUN_TS = dt.datetime(2026, 5, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
 LOAD_ID = 1
 # Default species of the yearly occurrence slice.
 DEFAULT_SPECIES = "Merulopsis magnicauda"
+# Default state that others are compared with.
+DEFAULT_STATE = "Texas"
 # Default reference date of the trailing-days checklist window.
 DEFAULT_AS_OF = dt.date(2026, 4, 30)
 # Default birds of the approach-trial selection.
@@ -210,6 +212,11 @@ def profile_describe_approx(spark: SparkSession, root: str, out: str | None = No
     return reports.profile_describe_approx(Lake(spark, root, out, RUN_TS))
 
 
+def shared_observers(spark: SparkSession, root: str, state: str = DEFAULT_STATE, out: str | None = None) -> DataFrame:
+    """Estimated observers of each state, and those who report from ``state`` too, from summaries kept for each load in ``out``."""
+    return reports.shared_observers(Lake(spark, root, out, RUN_TS), state)
+
+
 def profile_time_coverage(spark: SparkSession, root: str) -> DataFrame:
     return reports.profile_time_coverage(lake(spark, root))
 

@@ -4,7 +4,7 @@ analyses. Each function builds a lazy plan from a ``Lake``."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,20 +96,34 @@ def profile_describe(lake: Lake) -> DataFrame:
     return _union(parts)
 
 
+def _summaries(lake: Lake, name: str, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored summaries of all loads of ``rows``; only loads without one are read."""
+    path, schema = lake.path("summaries", name), summarise(rows).schema
+    known = [r[0] for r in read_or_empty(lake.spark, path, schema).select("load_id").distinct().collect()]
+    new = rows.where(~F.col("_load_id").isin(known)) if known else rows
+    summarise(new).write.mode("append").parquet(path)
+    return read_or_empty(lake.spark, path, schema)
+
+
 def profile_describe_approx(lake: Lake) -> DataFrame:
-    """Like ``profile_describe``, from a stored summary of each load; only loads without one are read."""
+    """Like ``profile_describe``, from a stored summary of each load."""
     parts = []
     for t in ["occurrence_bronze", "checklist_bronze"]:
-        rows, path = lake.raw(t), lake.path("summaries", t)
+        rows = lake.raw(t)
         cols = profile.numeric_columns(rows, exclude=["_load_id"])
-        schema = profile.column_summaries(rows, cols).schema
-        known = [r[0] for r in read_or_empty(lake.spark, path, schema).select("load_id").distinct().collect()]
-        new = rows.where(~F.col("_load_id").isin(known)) if known else rows
-        profile.column_summaries(new, cols).write.mode("append").parquet(path)
-        parts.append(profile.describe_summaries(read_or_empty(lake.spark, path, schema), cols, t))
+        summaries = _summaries(lake, t, rows, lambda new: profile.column_summaries(new, cols))
+        parts.append(profile.describe_summaries(summaries, cols, t))
     return _union(parts)
 
 
+def shared_observers(lake: Lake, state: str) -> DataFrame:
+    """How many observers report from each state, and how many of them from ``state`` too, by summaries of each load."""
+    summaries = _summaries(lake, "observers", lake.raw("occurrence_bronze"),
+                           lambda new: profile.distinct_summaries(new, "state_province", "recorded_by"))
+    return profile.shared_values(summaries, "state_province", state).select(
+        F.col("state_province").alias("state"), F.col("total").alias("observers"), F.col("shared").alias("shared_observers"))
+
+
 def profile_time_coverage(lake: Lake) -> DataFrame:
     return _union([profile.time_coverage(lake.raw("occurrence_bronze"), "occurrence_bronze", "event_date"),
                    profile.time_coverage(lake.raw("checklist_bronze"), "checklist_bronze", "obs_dt")])
