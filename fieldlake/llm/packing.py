@@ -25,53 +25,82 @@ from fieldlake.llm.common import stored
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: A Python worker remembers the ids of up to twice so many words, and the longest word that it remembers.
 KNOWN_WORDS, KNOWN_CHARS = 600_000, 64
-_tokenizers: dict[str, tuple] = {}
-
-
-def _encoded(words: list[str], tokenizer) -> Iterator[bytes]:
-    """Ids of each word; words are encoded many at once, with a special token between them."""
-    special = next((t for t in tokenizer.get_added_tokens_decoder().items() if t[1].special), None)
-    for at in range(0, len(words), 512):
-        some = words[at:at + 512]
-        joined = special and not any(special[1].content[0] in w for w in some)
-        texts = [special[1].content.join(some)] if joined else some
-        for code in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids = np.array(code.ids, "<u4")
-            flat = ids.tobytes()
-            cuts = 4 * np.flatnonzero(ids == special[0]) if joined else []
-            start = 0
-            for end in [*cuts, len(flat)]:
+#: A sign of one token that texts hardly ever hold; it keeps words apart that are encoded together.
+BETWEEN = "\x7f"
+
+
+class WordIds(dict[str, bytes]):
+    """Ids of the words met lately; a word that isn't known gives None and is noted in ``missed``."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.older: dict[str, bytes] = {}
+        self.missed: list[str] = []
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self.older.get(word)
+        if ids is None:
+            self.missed.append(word)
+        else:
+            self[word] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Let go of words not met since the last ``KNOWN_WORDS`` others, so common ones stay."""
+        if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+
+    def encoded(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word; many words are encoded at once."""
+        encode = lambda texts: [np.array(c.ids, "<u4") for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        mark = encode([BETWEEN])[0]
+        for at in range(0, len(words), 512):
+            some = words[at:at + 512]
+            ids = encode([f" {BETWEEN} ".join(some)])[0]
+            cuts = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            if len(cuts) != len(some) - 1:
+                yield from (own.tobytes() for own in encode(some))
+                continue
+            flat, start = ids.tobytes(), 0
+            for end in [*(4 * cuts).tolist(), len(flat)]:
                 yield flat[start:end]
                 start = end + 4
 
 
+_known: dict[str, WordIds] = {}
+
+
 def token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit numbers.
 
     The tokenizer must drop white space and never join text across it. Then a
     text's ids are those of its words in a row, and repeated words are looked up.
-    Words not seen since the last ``KNOWN_WORDS`` others are forgotten, so common ones stay.
     """
-    if tokenizer_file not in _tokenizers:
-        from tokenizers import Tokenizer
-
-        _tokenizers[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), {}, {})
-    tokenizer, known, older = _tokenizers[tokenizer_file]
-    if len(known) > KNOWN_WORDS:
-        known, older = {}, known
-        _tokenizers[tokenizer_file] = (tokenizer, known, older)
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = []
-    for word in set().union(*split).difference(known):
-        if word in older:
-            known[word] = older[word]
-        else:
-            new.append(word)
-    long = {}
-    for word, ids in zip(new, _encoded(new, tokenizer)):
-        (known if len(word) <= KNOWN_CHARS else long)[word] = ids
-    find = (lambda w: long[w] if w in long else known[w]) if long else known.__getitem__
-    return [b"".join(map(find, words)) for words in split]
+    if tokenizer_file not in _known:
+        _known[tokenizer_file] = WordIds(tokenizer_file)
+    known = _known[tokenizer_file]
+    known.forget()
+    found, ends = [], []
+    for text in texts:
+        found.append(list(map(known.__getitem__, text.replace("\n", " ").split(" "))))
+        ends.append(len(known.missed))
+    missed, known.missed = known.missed, []
+    new = list(dict.fromkeys(missed))
+    ids_of = dict(zip(new, known.encoded(new)))
+    known.update((word, ids) for word, ids in ids_of.items() if len(word) <= KNOWN_CHARS)
+    out, start = [], 0
+    for own, end in zip(found, ends):
+        at = -1
+        for word in missed[start:end]:
+            at = own.index(None, at + 1)
+            own[at] = ids_of[word]
+        start = end
+        out.append(b"".join(own))
+    return out
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
