@@ -23,7 +23,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: The part of a number that its pattern leaves to check: parts up to 255, the Luhn sum, the count of digits.
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Starting only where a run of digits does changes no match and keeps long runs from being read again and again.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -33,12 +34,16 @@ HINT = re.compile(r"[0-9@]")
 WINDOW, STEP = 96, 64
 HIDDEN, TAGS = 16, len(KINDS) + 1
 #: Windows that are read at once.
-SOME = 1024
+SOME = 256
 #: Characters by themselves in the model's alphabet; letters, digits, spaces and all others are one class each.
 SIGNS = "@.+-()_%:/,#"
 CLASSES = len(SIGNS) + 6
 
 
+#: A digit beside a number, with at most one joining sign between: the number is part of a longer one.
+_GOES_ON = re.compile(r"[0-9][.-]?\Z"), re.compile(r"[.-]?[0-9]")
+
+
 def luhn(digits: str) -> bool:
     twice = [int(d) * 2 for d in digits[-2::-2]]
     return (sum(int(d) for d in digits[::-2]) + sum(n - 9 * (n > 9) for n in twice)) % 10 == 0
@@ -237,11 +242,13 @@ def labelled_texts(n: int = 3000, seed: int = 3) -> tuple[list[str], list[list[t
         if kind == "ip":
             return kind, pick(".", ".", ".", " . ").join(str(random.integers(0, 256)) for _ in range(4))
         if kind == "card":
-            return kind, pick("", "", " ", "-").join(digits(4) for _ in range(4))
+            number = digits(15)
+            number += next(d for d in "0123456789" if luhn(number + d))
+            return kind, pick("", "", " ", "-").join(number[i:i + 4] for i in range(0, 16, 4))
         if kind == "phone":
             return kind, pick("+1 ", "+44 ", "", "") + pick(f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}")
         return None, pick(digits(random.integers(1, 6)), f"{digits(1)}.{digits(1)}", f"{digits(4)}-{digits(2)}-{digits(2)}",
-                          f"{digits(2)}:{digits(2)}", f"v{digits(1)}.{digits(2)}.{digits(1)}", letters(3) + digits(8) + letters(4) + digits(9))
+                          f"{digits(2)}:{digits(2)}", f"v{digits(1)}.{digits(2)}.{digits(1)}", f"{pick('978-', '979-', '')}{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}", letters(3) + digits(8) + letters(4) + digits(9))
 
     texts, spans = [], []
     for _ in range(n):
@@ -261,61 +268,84 @@ def labelled_texts(n: int = 3000, seed: int = 3) -> tuple[list[str], list[list[t
     return texts, spans
 
 
-def _windows(text: str) -> list[int]:
-    """Starts of the windows that hold a digit or an at sign; no other window can hold personal data of these kinds."""
-    last = max(0, -(-(len(text) - WINDOW) // STEP))
-    numbers: set[int] = set()
-    match = HINT.search(text)
-    while match:
+def _last_window(text: str) -> int:
+    return max(0, -(-(len(text) - WINDOW) // STEP))
+
+
+def _windows(text: str) -> set[int]:
+    """Numbers of the windows that hold a digit or an at sign."""
+    last, numbers = _last_window(text), set()
+    for match in HINT.finditer(text):
         at = match.start()
-        first = max(0, -(-(at - WINDOW + 1) // STEP))
-        numbers.update(range(first, min(at // STEP, last) + 1))
-        match = HINT.search(text, at + 1)
-    return [STEP * i for i in sorted(numbers)]
+        numbers.update(range(max(0, -(-(at - WINDOW + 1) // STEP)), min(at // STEP, last) + 1))
+    return numbers
+
+
+def _decided(text: str, number: int) -> tuple[int, int]:
+    """The places in a window that it decides about; the first one starts with the text, the last one ends with it."""
+    margin = (WINDOW - STEP) // 2
+    start = STEP * number
+    return margin if number else 0, WINDOW - margin if number < _last_window(text) else len(text) - start
 
 
 def model_spans(texts: list[str], model: SpanModel) -> list[list[tuple[str, int, int]]]:
-    """Spans that the model finds in whole texts, reconciled over all windows."""
-    places = [(i, start) for i, text in enumerate(texts) for start in _windows(text)]
-    found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    margin, tags_of = (WINDOW - STEP) // 2, {}
-    for at in range(0, len(places), SOME):
-        some = places[at:at + SOME]
-        signs = np.full((WINDOW, len(some)), FILL, np.uint8)
-        for column, (i, start) in enumerate(some):
-            classes = character_classes(texts[i][start:start + WINDOW])
-            signs[:len(classes), column] = classes
-        for (i, start), tags in zip(some, model.decode(signs).T):
-            if tags.any():
-                tags_of.setdefault(i, []).append((start, tags))
-    for i, windows in tags_of.items():
-        # Each window decides from its margin on; the first one from the text's start, and one without a follower to its end.
-        runs: list[list[int]] = []
-        for start, tags in windows:
-            low = margin if start else 0
-            high = WINDOW - margin if start + WINDOW < len(texts[i]) else WINDOW
-            for place in np.flatnonzero(tags[low:high]) + low:
-                where, tag = int(start + place), int(tags[place])
-                if where >= len(texts[i]):
-                    break
-                if runs and runs[-1][2] == where and runs[-1][0] == tag:
-                    runs[-1][2] += 1
-                else:
-                    runs.append([tag, where, where + 1])
-        for tag, start, end in runs:
-            own = texts[i][start:end]
-            start, end = start + len(own) - len(own.lstrip(" .,\n")), end - len(own) + len(own.rstrip(" .,\n"))
-            beside = texts[i][max(0, start - 1):start] + texts[i][end:end + 1]
-            if not any(map(str.isalnum, beside)) and _plausible(KINDS[tag - 1], texts[i][start:end]):
-                found[i].append((KINDS[tag - 1], start, end))
+    """Spans that the model finds in whole texts, reconciled over all windows.
+
+    Only spans with a digit or an at sign can count, so reading starts with the
+    windows that hold one. Where a span reaches the edge of what a window
+    decides about, the window beyond is read too, and so on to the span's end.
+    The result is the same as if all windows were read.
+    """
+    tags_of: list[dict[int, np.ndarray]] = [{} for _ in texts]
+    places = [(i, number) for i, text in enumerate(texts) for number in sorted(_windows(text))]
+    while places:
+        beyond = set()
+        for at in range(0, len(places), SOME):
+            some = places[at:at + SOME]
+            signs = np.full((WINDOW, len(some)), FILL, np.uint8)
+            for column, (i, number) in enumerate(some):
+                classes = character_classes(texts[i][STEP * number:STEP * number + WINDOW])
+                signs[:len(classes), column] = classes
+            for (i, number), tags in zip(some, model.decode(signs).T):
+                low, high = _decided(texts[i], number)
+                tags_of[i][number] = tags[low:high]
+                if number and tags[low]:
+                    beyond.add((i, number - 1))
+                if number < _last_window(texts[i]) and tags[high - 1]:
+                    beyond.add((i, number + 1))
+        places = sorted((i, number) for i, number in beyond if number not in tags_of[i])
+    return [_joined(text, windows) if windows else [] for text, windows in zip(texts, tags_of)]
+
+
+def _joined(text: str, windows: dict[int, np.ndarray]) -> list[tuple[str, int, int]]:
+    """Spans of one text from what its windows decided."""
+    runs: list[list[int]] = []
+    for number, tags in sorted(windows.items()):
+        start = STEP * number + _decided(text, number)[0]
+        for place in np.flatnonzero(tags):
+            where, tag = int(start + place), int(tags[place])
+            if runs and runs[-1][2] == where and runs[-1][0] == tag:
+                runs[-1][2] += 1
+            else:
+                runs.append([tag, where, where + 1])
+    found = []
+    for tag, start, end in runs:
+        own = text[start:end]
+        start, end = start + len(own) - len(own.lstrip(" .,\n")), end - len(own) + len(own.rstrip(" .,\n"))
+        if _plausible(KINDS[tag - 1], text[start:end], text[max(0, start - 2):start], text[end:end + 2]):
+            found.append((KINDS[tag - 1], start, end))
     return found
 
 
-def _plausible(kind: str, found: str) -> bool:
-    """Whether a span has enough of what its kind is made of, so that a stray tag adds nothing."""
-    digits = sum(map(str.isdigit, found))
-    return {"email": "@" in found and len(found) >= 6, "ip": digits >= 4 and found.count(".") == 3,
-            "card": 13 <= digits <= 19, "phone": 8 <= digits <= 15}[kind]
+def _plausible(kind: str, found: str, before: str, after: str) -> bool:
+    """Whether a span passes the checks of its kind once white space is left out, and is no part of something longer."""
+    if before[-1:].isalnum() or after[:1].isalnum():
+        return False
+    if kind == "email":
+        return PATTERNS["email"].fullmatch("".join(found.split())) is not None
+    if _GOES_ON[0].search(before) or _GOES_ON[1].match(after):
+        return False
+    return (kind != "ip" or PATTERNS["ip"].fullmatch("".join(found.split())) is not None) and _valid(kind, "".join(found.split()))
 
 
 def all_spans(texts: list[str | None], model: SpanModel) -> list[tuple[list, list]]:
@@ -324,8 +354,12 @@ def all_spans(texts: list[str | None], model: SpanModel) -> list[tuple[list, lis
     out = []
     for text, more in zip(texts, model_spans(texts, model)):
         base = pattern_spans(text)
-        taken = sorted((start, end) for _, start, end in base)
-        free = [s for s in more if not any(start < s[2] and s[1] < end for start, end in taken)] if taken else more
+        free = more
+        if base and more:
+            taken = bytearray(len(text))
+            for _, start, end in base:
+                taken[start:end] = b"\1" * (end - start)
+            free = [s for s in more if not any(taken[s[1]:s[2]])]
         out.append((base, sorted(base + free, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return out
 
