@@ -133,5 +133,5 @@ def without_leaks(docs: DataFrame, items: DataFrame, words: int = 5, threshold:
 
     Documents without a ``doc_id`` can't be named by the search and are kept.
     """
-    dirty = leaks(docs, items, words, threshold).select(F.col("doc_id").alias("_dirty")).distinct()
-    return docs.join(dirty, docs["doc_id"] == F.col("_dirty"), "left_anti")
+    dirty = leaks(docs, items, words, threshold).select("doc_id").distinct()
+    return docs.join(dirty, "doc_id", "left_anti").select(docs.columns)

@@ -64,6 +64,7 @@ LABELLED = [
 
 #: Elements that may stand in a page's head; any other one, and text, ends it.
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+UNENDED = re.compile(r"<[A-Za-z/!?]")
 #: What ends a paragraph that is still open.
 AFTER_P = set("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
               "hgroup hr main menu nav ol p pre search section table ul".split())
@@ -150,8 +151,11 @@ class _Blocks(HTMLParser):
 
 
 def blocks(html: str | None) -> list[tuple[str, int, float, int]]:
+    html = html or ""
+    # After the last > no tag can end: what starts there as one is no text, and the parser would search to the end from each.
+    unended = UNENDED.search(html, html.rfind(">") + 1)
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(html[:unended.start()] if unended else html)
     parser.close()
     parser.end_block()
     return parser.blocks

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 NAMES = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth(?!ors?\b)|bearer)"
 #: What stands between the name of a setting and its value.
 _GIVEN = r"[\w-]{0,10}[\"'`]?\s{0,2}[:=]{1,2}>?\s{0,2}"
-#: A value of 6 or more characters after such a name: up to its closing quote, or to a space or the next setting of an address.
+#: A value of 6 or more characters after such a name: up to its closing quote, or to the next setting of an address or a
+#: space, without the signs before it. Each row of such signs is read once, whatever its length.
 _VALUE = (rf"(?<=[:=>\s\"'`])(?<=[:=]>?\s{{0,2}}[\"'`]?)(?:(?<={NAMES}{_GIVEN}\")[^\"\r\n]{{6,}}+(?=\")|(?<={NAMES}{_GIVEN}')[^'\r\n]{{6,}}+(?=')|"
           rf"(?<={NAMES}{_GIVEN}`)[^`\r\n]{{6,}}+(?=`)|"
-          rf"(?<={NAMES}{_GIVEN})(?![:=>])[^\s\"'`<>]{{6,}}?(?=[,;.)\]}}]*(?:[\s\"'`<>]|\z)|[&;][\w.-]+=))")
+          rf"(?<={NAMES}{_GIVEN})(?![:=>])[^\s\"'`<>]{{6,}}?"
+          rf"(?:(?<![,;.)\]}}])(?=[,;.)\]}}]*+(?:[\s\"'`<>]|\z))|(?=[&;][\w.-]++=)))")
 #: At least 16 characters in a row, with a digit among them; equals signs only fill up the end.
 _RUN = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{16,}+(?:=++(?![A-Za-z0-9+/_.-]))?"
 CANDIDATE = f"{_VALUE}|{_RUN}"

@@ -214,8 +214,9 @@ def without_copies(docs: DataFrame, words: int = 4, max_distance: int = 4, parts
     can't be told apart by the groups and are all kept.
     """
     groups = near_duplicates(docs.where("doc_id is not null"), words, max_distance, parts)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
-    left = docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
-    once = left.join(repeated, left["doc_id"] == F.col("_repeated"), "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, left["doc_id"] == F.col("_repeated"), "left_anti").unionByName(once)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Joining by the column's name leaves all other columns alone, whatever they are called.
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)

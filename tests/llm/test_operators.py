@@ -8,10 +8,12 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldlake.llm import (
     components, decontaminate, language_model, packing, page_text, personal_data, quality, secrets, simhash, toxicity,
@@ -93,6 +95,8 @@ def test_near_duplicates_of_odd_rows(odd, empty):
     kept = simhash.without_copies(odd)
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 5, 6]
     assert kept.columns == odd.columns
+    clashing = odd.withColumns({name: F.lit(1) for name in ("_copy", "_repeated", "component_id", "count")})
+    assert simhash.without_copies(clashing).count() == kept.count()
     assert simhash.near_duplicates(empty).count() == 0
 
 
@@ -125,6 +129,7 @@ def test_leaks_in_blocks_and_odd_rows(spark, odd, empty, monkeypatch):
     found = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(odd, items).collect()}
     assert found == {(1, 1), (None, 1), (1, 4), (None, 4)}
     assert 1 not in {r["doc_id"] for r in decontaminate.without_leaks(odd, items).collect()}
+    assert decontaminate.without_leaks(odd.withColumn("_dirty", F.lit(1)).withColumn("item_id", F.lit(1)), items).count() == 7
     assert decontaminate.leaks(empty, items).count() == decontaminate.leaks(odd, items.limit(0)).count() == 0
 
 
@@ -317,6 +322,13 @@ def test_articles_in_wrappers_named_like_surroundings():
     assert page_text.main_text(f"<body><div id='comments'>{article}</div>", tree) == ""
 
 
+def test_tags_without_an_end_take_linear_time():
+    for row in ("<a ", "<!--", "<a href='", "</p "):
+        began = time.process_time()
+        assert [b[0] for b in page_text.blocks("<p>text stays " + row * 100_000)] == ["text stays"]
+        assert time.process_time() - began < 5
+
+
 def test_elements_without_end_tags():
     tree = page_text.grow_tree(page_text.LABELLED)
     long = "some words of a long paragraph " * 12
@@ -361,6 +373,13 @@ def test_unquoted_settings_are_secrets(spark):
     assert sorted((r["doc_id"], r["value"]) for r in found) == [(0, key), (1, key), (2, key)]
 
 
+def test_long_rows_of_signs_after_a_setting(spark):
+    """Texts made up for this test: they would take hours if each sign were compared with all that follow."""
+    texts = ["password=" + ";" * 1_000_000, "password=abc9def8" + ")" * 1_000_000]
+    found = secrets.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["value"] for r in found.collect()] == ["abc9def8"]
+
+
 def test_short_and_digitless_settings_are_secrets(spark):
     # All passwords and keys are made up.
     right = [('password = "kX7!pq2@"', "kX7!pq2@"), ("DB_PASSWORD=Rt#9vLm$2w", "Rt#9vLm$2w"), ('secret: "QwZxNvBtRkLpYhGdSmCf"', "QwZxNvBtRkLpYhGdSmCf"),
