@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.operators import checks
-from fieldlake.plans import bronze, fetching, gold, movement, refresh, reports, silver, upsert
+from fieldlake.plans import bronze, fetching, gold, history, movement, refresh, reports, silver, upsert
 from fieldlake.plans.lake import SILVER_JOBS, Lake
 from fieldlake.plans.staging import EBIRD, GBIF
 from fieldlake.session import new_run_folder
@@ -309,6 +309,11 @@ def range_spread_map(spark: SparkSession, root: str, out: str | None = None) ->
     return movement.range_spread(lake(spark, root, out))
 
 
+def seasonal_movement(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Where the centre of the occupied area lies each month, and which cells were gained and lost."""
+    return movement.seasonal_movement(lake(spark, root, out))
+
+
 def cross_source_matches(spark: SparkSession, root: str, radius_km: float = 5.0, out: str | None = None) -> DataFrame:
     """Checklists that the occurrence feed may hold too: same day, nearby point."""
     return movement.cross_source_matches(lake(spark, root, out), radius_km)
@@ -500,6 +505,14 @@ def _merged_checklists(spark: SparkSession, root: str, out: str | None) -> upser
     return table
 
 
+def sighting_version_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All versions of each sighting over the Bronze loads; the history in ``out`` (default: a fresh folder)
+    takes in the loads that it lacks."""
+    raw = lake(spark, root).raw
+    return history.version_history(spark, out or new_run_folder(spark, "version_history"),
+                                   {"occurrences": raw("occurrence_bronze"), "checklists": raw("checklist_bronze")})
+
+
 def incremental_checklists(spark: SparkSession, root: str) -> DataFrame:
     """Stream checklist Bronze into its own Silver folder, each checklist once
     per 31-day period; a second run from the checkpoint adds nothing."""
