@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
+from pyspark.sql.types import (
+    ArrayType, BinaryType, DataType, DoubleType, FloatType, IntegerType, LongType, MapType, ShortType, StructType,
+    TimestampType, VariantType)
 
 from fieldlake.functions.dates import mixed_timestamp
 
@@ -50,14 +52,30 @@ def null_rates(df: DataFrame, table_name: str) -> DataFrame:
                          .cast("double").alias("null_rate"))
 
 
+def _exact_text(column: Column, kind: DataType) -> Column:
+    """A value as text that differs for different values; NULL is a text of its own, and zeros have no sign."""
+    if isinstance(kind, TimestampType):
+        column = F.unix_micros(column)
+    elif isinstance(kind, (DoubleType, FloatType)):
+        column = column + F.lit(0.0).cast(kind)
+    text = column if isinstance(kind, BinaryType) else column.cast("string")
+    # The length in front keeps neighbouring values apart.
+    return F.coalesce(F.concat(F.octet_length(text).cast("string").cast("binary"), F.lit(b":"), text.cast("binary")), F.lit(b"-"))
+
+
 def duplicate_count(df: DataFrame, table_name: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows that repeat an earlier identical row: sum over groups of (size - 1).
 
-    Grouping treats NULLs as equal, so rows holding NULLs still count; a
-    hot group of repeats is combined map-side before the shuffle.
+    Rows are grouped by a SHA-256 digest of their values, so a task holds a few
+    bytes for each row however long its texts are. NULLs count as equal, so
+    rows holding NULLs still count; a hot group of repeats is combined map-side
+    before the shuffle. Nested values are compared as they are.
     """
-    cols = list(cols or df.columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    fields = [df.schema[c] for c in cols or df.columns]
+    nested = [f.name for f in fields if isinstance(f.dataType, (ArrayType, MapType, StructType, VariantType))]
+    flat = [_exact_text(F.col(f.name), f.dataType) for f in fields if f.name not in nested]
+    digest = F.unhex(F.sha2(F.concat(F.lit(b""), *flat), 256))
+    groups = df.groupBy(digest.alias("_digest"), *nested).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
                       ).select(F.lit(table_name).alias("table_name"), "duplicate_rows")
 
