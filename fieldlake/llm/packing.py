@@ -11,7 +11,9 @@ among the pieces of that length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +29,51 @@ PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 KNOWN_WORDS, KNOWN_CHARS = 600_000, 64
 #: A sign of one token that texts hardly ever hold; it keeps words apart that are encoded together.
 BETWEEN = "\x7f"
+#: Letters, in lower case, and signs of texts that a tokenizer like CLIP's only lower-cases and splits.
+LETTERS, SIGNS = "a-zß-öø-ÿ", r"""!-/:;=-@\[-`{-~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞€"""
+PLAIN = re.compile(rf"[A-ZÀ-ÖØ-Þ{LETTERS}0-9{SIGNS} \t\n\r\xa0]*")
+PART = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[{SIGNS}]+")
+#: The settings of tokenizers that lower-case and split words as CLIP does.
+CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+CLIP_SETTINGS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": CLIP_PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "post_processor": None,
+}
+
+
+class PartIds:
+    """Ids of the parts of plain texts, which need no more than the model of a tokenizer like CLIP's."""
+
+    def __init__(self, tokenizer, suffix: str) -> None:
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer(tokenizer.model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        #: Whether a token ends a part.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encoded(self, parts: list[str]) -> list[bytes] | None:
+        """Ids of each part, or None if some part has no token that ends it."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        flat = ids.tobytes()
+        return [flat[start:end] for start, end in zip([0, *ends], ends)] if len(ends) == len(parts) else None
+
+
+def part_ids(tokenizer) -> PartIds | None:
+    """What encodes parts of plain texts, if the tokenizer's settings are CLIP's."""
+    settings = json.loads(tokenizer.to_str())
+    suffix = settings["model"].get("end_of_word_suffix")
+    if not suffix or settings["model"].get("dropout") or any(settings[name] != value for name, value in CLIP_SETTINGS.items()):
+        return None
+    return None if any(PLAIN.fullmatch(token["content"]) for token in settings["added_tokens"]) else PartIds(tokenizer, suffix)
 
 
 class WordIds(dict[str, bytes]):
@@ -37,6 +84,7 @@ class WordIds(dict[str, bytes]):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.parts = part_ids(self.tokenizer)
         self.older: dict[str, bytes] = {}
         self.missed: list[str] = []
 
@@ -70,6 +118,21 @@ class WordIds(dict[str, bytes]):
                 yield flat[start:end]
                 start = end + 4
 
+    def split(self, text: str) -> list[str]:
+        """The text's words, or the parts of a plain text: there are fewer different ones."""
+        return PART.findall(text.lower()) if self.parts and PLAIN.fullmatch(text) else text.replace("\n", " ").split(" ")
+
+    def new(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words and parts that aren't known."""
+        parts = list(filter(PART.fullmatch, words)) if self.parts else []
+        ids: dict[str, bytes] = {}
+        for at in range(0, len(parts), 512):
+            some = parts[at:at + 512]
+            ids.update(zip(some, self.parts.encoded(some) or self.encoded(some)))
+        others = [word for word in words if word not in ids]
+        ids.update(zip(others, self.encoded(others)))
+        return ids
+
 
 _known: dict[str, WordIds] = {}
 
@@ -86,11 +149,10 @@ def token_bytes(texts: list[str], tokenizer_file: str) -> list[bytes]:
     known.forget()
     found, ends = [], []
     for text in texts:
-        found.append(list(map(known.__getitem__, text.replace("\n", " ").split(" "))))
+        found.append(list(map(known.__getitem__, known.split(text))))
         ends.append(len(known.missed))
     missed, known.missed = known.missed, []
-    new = list(dict.fromkeys(missed))
-    ids_of = dict(zip(new, known.encoded(new)))
+    ids_of = known.new(list(dict.fromkeys(missed)))
     known.update((word, ids) for word, ids in ids_of.items() if len(word) <= KNOWN_CHARS)
     out, start = [], 0
     for own, end in zip(found, ends):
