@@ -1,37 +1,35 @@
-"""Stupid-backoff language-model scores, computed as joins over n-gram counts.
+"""Stupid-backoff language-model scores, computed from counts of words and pairs of words.
 
 The corpus is its own language model: a document is scored with the counts of
 all other documents. A word costs the share of its predecessor's uses that it
 follows; where no other document has the pair, 0.4 times the word's own share.
 A word that no other document has counts as 0.4 uses.
 
-Every word has its own count. Frequent words are numbered and sent to every
-task: a share of the corpus decides, so there is a bounded number of them. All
-others go by a hash; their counts are summed in partitions by that hash and
-joined to the documents that have them. Pairs of very common words are bounded
-too. All other pairs are exploded and shuffled by their hash, where each row is
-joined to its pair's count; none of them can be common enough to fill a task.
+Texts are gathered in blocks of about a million words. A block asks once for
+each different word and pair in it, by hash; the hashes are dealt over parts,
+where the uses in all blocks are added up, and the sums go back to the blocks
+in the order of the questions. So a common pair is one question from each
+block, however many documents have it, and no part grows with the corpus.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.common import stored
 
-#: Share of all words from which a word is frequent: there are at most 500,000.
-RARE = 2e-6
-#: Share from which a word is very common: there are at most 500.
-COMMON = 2e-3
+#: Words in a block of texts.
+BLOCK = 1_000_000
+#: Words of the corpus for each part of the hashes.
+PART = 1_000_000
 BACKOFF = 0.4
 _WORD = re.compile(r"\w+")
 
@@ -40,71 +38,82 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _rows(counts: Counter[str]) -> Iterator[pd.DataFrame]:
-    items = iter(counts.items())
-    while some := list(itertools.islice(items, 20_000)):
-        yield pd.DataFrame(some, columns=["word", "n"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: the zeros of small numbers compress to nothing."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, its uses in all texts."""
+def _unpacked(data: bytes, kind: type[np.unsignedinteger]) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(_words(text))
-            if len(counts) > 500_000:
-                yield from _rows(counts)
-                counts.clear()
-        yield from _rows(counts)
 
-    return docs.select("text").mapInPandas(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+class _Numbers(dict[str, int]):
+    """Words numbered as they come."""
 
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
 
-class Numbers(dict[str, int]):
-    """Numbers of the frequent words, from 0; any other word gets a negative hash."""
 
-    def __missing__(self, word: str) -> int:
-        return ~(xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1)
-
-
-class Vocabulary:
-    """Frequent words of the corpus by falling count."""
-
-    def __init__(self, counts: DataFrame) -> None:
-        self.total = counts.agg(F.sum("n")).first()[0] or 0
-        known = sorted(counts.where(F.col("n") >= max(2.0, RARE * self.total)).collect(), key=lambda r: (-r["n"], r["word"]))
-        self.number = Numbers((r["word"], i) for i, r in enumerate(known))
-        self.count = np.array([r["n"] for r in known], np.int64)
-        #: Very common words have the numbers below this one.
-        self.common = int((self.count >= COMMON * self.total).sum())
-
-    def numbers(self, text: str | None) -> np.ndarray:
-        words = _words(text)
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-
-    def uses_elsewhere(self, words: np.ndarray, rare: np.ndarray | None) -> np.ndarray:
-        """How often other documents have each word; ``rare`` holds hashes and their counts by turns."""
-        word, place, own = np.unique(words, return_inverse=True, return_counts=True)
-        uses = own.copy()
-        first = int(np.searchsorted(word, 0))
-        uses[first:] = self.count[word[first:]]
-        if rare is not None:
-            counted = np.asarray(rare, np.int64).reshape(-1, 2)
-            at = np.searchsorted(word, counted[:, 0])
-            # Rows that repeat a document's id share the list, so it may hold words of another row.
-            here = word[np.minimum(at, len(word) - 1)] == counted[:, 0]
-            uses[at[here]] = counted[here, 1]
-        return (uses - own)[place]
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """Each pair of neighbours as one number: exact for two frequent words, else a hash."""
-    left, right = words[:-1], words[1:]
-    mixed = left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = ((mixed ^ mixed >> np.uint64(32)) + right.view(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.where((left >= 0) & (right >= 0), left << 32 | right, (mixed ^ mixed >> np.uint64(29)).view(np.int64))
+def blocks(docs: DataFrame) -> DataFrame:
+    """Texts by the block: ``doc_ids``, ``lengths`` in words, the numbered ``words`` of all, and by number their ``hashes``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 32
+        numbers, ids, parts, n, done = _Numbers(), [], [], 0, 0
+
+        def block() -> pd.DataFrame:
+            hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in numbers), np.uint64, len(numbers))
+            return pd.DataFrame({"block": [first + done], "n_words": [n], "doc_ids": [np.array(ids, np.int64)],
+                                 "lengths": [np.array([len(p) for p in parts], np.int64)],
+                                 "words": [_packed(np.concatenate(parts))], "hashes": [hashes.tobytes()]})
+
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                words = _words(text)
+                ids.append(doc_id)
+                parts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+                n += len(words)
+                if max(n, len(ids)) >= BLOCK:
+                    yield block()
+                    numbers, ids, parts, n, done = _Numbers(), [], [], 0, done + 1
+        if ids:
+            yield block()
+
+    return docs.mapInPandas(run, "block long, n_words long, doc_ids array<long>, lengths array<long>, words binary, hashes binary")
+
+
+class Block:
+    """A block's words and pairs of neighbours within a document, and the hashes it asks for in rising order."""
+
+    def __init__(self, lengths: np.ndarray, words: bytes, hashes: bytes) -> None:
+        self.words, word = _unpacked(words, np.uint32).astype(np.int64), np.frombuffer(hashes, np.uint64)
+        self.doc = np.repeat(np.arange(len(lengths)), lengths)
+        #: Places of words that another one of the same document follows.
+        self.left = np.flatnonzero(self.doc[1:] == self.doc[:-1])
+        pair, self.pairs, n = np.unique(self.words[self.left] << 32 | self.words[self.left + 1], return_inverse=True, return_counts=True)
+        mixed = word[pair >> 32] * np.uint64(0x9E3779B97F4A7C15)
+        mixed = ((mixed ^ mixed >> np.uint64(32)) + word[pair & 0xFFFFFFFF]) * np.uint64(0xBF58476D1CE4E5B9)
+        keys = np.concatenate((word, mixed ^ mixed >> np.uint64(29)))
+        self.n_words, self.order = len(word), np.argsort(keys)
+        self.keys = keys[self.order]
+        self.uses = np.concatenate((np.bincount(self.words, minlength=len(word)), n))[self.order]
+
+    def _elsewhere(self, whole: np.ndarray, doc: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For each item, its uses in all documents but its own."""
+        _, at, own = np.unique(doc * len(whole) + items, return_inverse=True, return_counts=True)
+        return whole[items] - own[at]
+
+    def totals(self, answers: np.ndarray, corpus: int, lengths: np.ndarray) -> np.ndarray:
+        """Each document's sum of logarithms, from the uses of ``keys`` in the whole corpus of so many words."""
+        whole = np.empty(len(answers), np.int64)
+        whole[self.order] = answers
+        doc = self.doc[self.left]
+        word = self._elsewhere(whole[:self.n_words], self.doc, self.words)
+        pair = self._elsewhere(whole[self.n_words:], doc, self.pairs)
+        alone = np.log(BACKOFF * np.maximum(word[self.left + 1], BACKOFF)) - np.log(np.maximum(corpus - lengths, 1))[doc]
+        seen = np.log(np.maximum(pair, 1)) - np.log(np.maximum(word[self.left], 1))
+        return np.bincount(doc, np.where(pair > 0, seen, alone), len(lengths))
 
 
 def scores(docs: DataFrame) -> DataFrame:
@@ -115,95 +124,36 @@ def scores(docs: DataFrame) -> DataFrame:
     that repeat a ``doc_id`` are one document; rows without one are left out.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    vocabulary = Vocabulary(word_counts(docs))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "words": [shared.value.numbers(t) for t in part["text"]]})
-
-    # The texts are split and looked up once; the next steps read numbers.
-    docs = stored(docs.mapInPandas(encode, "doc_id long, words array<long>"), "word-numbers")
+    # Stored, because questions and answers must meet the same blocks.
+    texts = stored(blocks(docs), "text-blocks")
+    corpus = texts.agg(F.sum("n_words")).first()[0] or 0
+    bits = max(1, (corpus // PART).bit_length())
 
-    def common_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
-        total = np.zeros(own.common ** 2, np.int64)
-        for batch in batches:
-            for words in batch["words"]:
-                left, right = words[:-1], words[1:]
-                both = (left >= 0) & (left < own.common) & (right >= 0) & (right < own.common)
-                total += np.bincount(left[both] * own.common + right[both], minlength=len(total)) if both.any() else 0
-        pair = np.flatnonzero(total)
-        yield pd.DataFrame({"pair": pair, "n": total[pair]})
-
-    rows = docs.mapInPandas(common_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    table = np.zeros(vocabulary.common ** 2, np.int64)
-    table[[r["pair"] for r in rows]] = [r["n"] for r in rows]
-    common = docs.sparkSession.sparkContext.broadcast(table)
-
-    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                found = [np.unique(words[words < 0], return_counts=True) for words in part["words"]]
-                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(word) for word, _ in found]),
-                                    "word": np.concatenate([word for word, _ in found]), "n": np.concatenate([n for _, n in found])})
-
-    # A window joins counts to rows with one shuffle; grouping and joining again would take two.
-    rare = (docs.mapInPandas(rare_words, "doc_id long, word long, n int")
-            .withColumn("whole", F.sum("n").over(Window.partitionBy("word"))).where("whole > n")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("word", "whole"))).alias("rare")))
-    docs = docs.join(rare, "doc_id", "left")
-
-    def weighed(words: np.ndarray, rare: np.ndarray | None) -> tuple[np.ndarray, ...]:
-        """Each different pair: its number, place among the very common ones or -1, uses, and two logarithms.
-
-        The first is the pair's score if no other document has it; the second
-        is what the logarithm of the others' uses adds to, to get from there to
-        the score of a seen pair. It is NaN if another document can't have it.
-        """
-        own = shared.value
-        pair, at, n = np.unique(_pairs(words), return_index=True, return_counts=True)
-        uses = own.uses_elsewhere(words, rare)
-        left, right = words[at], words[at + 1]
-        both = (left >= 0) & (left < own.common) & (right >= 0) & (right < own.common)
-        alone = np.log(BACKOFF) + np.log(np.maximum(uses[at + 1], BACKOFF)) - np.log(max(own.total - len(words), 1))
-        seen = np.where((uses[at] > 0) & (uses[at + 1] > 0), -np.log(np.maximum(uses[at], 1)) - alone, np.nan)
-        return pair, np.where(both, left * own.common + right, -1), n, alone, seen
-
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each document's pairs that aren't two very common words and that another document may have."""
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                found = []
-                for doc_id, words, rare in batch.iloc[at:at + 256].itertuples(index=False):
-                    if len(words) > 1:
-                        pair, place, n, _, seen = weighed(words, rare)
-                        sent = (place < 0) & ~np.isnan(seen)
-                        found.append((np.full(sent.sum(), doc_id, np.int64), pair[sent], n[sent], seen[sent]))
-                if found:
-                    yield pd.DataFrame(dict(zip(("doc_id", "pair", "n", "seen"), map(np.concatenate, zip(*found)))))
-
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each document's sum as if only its very common pairs were seen elsewhere; they need no shuffle."""
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for doc_id, words, rare in batch.itertuples(index=False):
-                total = 0.0
-                if len(words) > 1:
-                    _, place, n, alone, seen = weighed(words, rare)
-                    total = float(n @ alone)
-                    place, n, seen = place[place >= 0], n[place >= 0], seen[place >= 0]
-                    others = common.value[place] - n
-                    total += float((n * (seen + np.log(np.maximum(others, 1))))[others > 0].sum())
-                found.append((doc_id, max(len(words) - 1, 0), total))
-            yield pd.DataFrame(found, columns=["doc_id", "n_pairs", "total"])
-
-    joined = (docs.mapInPandas(explode, "doc_id long, pair long, n int, seen float")
-              .withColumn("whole", F.sum("n").over(Window.partitionBy("pair"))).where("whole > n")
-              .select("doc_id", F.lit(0).cast("long").alias("n_pairs"), F.expr("n * (seen + ln(whole - n))").alias("total")))
-    return (joined.union(docs.mapInPandas(summed, "doc_id long, n_pairs long, total double"))
+            for number, *texts in batch.itertuples(index=False):
+                own = Block(*texts)
+                part, start = np.unique(own.keys >> np.uint64(64 - bits), return_index=True)
+                ends = [*start[1:], len(own.keys)]
+                yield pd.DataFrame({"block": number, "part": part.astype(np.int64),
+                                    "keys": [_packed(np.diff(own.keys[a:b], prepend=np.uint64(0))) for a, b in zip(start, ends)],
+                                    "uses": [_packed(own.uses[a:b].astype(np.uint32)) for a, b in zip(start, ends)]})
+
+    def add_up(asked: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
+        at = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        whole = np.bincount(at, np.concatenate([_unpacked(n, np.uint32) for n in asked["uses"]])).astype(np.uint64)[at]
+        ends = np.cumsum([len(k) for k in keys])
+        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "whole": [_packed(w) for w in np.split(whole, ends[:-1])]})
+
+    def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        doc_ids, lengths, words, hashes = texts[["doc_ids", "lengths", "words", "hashes"]].iloc[0]
+        whole = [_unpacked(w, np.uint64) for w in answers.sort_values("part")["whole"]]
+        total = Block(lengths, words, hashes).totals(np.concatenate([*whole, np.empty(0, np.uint64)]), corpus, lengths)
+        return pd.DataFrame({"doc_id": doc_ids, "n_pairs": np.maximum(lengths - 1, 0), "total": total})
+
+    answers = (texts.select("block", "lengths", "words", "hashes").mapInPandas(ask, "block long, part long, keys binary, uses binary")
+               .groupBy("part").applyInPandas(add_up, "block long, part long, whole binary"))
+    return (texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, n_pairs long, total double")
             .groupBy("doc_id").agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total").alias("total"))
             .select("doc_id", "n_pairs", F.expr("total / nullif(n_pairs, 0)").alias("score")))

@@ -196,7 +196,6 @@ def test_nearest_matches_brute_force(spark, monkeypatch):
 # --- language model ---
 
 def test_scores_match_brute_force(spark, odd, empty, monkeypatch):
-    monkeypatch.setattr(language_model, "COMMON", 0.05)
     random = np.random.default_rng(6)
     texts = {i: " ".join(f"w{int(w)}" for w in random.zipf(1.5, int(random.integers(0, 80))) if w < 200) for i in range(40)}
     own = {i: t.split() for i, t in texts.items()}
@@ -204,8 +203,9 @@ def test_scores_match_brute_force(spark, odd, empty, monkeypatch):
     total = sum(counts.values())
     pairs = Counter(p for t in own.values() for p in zip(t, t[1:]))
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    for rare in (language_model.RARE, 0.01):  # the second sends most counts by join
-        monkeypatch.setattr(language_model, "RARE", rare)
+    for size in (language_model.BLOCK, 100):  # the second makes many blocks and parts
+        monkeypatch.setattr(language_model, "BLOCK", size)
+        monkeypatch.setattr(language_model, "PART", size)
         found = {r["doc_id"]: r for r in language_model.scores(rows).collect()}
         for i, t in own.items():
             mine, uses = Counter(zip(t, t[1:])), counts - Counter(t)
