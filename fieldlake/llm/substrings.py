@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,10 +28,13 @@ WINDOW = 20
 SHARD = 2_000_000
 #: Bytes of text whose windows meet in one bucket, about 4 million windows.
 BUCKET = 1 << 25
+#: Windows of a bucket that are compared at a time.
+STEP = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Documents are given by their order (``docs`` and ``keys``) and the place of their first window in the shard.
 _SHARD = "shard long, docs array<long>, keys array<long>, firsts array<int>, places binary"
+_COLUMNS = ["bucket", "shard", "docs", "keys", "firsts", "places", "hashes"]
 
 
 class WordHashes(dict[bytes, int]):
@@ -64,7 +69,7 @@ def _packed(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
+def _unpacked(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
@@ -75,53 +80,77 @@ def _runs(starts: np.ndarray) -> np.ndarray:
     return np.stack((starts[np.concatenate(([0], cuts + 1))], starts[np.concatenate((cuts, [len(starts) - 1]))]), 1).ravel()
 
 
-def _shard(number: int, docs: list[tuple[int, int, np.ndarray]], window: int, buckets: int) -> pd.DataFrame:
+def _shard(number: int, docs: list[tuple[int, int, np.ndarray]], buckets: int) -> Iterator[pd.DataFrame]:
     """The different windows of some documents, one row for each bucket; then one row with those that repeat among these documents."""
     # Rows that repeat an id and a text are one document: their windows are no repeats of each other.
     docs = [row for _, row in sorted({row[:2]: row for row in docs}.items())]
     ids, keys = (np.array([row[i] for row in docs], np.int64) for i in (0, 1))
-    first = np.cumsum([0, *(len(row[2]) - window + 1 for row in docs)], dtype=np.int32)
-    hashes, place = np.unique(np.concatenate([window_hashes(row[2], window) for row in docs]), return_index=True)
-    rows = []
+    first = np.cumsum([0, *(len(row[2]) for row in docs)], dtype=np.int32)
+    hashes = np.concatenate([row[2] for row in docs])
+    del docs
+    place = np.argsort(hashes, kind="stable").astype(np.uint32)
+    hashes = hashes[place]
+    new = np.diff(hashes, prepend=~hashes[:1]) != 0
+    repeated = np.sort(place[~new])
+    hashes, place = hashes[new], place[new]
+    rows = [(number % buckets, number, ids, keys, first[:-1], _packed(repeated), None)]
     edges = np.searchsorted(hashes, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
+    held = 0
     for bucket, (low, high) in enumerate(zip(np.concatenate(([0], edges)), np.concatenate((edges, [len(hashes)])))):
         if low < high:
             doc = np.unique(np.searchsorted(first, place[low:high], "right") - 1)
-            rows.append((bucket, number, ids[doc], keys[doc], first[doc], _packed(place[low:high].astype(np.uint32)),
+            rows.append((bucket, number, ids[doc], keys[doc], first[doc], _packed(place[low:high]),
                          _packed(np.diff(hashes[low:high], prepend=np.uint64(0)))))
-    repeated = np.ones(first[-1], bool)
-    repeated[place] = False
-    rows.append((number % buckets, number, ids, keys, first[:-1], _packed(np.flatnonzero(repeated).astype(np.uint32)), None))
-    return pd.DataFrame(rows, columns=["bucket", "shard", "docs", "keys", "firsts", "places", "hashes"])
+            held += high - low
+        if held >= STEP:
+            yield pd.DataFrame(rows, columns=_COLUMNS)
+            rows, held = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=_COLUMNS)
 
 
-def _later(rows: pd.DataFrame) -> pd.DataFrame:
-    """The windows of one bucket that start earlier elsewhere, by shard; rows without hashes pass as they are."""
-    columns = ["shard", "docs", "keys", "firsts", "places"]
-    passed, rows = rows.loc[rows["hashes"].isna(), columns], rows[rows["hashes"].notna()]
-    if rows.empty:
+def _later(rows: pa.Table) -> pa.Table:
+    """The windows of one bucket that start earlier elsewhere, by shard; rows without hashes pass as they are.
+
+    Only a range of the hashes is compared at a time, so that memory hardly
+    exceeds that of the rows themselves, however many windows repeat.
+    """
+    hashes = [np.cumsum(_unpacked(h.as_buffer(), np.uint64), dtype=np.uint64) for h in rows["hashes"] if h.is_valid]
+    passed = rows.filter(pc.is_null(rows["hashes"])).select(_COLUMNS[1:-1])
+    if not hashes:
         return passed
-    hashes = np.concatenate([np.cumsum(_unpacked(h, np.uint64), dtype=np.uint64) for h in rows["hashes"]])
-    places = [_unpacked(p, np.uint32) for p in rows["places"]]
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), list(map(len, places)))
-    place = np.concatenate(places).astype(np.int32)
-    order = np.argsort(hashes)
-    same = np.diff(hashes[order]) == 0
-    order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-    order = order[np.argsort(row[order], kind="stable")]
-    hashes, place, parts = hashes[order], place[order], np.searchsorted(row[order], np.arange(len(rows) + 1))
-    doc, key, start = np.empty(len(order), np.int64), np.empty(len(order), np.int64), np.empty(len(order), np.int32)
-    for low, high, docs, keys, firsts in zip(parts, parts[1:], rows["docs"], rows["keys"], rows["firsts"]):
-        own = slice(low, high)
-        at = np.searchsorted(firsts, place[own], "right") - 1
-        doc[own], key[own], start[own] = docs[at], keys[at], place[own] - firsts[at]
-    order = np.lexsort((start, key, doc, hashes))
-    origin = order[np.maximum.accumulate(np.where(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0, np.arange(len(order)), 0))]
-    later = np.zeros(len(order), bool)
-    later[order] = (doc[order] != doc[origin]) | (key[order] != key[origin]) | (start[order] != start[origin])
-    found = [(shard, None, None, None, _packed(np.sort(place[low:high][later[low:high]]).astype(np.uint32)))
-             for low, high, shard in zip(parts, parts[1:], rows["shard"])]
-    return pd.concat([passed, pd.DataFrame(found, columns=columns)])
+    places = [_unpacked(p.as_buffer(), np.uint32) for p, h in zip(rows["places"], rows["hashes"]) if h.is_valid]
+    rows = rows.select(["shard", "docs", "keys", "firsts"]).filter(pc.is_valid(rows["hashes"])).combine_chunks()
+    # A place in any of the rows is the row's number, then the place in its shard. Documents are numbered in their order.
+    row = np.arange(len(rows) + 1) << 32
+    docs, keys, firsts = (pc.list_flatten(rows[name]).to_numpy() for name in ("docs", "keys", "firsts"))
+    firsts = np.repeat(row[:-1], pc.list_value_length(rows["firsts"]).to_numpy()) + firsts
+    order = np.lexsort((keys, docs))
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum((np.diff(docs[order], prepend=0) != 0) | (np.diff(keys[order], prepend=0) != 0))
+    least, most = int(min(h[0] for h in hashes)), int(max(h[-1] for h in hashes))
+    steps = math.ceil(sum(map(len, hashes)) / STEP)
+    edges = np.array([least + (most - least) * i // steps for i in range(1, steps)], np.uint64)
+    cuts = [np.concatenate(([0], np.searchsorted(h, edges), [len(h)])) for h in hashes]
+    found = []
+    for step in range(steps):
+        own = [slice(*cut[step:step + 2]) for cut in cuts]
+        some = np.concatenate([h[o] for h, o in zip(hashes, own)])
+        place = np.concatenate([r + p[o] for r, p, o in zip(row, places, own)])
+        order = np.argsort(some)
+        same = np.diff(some[order]) == 0
+        order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
+        some, place = some[order], place[order]
+        doc = np.searchsorted(firsts, place, "right") - 1
+        start = (number[doc] << 32) + place - firsts[doc]
+        order = np.lexsort((start, some))
+        some, place, start = some[order], place[order], start[order]
+        origin = np.maximum.accumulate(np.where(np.diff(some, prepend=~some[:1]) != 0, np.arange(len(some)), 0))
+        found.append(place[start != start[origin]])
+    places = np.sort(np.concatenate(found))
+    parts = np.split(places.astype(np.uint32), np.searchsorted(places, row[1:-1]))
+    found = pa.table({"shard": rows["shard"], "places": pa.array(map(_packed, parts), pa.binary())})
+    return pa.concat_tables([passed, found], promote_options="default").select(passed.column_names)
 
 
 def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
@@ -151,16 +180,16 @@ def marked_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for doc, key, text in zip(batch["doc"], batch["key"], batch["text"]):
                 words = known.of(_words(text))
                 if len(words) >= window:
-                    some.append((doc, key, words))
+                    some.append((doc, key, window_hashes(words, window)))
                     n += len(words)
                 if n >= SHARD:
-                    yield _shard(number, some, window, buckets)
+                    yield from _shard(number, some, buckets)
                     some, n, number = [], 0, number + 1
         if some:
-            yield _shard(number, some, window, buckets)
+            yield from _shard(number, some, buckets)
 
     return (docs.select("doc", "key", "text").mapInPandas(run, f"bucket int, {_SHARD}, hashes binary")
-            .repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_later, _SHARD)
+            .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_later, _SHARD)
             .groupBy("shard").applyInPandas(_by_document, "doc long, key long, runs array<int>")
             .groupBy("doc", "key").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from fieldlake.llm import substrings
@@ -32,6 +36,7 @@ def found(docs, **options):
 def test_removal_matches_brute_force(spark, monkeypatch, shard, bucket):
     monkeypatch.setattr(substrings, "SHARD", shard)
     monkeypatch.setattr(substrings, "BUCKET", bucket)
+    monkeypatch.setattr(substrings, "STEP", shard)
     random = np.random.default_rng(5)
     passages = [[f"p{i}w{j}" for j in random.integers(0, 50, random.integers(5, 60))] for i in range(6)]
     docs = []
@@ -57,3 +62,15 @@ def test_odd_rows(spark):
 def test_removal_intervals_are_maximal():
     assert substrings.removal_intervals(30, np.array([12, 12, 3, 4, 5, 7]), 5).tolist() == [[3, 17]]
     assert substrings.removal_intervals(30, np.array([0, 0, 25, 25]), 5).tolist() == [[0, 5], [25, 30]]
+
+
+def test_memory_of_a_bucket_follows_its_rows(monkeypatch):
+    monkeypatch.setattr(substrings, "STEP", 1 << 14)
+    hashes = substrings.window_hashes(np.random.default_rng(6).integers(0, 2**64, 200_000, np.uint64))
+    rows = pa.Table.from_pandas(pd.concat(rows for doc in range(4) for rows in substrings._shard(doc, [(doc, doc, hashes)], 1)), preserve_index=False)
+    tracemalloc.start()
+    found = substrings._later(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(p.as_buffer()) for p in found["places"]) == 3 * 4 * len(hashes)
+    assert peak < 3 * rows.nbytes
