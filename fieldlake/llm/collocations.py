@@ -79,6 +79,18 @@ def _set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _order(keys: np.ndarray, most: int) -> np.ndarray:
+    """The stable order of whole numbers of up to ``most``. Sorting them with their places behind them is fastest, if both fit into 64 bits."""
+    bits = len(keys).bit_length()
+    if most.bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    keys = keys << bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    keys &= (1 << bits) - 1
+    return keys
+
+
 class PhraseIndex:
     """The FM-index of numbered words, good for phrases of up to ``depth`` of them.
 
@@ -87,14 +99,20 @@ class PhraseIndex:
     """
 
     def __init__(self, words: np.ndarray, depth: int) -> None:
-        rank, sorted_by = words, 1
+        most = int(words.max())
+        rank, sorted_by, order = words, 1, None
         while sorted_by < depth:
             step = min(sorted_by, depth - sorted_by)
-            rank = np.unique(rank * (int(rank.max()) + 1) + np.roll(rank, -step), return_inverse=True)[1]
+            pair = rank * (most + 1) + np.roll(rank, -step)
+            order = _order(pair, (most + 1) ** 2)
+            pair = pair[order]
+            rank = np.empty(len(words), np.int64)
+            rank[order] = np.cumsum(np.diff(pair, prepend=pair[:1]) != 0)
+            most = int(rank[order[-1]])
             sorted_by += step
-        self.before = words[np.argsort(rank) - 1]
+        self.before = words[order - 1]
         self.jump = np.empty(len(words), np.int64)
-        self.jump[np.argsort(self.before, kind="stable")] = np.arange(len(words))
+        self.jump[_order(self.before, int(words.max()))] = np.arange(len(words))
 
 
 def phrases(words: np.ndarray, depth: int, joined: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,8 +121,9 @@ def phrases(words: np.ndarray, depth: int, joined: Callable[[np.ndarray, np.ndar
     0 ends a piece and is part of no phrase. ``joined`` tells which pairs of
     neighbours may be in one.
     """
-    forward, backward = PhraseIndex(words, depth), PhraseIndex(words[::-1], depth)
-    n = np.bincount(words)
+    forward = PhraseIndex(words, depth)
+    backward = PhraseIndex(words[::-1], depth) if depth > 2 else forward  # pairs are only extended to the left
+    n, most = np.bincount(words), int(words.max())
     at = back_at = (np.cumsum(n) - n)[1:]
     phrase, n = np.arange(1, len(n))[:, None], n[1:]
     for length in range(2, depth + 1):
@@ -114,7 +133,7 @@ def phrases(words: np.ndarray, depth: int, joined: Callable[[np.ndarray, np.ndar
         start = np.cumsum(n) - n
         place = np.arange(len(owner)) + (own - start)[owner]
         word = index.before[place]
-        order = np.argsort(owner * (int(words.max()) + 1) + word, kind="stable")
+        order = _order(owner * (most + 1) + word, len(n) * (most + 1))
         owner, word = owner[order], word[order]
         first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
         n = np.diff(first, append=len(order))
@@ -141,34 +160,36 @@ class _Numbers(dict[bytes, int]):
 
 
 def _shards(batches: Iterator[pd.DataFrame], frequent: np.ndarray, size: int) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """Parts of about ``size`` words of all texts, by language: ``lang``, the numbered words, and by number the words themselves and their hashes.
+    """All texts in parts of about ``size`` words of one language: ``lang``, the numbered words, and by number the words themselves and their hashes.
 
-    Words that aren't frequent are 0.
+    Words that aren't frequent are 0. Languages wait until they have ``size``
+    words, so that a phrase is counted in as few parts as possible; when too
+    much waits, the largest language goes first.
     """
     texts: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
+    n: Counter[str] = Counter()
+
+    def built(lang: str) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+        numbers, parts = texts.pop(lang)
+        del n[lang]
+        seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"), 42)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in numbers), np.uint64, len(numbers))
+        known = _set(frequent, hashes)
+        known[0] = False
+        number = np.where(known, np.cumsum(known), 0)
+        keep = known | (np.arange(len(known)) == 0)
+        return lang, number[np.concatenate(parts)], np.array([*numbers, None], object)[:-1][keep], hashes[keep]
 
-    def built() -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-        for lang, (numbers, parts) in texts.items():
-            seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"), 42)
-            hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in numbers), np.uint64, len(numbers))
-            known = _set(frequent, hashes)
-            known[0] = False
-            number = np.where(known, np.cumsum(known), 0)
-            keep = known | (np.arange(len(known)) == 0)
-            yield lang, number[np.concatenate(parts)], np.array([*numbers, None], object)[:-1][keep], hashes[keep]
-        texts.clear()
-
-    n = 0
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             numbers, parts = texts.setdefault(lang, (_Numbers(), []))
             words = [*_words(text), _STOP]
-            parts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-            n += len(words)
-            if n >= size:
-                yield from built()
-                n = 0
-    yield from built()
+            parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            n[lang] += len(words)
+            if n[lang] >= size or n.total() >= 3 * size:
+                yield built(max(n, key=n.__getitem__))
+    for lang in list(texts):
+        yield built(lang)
 
 
 def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:

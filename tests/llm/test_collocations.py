@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fieldlake.llm import collocations
@@ -53,3 +54,17 @@ def test_scores_of_large_counts_are_exact(spark):
     whole = lambda c: f"cast({c} as decimal(18, 0))"
     row = spark.sql(f"select (1000 * {whole('a')} * {whole('n')}) div ({whole('l')} * {whole('r')}) as score from (select {counts})").first()
     assert row["score"] == 1000 * 7 * 10**12 * 9 * 10**13 // (8 * 10**12 * (8 * 10**12 + 1))
+
+
+def test_languages_are_not_cut_for_each_other():
+    texts = [{"lang": ["en", "de"][i % 2], "text": "one two three"} for i in range(200)]
+    frequent = np.full(1 << 4, -1, np.int64).view(np.uint64)
+    parts = lambda size: sorted((lang, len(words)) for lang, words, _, _ in collocations._shards(iter([pd.DataFrame(texts)]), frequent, size))
+    assert parts(500) == [("de", 400), ("en", 400)]
+    assert parts(200) == [("de", 200), ("de", 200), ("en", 200), ("en", 200)]
+
+
+@pytest.mark.parametrize("most", [50, 2**62])
+def test_order_is_stable(most):
+    keys = np.random.default_rng(5).integers(0, 50, 1000)
+    assert (collocations._order(keys, most) == np.argsort(keys, kind="stable")).all()
