@@ -173,12 +173,13 @@ def marked_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil((size + 1) / BUCKET)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         known, some, n = WordHashes(), [], 0
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for doc, key, text in zip(batch["doc"], batch["key"], batch["text"]):
-                words = known.of(_words(text))
+            # One text at a time leaves Arrow's memory.
+            for doc, key, text in zip(batch["doc"].to_pylist(), batch["key"].to_pylist(), batch["text"]):
+                words = known.of((text.as_py() or b"").split())
                 if len(words) >= window:
                     some.append((doc, key, window_hashes(words, window)))
                     n += len(words)
@@ -188,7 +189,13 @@ def marked_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         if some:
             yield from _shard(number, some, buckets)
 
-    return (docs.select("doc", "key", "text").mapInPandas(run, f"bucket int, {_SHARD}, hashes binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = pa.list_(pa.int64())
+        types = [pa.int32(), pa.int64(), numbers, numbers, pa.list_(pa.int32()), pa.binary(), pa.binary()]
+        for rows in shards(batches):
+            yield pa.RecordBatch.from_pandas(rows, pa.schema(zip(_COLUMNS, types)), preserve_index=False)
+
+    return (docs.select("doc", "key", F.col("text").cast("binary").alias("text")).mapInArrow(run, f"bucket int, {_SHARD}, hashes binary")
             .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_later, _SHARD)
             .groupBy("shard").applyInPandas(_by_document, "doc long, key long, runs array<int>")
             .groupBy("doc", "key").agg(F.flatten(F.collect_list("runs")).alias("runs")))
