@@ -10,6 +10,13 @@ A phrase can't be more frequent than a part of it. So words are counted first,
 then pairs of frequent words, and only phrases of frequent pairs after that.
 What is frequent is sent to the tasks as a fixed number of bits, whatever the
 size of the corpus: a bit set by chance costs time, not correctness.
+
+Only the best phrases of a language are wanted, and a phrase scores no more than
+1000 * n / f if its first or last word has f of the n uses. The scores of pairs
+suggest a floor for the best phrases. Then only phrases next to words that are
+rare enough for it are counted: those that can reach the floor, their parts and
+the phrases around them. A language in which too few phrases reach its floor is
+counted again without one, so the floor costs time at worst.
 """
 
 from __future__ import annotations
@@ -79,6 +86,13 @@ def _set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _near(words: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+    """The words fewer than ``depth`` places from one that ``ends`` marks by its number, with single zeros for what is left out."""
+    steps = np.cumsum(np.concatenate((np.zeros(depth, np.int32), ends[words], np.zeros(depth - 1, np.int32))), dtype=np.int32)
+    words = np.where(steps[2 * depth - 1:] > steps[:len(words)], words, 0)
+    return words[(words > 0) | (np.roll(words, 1) > 0)]
+
+
 def _order(keys: np.ndarray, most: int) -> np.ndarray:
     """The stable order of whole numbers of up to ``most``. Sorting them with their places behind them is fastest, if both fit into 64 bits."""
     bits = len(keys).bit_length()
@@ -193,51 +207,78 @@ def _shards(batches: Iterator[pd.DataFrame], frequent: np.ndarray, size: int) ->
 
 
 def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """One hash for two neighbours, from theirs."""
-    mixed = (left ^ left >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + right
-    return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    """Half of each neighbour's hash."""
+    return left & np.uint64(0xFFFFFFFF00000000) | right >> np.uint64(32)
 
 
-def phrase_counts(docs: DataFrame, words: DataFrame, longest: int, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` for phrases of 2 to ``longest`` words with ``least`` uses or more."""
-    context = docs.sparkSession.sparkContext
-    frequent = context.broadcast(_bits(words.where(F.col("n") >= least).select(F.xxhash64("lang", "phrase").alias("key"))))
+def _joined(table: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether pairs are in a table of bits made from ``_MIXED`` keys."""
+    key = _pairs(left, right)
+    return _set(table, key ^ key << np.uint64(38))
+
+
+#: The key of a pair with both words in its first bits.
+_MIXED = "key ^ shiftleft(key, 38) as key"
+
+
+def pair_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
+    """``key`` and ``n`` for pairs of neighbours with ``least`` uses or more."""
+    frequent = docs.sparkSession.sparkContext.broadcast(_bits(words.where(F.col("n") >= least).select(F.xxhash64("lang", "phrase").alias("key"))))
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, text, _, hashes in _shards(batches, frequent.value, SHARD):
             for pair, n in phrases(text, 2, lambda left, right: np.ones(len(left), bool)):
                 yield pd.DataFrame({"key": _pairs(hashes[pair[:, 0]], hashes[pair[:, 1]]).view(np.int64), "n": n.astype(np.int32)})
 
-    pairs = docs.mapInPandas(count_pairs, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
-    joined = context.broadcast(_bits(pairs.where(F.col("n") >= least).select("key")))
+    return docs.mapInPandas(count_pairs, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def score_floors(words: DataFrame, pairs: DataFrame, least: int, top: int) -> DataFrame:
+    """``lang``, ``total`` (its words) and ``floor``, a score that ``top`` phrases are likely to reach; null if there are fewer pairs than that.
+
+    Longer phrases are often as good as the pairs in them, so a quarter of ``top`` pairs is looked for, with four times the score.
+    """
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    known = words.where(F.col("n") >= least).select("lang", "n", F.shiftrightunsigned(F.xxhash64("lang", "phrase"), 32).alias("half"))
+    scored = (pairs.selectExpr("shiftrightunsigned(key, 32) as left", "key & 4294967295 as right", "n as a")
+              .join(known.selectExpr("lang", "half as left", "n as l"), "left")
+              .join(known.selectExpr("lang", "half as right", "n as r"), ["lang", "right"]).join(totals, "lang")
+              .groupBy("lang", F.expr("floor(4 * log2(1000D * a / l * total / r))").alias("step")).agg(F.count("*").alias("pairs")))
+    reached = F.sum("pairs").over(Window.partitionBy("lang").orderBy(F.desc("step")))
+    floors = (scored.withColumn("reached", reached).groupBy("lang")
+              .agg(F.max("reached").alias("pairs"), F.max(F.when(F.col("reached") >= top / 4, F.col("step"))).alias("step"))
+              .where(F.col("pairs") >= top).selectExpr("lang", "nullif(cast(pow(2, step / 4) / 4 as long), 0) as floor"))
+    return totals.join(floors, "lang", "left")
+
+
+def phrase_counts(docs: DataFrame, words: DataFrame, pairs: DataFrame, floors: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` for phrases of 2 to ``longest`` words with ``least`` uses or more.
+
+    Phrases whose first and last word are both too frequent for the floor of their language may be missing.
+    """
+    context = docs.sparkSession.sparkContext
+    known = words.where(F.col("n") >= least).withColumn("key", F.xxhash64("lang", "phrase"))
+    rare = known.join(floors, "lang").where("coalesce(n - 1 <= 1000 * (total / floor), true)")
+    frequent, ends, joined = (context.broadcast(_bits(keys)) for keys in (known.select("key"), rare.select("key"), pairs.selectExpr(_MIXED)))
 
     def count_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, text, word, hashes in _shards(batches, frequent.value, SHARD):
-            for phrase, n in phrases(text, longest, lambda left, right: _set(joined.value, _pairs(hashes[left], hashes[right]))):
-                if len(n):
-                    yield pd.DataFrame({"lang": lang, "phrase": [b" ".join(p).decode("utf-8", "surrogatepass") for p in word[phrase]], "n": n})
+            end = _set(ends.value, hashes)
+            end[0] = False
+            if not end.any():
+                continue
+            for phrase, n in phrases(_near(text, end, longest), longest, lambda left, right: _joined(joined.value, hashes[left], hashes[right])):
+                kept = end[phrase[:, 0]] | end[phrase[:, -1]]
+                if kept.any():
+                    yield pd.DataFrame({"lang": lang, "phrase": [b" ".join(p).decode("utf-8", "surrogatepass") for p in word[phrase[kept]]], "n": n[kept]})
 
     return (docs.mapInPandas(count_phrases, "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
-def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000) -> DataFrame:
-    """The ``top`` phrases of each language whose words occur together most beyond chance.
-
-    Returns ``lang``, ``rank``, ``phrase``, ``a`` (its uses), ``l`` and ``r``
-    (those of the two parts of its weakest cut), ``n`` (all words of the
-    language) and ``score``, floor(1000 * a * n / (l * r)). A phrase lies within
-    one piece of text between signs that end one. It is left out if a phrase
-    with one more word contains it in all of its uses.
-
-    Needs ``lang`` and ``text``; other columns are ignored. A null language is
-    ``und``; null and empty texts have no words. Every row counts, repeated ones
-    too. Equal scores are ordered by uses, then by the phrase.
-    """
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = stored(word_counts(docs), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = stored(words.where(F.col("n") >= least).union(phrase_counts(docs, words, longest, least)), "phrases")
+def _best(docs: DataFrame, words: DataFrame, pairs: DataFrame, floors: DataFrame, longest: int, least: int, top: int) -> DataFrame:
+    """The ``top`` phrases of each language among those that reach its floor."""
+    counts = stored(words.where(F.col("n") >= least).union(phrase_counts(docs, words, pairs, floors, longest, least)), "phrases")
     found = counts.withColumn("size", F.size(F.split("phrase", " "))).where("size > 1").withColumnRenamed("n", "a")
     inside = (found.where("size > 2").select("lang", "a", F.explode(F.array(
         F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))).alias("phrase")))
@@ -247,13 +288,40 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
             .withColumn("rest", F.expr("substring_index(phrase, ' ', cut - size)"))
             .join(counts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
             .join(counts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
-            .join(totals, "lang"))
+            .join(floors.withColumnRenamed("total", "n"), "lang"))
     whole = lambda column: f"cast({column} as decimal(18, 0))"
     weakest = (cuts.withColumn("score", F.expr(f"(1000 * {whole('a')} * {whole('n')}) div ({whole('l')} * {whole('r')})"))
-               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
+               .groupBy("lang", "phrase", "a", "n", "floor").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
+               .where("coalesce(weakest.score >= floor, true)")
                .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"))
     best = [F.desc("score"), F.desc("a"), F.col("phrase")]
     part = F.expr(f"pmod(xxhash64(phrase), {PARTS})")
     return (weakest.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*best))).where(F.col("rank") <= top)
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")).where(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+
+
+def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000) -> DataFrame:
+    """The ``top`` phrases of each language whose words occur together most beyond chance.
+
+    Returns ``lang``, ``rank``, ``phrase``, ``a`` (its uses), ``l`` and ``r``
+    (those of the two parts of its weakest cut), ``n`` (all words of the
+    language) and ``score``, floor(1000 * a * n / (l * r)). A phrase lies within
+    one piece of text between signs that end one. It is left out if a phrase
+    with one more word contains it in all of its uses.
+
+    Needs ``lang`` and ``text``; other columns are ignored. A null language is
+    ``und``; null and empty texts have no words. Every row counts, repeated ones
+    too. Equal scores are ordered by uses, then by the phrase.
+    """
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    words = stored(word_counts(docs), "words")
+    pairs = stored(pair_counts(docs, words, least), "pairs")
+    floors = stored(score_floors(words, pairs, least, top), "floors")
+    best = stored(_best(docs, words, pairs, floors, longest, least, top), "set_phrases")
+    short = floors.where("floor is not null").join(best.where(F.col("rank") == top), "lang", "left_anti")
+    if short.isEmpty():
+        return best
+    whole = short.withColumn("floor", F.lit(None).cast("long"))
+    again = _best(docs.join(short, "lang", "left_semi"), words.join(short, "lang", "left_semi"), pairs, whole, longest, least, top)
+    return best.join(short, "lang", "left_anti").select(again.columns).union(again)

@@ -68,3 +68,29 @@ def test_languages_are_not_cut_for_each_other():
 def test_order_is_stable(most):
     keys = np.random.default_rng(5).integers(0, 50, 1000)
     assert (collocations._order(keys, most) == np.argsort(keys, kind="stable")).all()
+
+
+def test_languages_short_of_their_floor_are_counted_again(spark):
+    random = np.random.default_rng(6)
+    docs = [("en", f"a{i} b{i} c{i}") for i in range(12)] * 5 + [("de", f"a{i} b{i}") for i in range(40)] * 5
+    docs += [(lang, " ".join(f"w{i}" for i in random.integers(0, 6, 20))) for lang in ("en", "de") for _ in range(40)]
+    found = collocations.collocations(spark.createDataFrame(docs, "lang string, text string"), least=4, top=20)
+    assert sorted(map(tuple, found.collect())) == sorted(expected(docs, 5, 4, 20))
+
+
+def test_phrases_that_cannot_reach_the_floor_are_not_counted(spark):
+    docs = spark.createDataFrame([("en", "of the new york in the of the of the")] * 5 + [("en", "of the in the")] * 50, "lang string, text string")
+    words = collocations.word_counts(docs)
+    pairs = collocations.pair_counts(docs, words, 4)
+    floors = lambda floor: spark.sql(f"select 'en' as lang, 250L as total, {floor} as floor")
+    counted = lambda floor: {row["phrase"]: row["n"] for row in collocations.phrase_counts(docs, words, pairs, floors(floor), 3, 4).collect()}
+    everything = counted("cast(null as long)")
+    assert everything["of the"] == 65 and everything["new york"] == 5
+    assert counted("25000L") == {phrase: n for phrase, n in everything.items() if {phrase.split()[0], phrase.split()[-1]} & {"new", "york"}}
+
+
+def test_only_words_near_an_end_are_kept():
+    words = np.array([1, 2, 3, 4, 5, 0, 1, 2, 5, 3, 0])
+    ends = np.array([False, False, False, False, False, True])
+    assert collocations._near(words, ends, 2).tolist() == [4, 5, 0, 2, 5, 3, 0]
+    assert collocations._near(words, ends, 1).tolist() == [5, 0, 5, 0]
