sighting_version_history: report from the few columns it needs, shuffled once

Symptom: The version history shuffled far more than it read, and reporting the versions was over a third of that.
Evidence: On 0.08 GB of Bronze it wrote 996 MB and read 978 MB of shuffle. The report moved whole Bronze rows by key and version and then moved them again by key. The first load was also joined with a history that had no rows yet.
Fix: The last change of each version is chosen by a window over rows laid out by key, so columns that the report leaves out are never read and its next window needs no shuffle. A table without any version is known to be empty, so joins with it fall away.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1532 -> 1179 s, shuffle 10.25 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.09 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 923 -> 470 MB; at 6 GB of input CPU 6926 -> 5029 s, shuffle 63.23 -> 20.01 GB, spill 21.10 -> 0.00 GB, read 11.58 -> 6.59 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 1225 -> 772 MB; with hot keys, at 1 GB of input CPU 1560 -> 1190 s, shuffle 10.60 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.11 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 923 -> 503 MB.

@@ -45,10 +45,14 @@ class VersionHistory:
         self._loads = VersionedTable(spark, f"{root.rstrip('/')}/{feed}/loads", self.schema)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        """Each version as its last change left it."""
-        row = F.struct(*[c for c in self.schema.names if c not in (self.key, "_version")])
-        return (changes.groupBy(self.key, "_version").agg(F.max_by(row, "_last_load").alias("_row"))
-                .select(self.key, "_version", "_row.*").select(*self.schema.names))
+        """Each version as its last change left it.
+
+        All versions of a key come to one task, so that what compares them later
+        needs no second shuffle; columns that a reader leaves out aren't shuffled.
+        """
+        last_first = Window.partitionBy(self.key, "_version").orderBy(F.col("_last_load").desc())
+        return (changes.repartition(self.key).withColumn("_row", F.row_number().over(last_first)).where("_row = 1")
+                .select(*self.schema.names))
 
     def versions(self) -> DataFrame:
         """All versions: the Bronze columns of their first copy, and the columns of ``VERSION_FIELDS``."""

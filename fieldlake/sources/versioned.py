@@ -48,7 +48,7 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)  # known to be empty, so joins with it are left out
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
     def write(self, df: DataFrame, version: int) -> DataFrame:

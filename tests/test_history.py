@@ -48,6 +48,20 @@ def test_a_cut_off_step_counts_no_copy_twice(spark, monkeypatch):
     assert [(r["version"], r["copies"]) for r in history.report().collect()] == [(1, 3)]
 
 
+def test_copies_without_a_key_and_loads_without_rows(spark):
+    """Made-up copies: those without a key are versions of one sighting within the loads that are added together."""
+    bronze = spark.createDataFrame([checklist(key, -97.0, "2026-01-05 07:00", n, None, load)
+                                    for load, key, n in [(1, None, 5), (1, None, 5), (2, None, 6), (2, "S1", None), (3, None, 7)]], CHECKLIST_BRONZE)
+    history = VersionHistory(spark, tempfile.mkdtemp(prefix="fieldlake-history-"), "checklists")
+    assert history.add(bronze.limit(0)) == [] and history.report().collect() == []
+    assert history.add(bronze.where("_load_id < 3")) == [1, 2]
+    first = {(None, 1, 1, 2, 1, ""), (None, 2, 2, None, 1, "how_many"), ("S1", 1, 2, None, 1, "")}
+    assert {tuple(r)[1:] for r in history.report().collect()} == first
+    assert history.add(bronze) == [3]
+    assert {tuple(r)[1:] for r in history.report().collect()} == {
+        (None, 1, 3, 2, 1, ""), (None, 2, 2, None, 1, "how_many"), ("S1", 1, 2, None, 1, "")}
+
+
 def test_silver_as_of_any_load_of_the_feeds(spark, small_dir):
     out = tempfile.mkdtemp(prefix="fieldlake-history-")
     jobs.sighting_version_history(spark, small_dir, out)

@@ -3,9 +3,12 @@ no single-partition exchange in the windowed jobs, partition pruning."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fieldlake.plans import jobs
+from fieldlake.plans.history import VersionHistory
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -51,3 +54,14 @@ def test_registered_silver_prunes_partitions(spark, small_dir, capsys):
     jobs.register_external_tables(spark, small_dir)
     text = plan(spark.table("silver_occurrences").where("year = 2020 and month = 5"), capsys)
     assert "PartitionFilters" in text and "year" in text.split("PartitionFilters")[1].splitlines()[0]
+
+
+def test_history_report_shuffles_only_its_columns_and_once_per_feed(spark, small_dir, capsys):
+    text = plan(jobs.sighting_version_history(spark, small_dir), capsys)
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
+    assert not any(c in line for line in text.splitlines() if "ReadSchema" in line for c in ("scientific_name", "com_name"))
+
+
+def test_joins_with_a_history_that_is_still_empty_are_left_out(spark, tmp_path, capsys):
+    versions = VersionHistory(spark, str(tmp_path), "checklists").versions()
+    assert "Join" not in plan(versions.join(spark.range(9).selectExpr("cast(id as string) sub_id"), "sub_id", "left_semi"), capsys)
