gold_check_suite: build the fact table's Silver once for all checks

Symptom: The suite shuffled far more than it read, because both sighting feeds were cleaned twice.
Evidence: On 0.09 GB of input it wrote 558 MB of shuffle. The check for repeated keys filtered out missing keys first; Spark moved that filter below the clean-up of the feeds, so the two plans differed and each shuffled 238 MB of the same rows.
Fix: The check now counts only keys that aren't missing instead of filtering them. The plans below are equal, and Spark reuses the shuffles.
Effect: at 1 GB of input CPU 1057 -> 631 s, shuffle 5.64 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.83 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4008 -> 2756 s, shuffle 33.95 -> 19.57 GB, spill 20.43 -> 10.58 GB, read 9.73 -> 5.00 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 1113 -> 694 s, shuffle 5.67 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.83 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 
 def check_unique(df: DataFrame, col: str, name: str = "occurrences") -> DataFrame:
-    """Non-NULL values occurring more than once, with their number of rows."""
-    return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-            .where(F.col(name) > 1))
+    """Non-NULL values occurring more than once, with their number of rows.
+
+    The count leaves NULLs out, not a filter, which would change the plan under
+    ``df``: other checks of the same table can then share its shuffles.
+    """
+    return df.groupBy(col).agg(F.count(col).alias(name)).where(F.col(name) > 1)
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str], carry: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fieldlake.operators import profile
+from fieldlake.operators.checks import Rule, check_unique, run_checks
 
 
 def test_only_identical_rows_are_repeats(spark):
@@ -28,3 +29,11 @@ def test_groups_hold_no_texts(spark, capsys):
     profile.duplicate_count(rows, "t").explain("formatted")
     keys = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys")]
     assert keys and not any("payload" in line for line in keys)
+
+
+def test_unique_check_passes_nulls(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,), (None,)], "id string")
+    assert [tuple(r) for r in check_unique(rows, "id").collect()] == [("a", 2)]
+    assert check_unique(rows.where("id is null"), "id").count() == check_unique(rows.limit(0), "id").count() == 0
+    failures = {r.check_name: r.failures for r in run_checks({"t": rows}, [Rule("t", "id", "unique"), Rule("t", "id", "not_null")]).collect()}
+    assert failures == {"unique": 1, "not_null": 3}

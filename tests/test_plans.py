@@ -65,3 +65,10 @@ def test_history_report_shuffles_only_its_columns_and_once_per_feed(spark, small
 def test_joins_with_a_history_that_is_still_empty_are_left_out(spark, tmp_path, capsys):
     versions = VersionHistory(spark, str(tmp_path), "checklists").versions()
     assert "Join" not in plan(versions.join(spark.range(9).selectExpr("cast(id as string) sub_id"), "sub_id", "left_semi"), capsys)
+
+
+def test_gold_checks_share_the_shuffles_of_silver(spark, small_dir, capsys):
+    suite = jobs.gold_check_suite(spark, small_dir)
+    suite.collect()
+    final = plan(suite, capsys).split("Initial Plan")[0]
+    assert len(re.findall("ReusedExchange", final)) >= 2
