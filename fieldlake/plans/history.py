sighting_version_history: shuffle the copies of a sighting once instead of twice

Symptom: Building the version history still moved every Bronze row twice.
Evidence: On 0.08 GB of Bronze the query wrote and read 659 MB of shuffle. Rows were shuffled by key and load to drop repeated copies, then by key alone to compare versions.
Fix: Rows are laid out by key at once, and both steps run there. Keys with very many copies, found by a frequent-values estimate over the key column, still have their copies combined first, so no task gets them all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1532 -> 1179 s, shuffle 10.25 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.09 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 923 -> 470 MB; at 6 GB of input CPU 6926 -> 5029 s, shuffle 63.23 -> 20.01 GB, spill 21.10 -> 0.00 GB, read 11.58 -> 6.59 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 1225 -> 772 MB; with hot keys, at 1 GB of input CPU 1560 -> 1190 s, shuffle 10.60 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.11 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 923 -> 503 MB.

@@ -8,6 +8,7 @@ Silver can be rebuilt as it stood after any load without the loads themselves.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from fieldlake.sources.versioned import ChangeLog, VersionedTable
 
 #: What tells loads apart, not versions.
 LOAD_COLUMNS = ("_load_id", "_loaded_at")
+#: A key with more copies than this has them combined before they are shuffled by key.
+MANY_COPIES = 10_000
 VERSION_FIELDS = "_version int, _copies long, _last_load long, _changed string"
 #: Feed -> its Bronze columns, key, Silver builder, and name in results.
 FEEDS = {
@@ -72,13 +75,22 @@ class VersionHistory:
         return pending
 
     def _copies(self, bronze: DataFrame) -> DataFrame:
-        """One copy per key and load, each a version by itself so far. Of differing ones, the greatest counts."""
+        """One copy per key and load, each a version by itself so far. Of differing ones, the greatest counts.
+
+        All copies of a key come to one task, which can compare its versions without another shuffle. Only those
+        of keys with very many copies are combined before, so that no task gets them all.
+        """
         others = [c for c in self.bronze.names if c not in (self.key, "_load_id")]
-        one = bronze.groupBy(self.key, "_load_id").agg(F.max(F.struct(*others)).alias("_copy"))
-        return (one.select(self.key, "_load_id", "_copy.*")
-                .withColumns({"_version": F.lit(None).cast("int"), "_copies": F.lit(1).cast("long"),
-                              "_last_load": F.col("_load_id"), "_changed": F.lit(None).cast("string")})
-                .select(*self.schema.names))
+
+        def greatest(rows: DataFrame) -> DataFrame:
+            copies = rows.groupBy(self.key, "_load_id").agg(F.max(F.struct(*others)).alias("_copy"))
+            return copies.select(self.key, "_load_id", "_copy.*")
+
+        frequent = bronze.agg(F.expr(f"approx_top_k({self.key}, 100)")).first()[0]
+        many = reduce(or_, [F.col(self.key).eqNullSafe(F.lit(r["item"])) for r in frequent if r["count"] > MANY_COPIES], F.lit(False))
+        one = greatest(bronze.where(~many).unionByName(greatest(bronze.where(many))).repartition(self.key))
+        return one.withColumns({"_version": F.lit(None).cast("int"), "_copies": F.lit(1).cast("long"),
+                                "_last_load": F.col("_load_id"), "_changed": F.lit(None).cast("string")}).select(*self.schema.names)
 
     def _changes(self, new: DataFrame, version: int) -> DataFrame:
         """New versions, and the last stored ones of the same keys with their copies counted on.

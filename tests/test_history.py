@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlake.plans import history as history_module
 from fieldlake.plans import jobs, silver
 from fieldlake.plans.history import VersionHistory
 from fieldlake.sources.raw import CHECKLIST_BRONZE
@@ -48,8 +49,10 @@ def test_a_cut_off_step_counts_no_copy_twice(spark, monkeypatch):
     assert [(r["version"], r["copies"]) for r in history.report().collect()] == [(1, 3)]
 
 
-def test_copies_without_a_key_and_loads_without_rows(spark):
+@pytest.mark.parametrize("many", [0, history_module.MANY_COPIES])
+def test_copies_without_a_key_and_loads_without_rows(spark, monkeypatch, many):
     """Made-up copies: those without a key are versions of one sighting within the loads that are added together."""
+    monkeypatch.setattr(history_module, "MANY_COPIES", many)
     bronze = spark.createDataFrame([checklist(key, -97.0, "2026-01-05 07:00", n, None, load)
                                     for load, key, n in [(1, None, 5), (1, None, 5), (2, None, 6), (2, "S1", None), (3, None, 7)]], CHECKLIST_BRONZE)
     history = VersionHistory(spark, tempfile.mkdtemp(prefix="fieldlake-history-"), "checklists")

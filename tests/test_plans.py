@@ -62,6 +62,12 @@ def test_history_report_shuffles_only_its_columns_and_once_per_feed(spark, small
     assert not any(c in line for line in text.splitlines() if "ReadSchema" in line for c in ("scientific_name", "com_name"))
 
 
+def test_first_versions_take_one_shuffle(spark, small_dir, tmp_path, capsys):
+    history = VersionHistory(spark, str(tmp_path), "occurrences")
+    copies = history._copies(jobs.lake(spark, small_dir).raw("occurrence_bronze"))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan(history._changes(copies, 1), capsys), re.M)) == 1
+
+
 def test_joins_with_a_history_that_is_still_empty_are_left_out(spark, tmp_path, capsys):
     versions = VersionHistory(spark, str(tmp_path), "checklists").versions()
     assert "Join" not in plan(versions.join(spark.range(9).selectExpr("cast(id as string) sub_id"), "sub_id", "left_semi"), capsys)
